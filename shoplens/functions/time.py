@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
 
 # Epoch milliseconds that map to years 0001 through 9999: the range in which
 # a launch time can be turned into a yyyy-MM-dd label.
@@ -25,12 +28,12 @@ def millis_in_label_range(millis: Column) -> Column:
 
 def utc_wall_clock_from_millis(millis: Column) -> Column:
     """UTC wall-clock time of an epoch-millisecond instant, as timestamp_ntz."""
-    return F.timestamp_add("MILLISECOND", millis, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", millis, _epoch_ntz())
 
 
 def utc_wall_clock(ts: Column) -> Column:
     """UTC wall-clock time of a timestamp (instant), as timestamp_ntz."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
 
 
 def in_zone(utc_ntz: Column, tz: str) -> Column:

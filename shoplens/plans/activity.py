@@ -147,3 +147,131 @@ def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None
     grown = activity.active_device_set(seen, served)
     sinks.overwrite_partitions(grown, f"{out_dir}/seen", ["log_date"])
     return served.select(*schemas.FIRST_STARTUP_COLUMNS)
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.  Used to check the jobs.
+
+# Typed startup messages (one per distinct message) and valid launches.
+STARTUP_LAUNCHES_CTE = r"""
+WITH msgs AS (
+    SELECT DISTINCT topic, kafka_partition, kafka_offset, value, published_at
+    FROM app_log_messages WHERE topic = 'app_startup'
+), obj AS (
+    SELECT *, coalesce(try(json_type(value)) = 'OBJECT', false) AS is_obj FROM msgs
+), typed AS (
+    SELECT kafka_partition, kafka_offset, value, published_at, is_obj,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.type')) END AS log_type,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.mid')) END AS mid,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.uid')) END AS uid,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.os')) END AS os,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.appid')) END AS appid,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.area')) END AS area,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.ch')) END AS ch,
+        CASE WHEN is_obj THEN try(json_extract_string(value, '$.vs')) END AS vs,
+        CASE WHEN is_obj AND try(json_type(value, '$.ts')) IN ('UBIGINT', 'BIGINT')
+             THEN try_cast(json_extract_string(value, '$.ts') AS BIGINT) END AS ts
+    FROM obj
+), records AS (
+    SELECT *,
+        CASE WHEN NOT is_obj THEN 'invalid_json'
+             WHEN mid IS NULL OR mid = '' THEN 'missing_mid'
+             WHEN ts IS NULL OR ts NOT BETWEEN -62135596800000 AND 253402300799999 THEN 'bad_ts'
+        END AS reject_reason
+    FROM typed
+), launches AS (
+    SELECT kafka_partition, kafka_offset, mid, uid, os, appid, area, ch, vs, ts, published_at,
+        epoch_ms(ts) AT TIME ZONE 'UTC' AS event_time,
+        strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date,
+        strftime(epoch_ms(ts), '%H') AS log_hour,
+        strftime(epoch_ms(ts), '%H:%M') AS log_hour_minute
+    FROM records WHERE reject_reason IS NULL
+), first_rows AS (
+    SELECT log_date, mid, uid, os, appid, area, ch, vs, ts, log_hour, log_hour_minute
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY log_date, mid ORDER BY ts, kafka_partition, kafka_offset) AS rn
+        FROM launches)
+    WHERE rn = 1
+), first_ever AS (
+    SELECT mid, strftime(epoch_ms(min(ts)), '%Y-%m-%d') AS log_date FROM launches GROUP BY mid
+)
+"""
+
+STARTUP_RECORDS_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT kafka_partition, kafka_offset, value, log_type, mid, uid, os, appid, area, ch, vs, ts,
+       reject_reason
+FROM records
+"""
+
+STARTUP_TIME_BUCKETS_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT kafka_partition, kafka_offset, mid, uid, os, appid, area, ch, vs, ts, event_time,
+       log_date, log_hour, log_hour_minute
+FROM launches
+"""
+
+FIRST_STARTUP_PER_DAY_SQL = STARTUP_LAUNCHES_CTE + "SELECT * FROM first_rows"
+
+FIRST_STARTUPS_ON_DAY_SQL = STARTUP_LAUNCHES_CTE + \
+    "SELECT * FROM first_rows WHERE log_date = '2024-03-01'"
+
+UNSEEN_STARTUPS_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT kafka_partition, kafka_offset, log_date, mid, ts, log_hour
+FROM launches l
+WHERE NOT EXISTS (SELECT 1 FROM device_day_seen s WHERE s.log_date = l.log_date AND s.mid = l.mid)
+"""
+
+ACTIVE_DEVICE_SET_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT DISTINCT log_date, mid FROM (
+    SELECT log_date, mid FROM device_day_seen UNION ALL SELECT log_date, mid FROM launches)
+"""
+
+DEVICES_ON_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT '2024-03-01' AS log_date, count(DISTINCT mid) AS dau
+FROM launches WHERE log_date = '2024-03-01'
+"""
+
+FIRST_LAUNCH_HOURS_ON_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT log_date, log_hour, count(*) AS dau
+FROM first_rows WHERE log_date = '2024-03-01' GROUP BY log_date, log_hour
+"""
+
+NEW_DEVICES_ON_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT '2024-03-01' AS log_date, count(*) FILTER (WHERE log_date = '2024-03-01') AS new_devices
+FROM first_ever
+"""
+
+LATE_LAUNCHES_PER_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT log_date, count(*) AS launches,
+       count(*) FILTER (WHERE published_at > event_time + INTERVAL 26 HOUR) AS late_launches
+FROM launches GROUP BY log_date
+"""
+
+DEVICES_PER_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT log_date, count(DISTINCT mid) AS dau FROM launches GROUP BY log_date
+"""
+
+FIRST_LAUNCH_HOURS_PER_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT log_date, log_hour, count(*) AS dau FROM first_rows GROUP BY log_date, log_hour
+"""
+
+NEW_DEVICES_PER_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT log_date, count(*) AS new_devices FROM first_ever GROUP BY log_date
+"""
+
+DEVICES_PER_SHANGHAI_DAY_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT strftime(timezone('Asia/Shanghai', event_time), '%Y-%m-%d') AS log_date,
+       count(DISTINCT mid) AS dau
+FROM launches GROUP BY 1
+"""
+
+UNRECORDED_FIRST_STARTUPS_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT * FROM first_rows f
+WHERE NOT EXISTS (SELECT 1 FROM device_day_seen s WHERE s.log_date = f.log_date AND s.mid = f.mid)
+"""
+
+STARTUP_FILTER_TOTALS_SQL = STARTUP_LAUNCHES_CTE + """
+SELECT (SELECT count(*) FROM launches) AS rows_in,
+       (SELECT count(*) FROM first_rows) AS rows_out,
+       0::BIGINT AS rows_late
+"""
