@@ -153,8 +153,8 @@ def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None
 # registered as views under their names.  Used to check the jobs.
 
 # Typed startup messages (one per distinct message) and valid launches.
-STARTUP_LAUNCHES_CTE = r"""
-WITH msgs AS (
+STARTUP_LAUNCHES_VIEWS = r"""
+msgs AS (
     SELECT DISTINCT topic, kafka_partition, kafka_offset, value, published_at
     FROM app_log_messages WHERE topic = 'app_startup'
 ), obj AS (
@@ -197,6 +197,7 @@ WITH msgs AS (
     SELECT mid, strftime(epoch_ms(min(ts)), '%Y-%m-%d') AS log_date FROM launches GROUP BY mid
 )
 """
+STARTUP_LAUNCHES_CTE = "WITH " + STARTUP_LAUNCHES_VIEWS
 
 STARTUP_RECORDS_SQL = STARTUP_LAUNCHES_CTE + """
 SELECT kafka_partition, kafka_offset, value, log_type, mid, uid, os, appid, area, ch, vs, ts,

@@ -72,3 +72,14 @@ def cdc_orders_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
     return result.select(*CDC_ORDER_COLUMNS)
 
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.  Used to check the jobs.
+
+ORDER_INSERT_ENTRIES_SQL = """
+SELECT DISTINCT entry_id, log_file, log_position, executed_at, len(rows)::INTEGER AS row_count
+FROM change_entries
+WHERE entry_type = 'ROWDATA' AND database_name = 'shop' AND table_name = 'order_info'
+  AND event_type = 'INSERT' AND len(rows) > 0
+"""

@@ -85,3 +85,46 @@ def topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     valid = ingested(spark, data_dir).where(F.col("reject_reason").isNull())
     sinks.write_topic_files(valid, f"{out_dir}/topics")
     return sinks.read_topic_files(spark, f"{out_dir}/topics")
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.  Used to check the jobs.
+
+# Distinct requests with their decoded log, JSON check, route and day.
+REQUEST_LOGS_CTE = r"""
+WITH req AS (
+    SELECT DISTINCT request_id, received_at, body FROM log_requests
+), decoded AS (
+    SELECT request_id, received_at,
+        CASE WHEN regexp_matches(body, '(^|&)log(=|&|$)')
+             THEN url_decode(replace(regexp_extract(body, '(^|&)log(=([^&]*))?(&|$)', 3), '+', ' '))
+        END AS log
+    FROM req
+), obj AS (
+    SELECT *, coalesce(try(json_type(log)) = 'OBJECT', false) AS is_obj FROM decoded
+), routed AS (
+    SELECT *,
+        is_obj AND coalesce(try(json_type(log, '$.type')) = 'VARCHAR'
+                            AND try(json_extract_string(log, '$.type')) = 'startup', false) AS is_startup,
+        strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS log_date,
+        CASE WHEN log IS NULL THEN 'no_log' WHEN NOT is_obj THEN 'invalid_json' END AS reject_reason
+    FROM obj
+)
+"""
+
+REQUEST_LOGS_SQL = REQUEST_LOGS_CTE + "SELECT request_id, received_at, log FROM routed"
+
+LOG_TOPICS_SQL = REQUEST_LOGS_CTE + """
+SELECT request_id, CASE WHEN is_startup THEN 'app_startup' ELSE 'app_event' END AS topic
+FROM routed WHERE is_obj
+"""
+
+LOG_LINE_TYPES_SQL = REQUEST_LOGS_CTE + """
+SELECT request_id, log, CASE WHEN is_startup THEN 'startup' ELSE 'event' END AS log_type
+FROM routed WHERE log IS NOT NULL
+"""
+
+REJECTED_REQUESTS_PER_DAY_SQL = REQUEST_LOGS_CTE + """
+SELECT log_date, reject_reason, count(*) AS rejected
+FROM routed WHERE reject_reason IS NOT NULL GROUP BY log_date, reject_reason
+"""

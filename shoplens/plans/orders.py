@@ -91,13 +91,13 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
 # registered as views under their names.  Used to check the jobs.
 
 # Typed order messages (one per distinct message) and valid bucketed orders.
-ORDER_RECORDS_CTE = r"""
-WITH msgs AS (
+ORDER_RECORDS_VIEWS = r"""
+order_msgs AS (
     SELECT DISTINCT topic, kafka_partition, kafka_offset, value, published_at
     FROM order_messages WHERE topic = 'order_new'
-), obj AS (
-    SELECT *, coalesce(try(json_type(value)) = 'OBJECT', false) AS is_obj FROM msgs
-), typed AS (
+), order_obj AS (
+    SELECT *, coalesce(try(json_type(value)) = 'OBJECT', false) AS is_obj FROM order_msgs
+), order_typed AS (
     SELECT topic, kafka_partition, kafka_offset, value, is_obj,
         CASE WHEN is_obj THEN try(json_extract_string(value, '$.id')) END AS id,
         CASE WHEN is_obj THEN try(json_extract_string(value, '$.userId')) END AS user_id,
@@ -117,8 +117,8 @@ WITH msgs AS (
         CASE WHEN is_obj THEN try(json_extract_string(value, '$.parentOrderId')) END AS parent_order_id,
         CASE WHEN is_obj THEN try(json_extract_string(value, '$.outTradeNo')) END AS out_trade_no,
         CASE WHEN is_obj THEN try(json_extract_string(value, '$.tradeBody')) END AS trade_body
-    FROM obj
-), records AS (
+    FROM order_obj
+), order_recs AS (
     SELECT *,
         CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?')
              THEN CAST(amount_text AS DOUBLE) END AS total_amount,
@@ -132,62 +132,64 @@ WITH msgs AS (
              WHEN amount_text IS NULL OR NOT regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?')
                  THEN 'bad_amount'
         END AS reject_reason
-    FROM typed
-), valid AS (
+    FROM order_typed
+), valid_orders AS (
     SELECT kafka_partition, kafka_offset, id, user_id, province_id, total_amount, order_status,
            payment_way, create_time, substr(create_time, 1, 10) AS create_date,
            substr(create_time, 12, 2) AS create_hour, substr(create_time, 12, 5) AS create_hour_minute,
            amount
-    FROM records WHERE reject_reason IS NULL
+    FROM order_recs WHERE reject_reason IS NULL
 )
 """
+ORDER_RECORDS_CTE = "WITH " + ORDER_RECORDS_VIEWS
+
 
 ORDER_RECORDS_SQL = ORDER_RECORDS_CTE + """
 SELECT kafka_partition, kafka_offset, id, user_id, province_id, total_amount, order_status,
        payment_way, create_time, operate_time, expire_time, consignee, consignee_tel,
        delivery_address, order_comment, img_url, tracking_no, parent_order_id, out_trade_no,
        trade_body, reject_reason
-FROM records
+FROM order_recs
 """
 
-ORDER_TIME_BUCKETS_SQL = ORDER_RECORDS_CTE + "SELECT * EXCLUDE (amount) FROM valid"
+ORDER_TIME_BUCKETS_SQL = ORDER_RECORDS_CTE + "SELECT * EXCLUDE (amount) FROM valid_orders"
 
 ORDERS_ON_DAY_SQL = ORDER_RECORDS_CTE + \
-    "SELECT * EXCLUDE (amount) FROM valid WHERE create_date = '2024-03-01'"
+    "SELECT * EXCLUDE (amount) FROM valid_orders WHERE create_date = '2024-03-01'"
 
 AMOUNT_PER_HOUR_ON_DAY_SQL = ORDER_RECORDS_CTE + """
 SELECT create_date, create_hour, round(sum(amount), 2)::DOUBLE AS amount
-FROM valid WHERE create_date = '2024-03-01' GROUP BY create_date, create_hour
+FROM valid_orders WHERE create_date = '2024-03-01' GROUP BY create_date, create_hour
 """
 
 AMOUNT_ON_DAY_SQL = ORDER_RECORDS_CTE + """
 SELECT '2024-03-01' AS create_date, coalesce(round(sum(amount), 2)::DOUBLE, 0.0) AS amount
-FROM valid WHERE create_date = '2024-03-01'
+FROM valid_orders WHERE create_date = '2024-03-01'
 """
 
 ORDERS_AND_AMOUNT_PER_DAY_SQL = ORDER_RECORDS_CTE + """
 SELECT create_date, count(*) AS orders, round(sum(amount), 2)::DOUBLE AS amount
-FROM valid GROUP BY create_date
+FROM valid_orders GROUP BY create_date
 """
 
 AMOUNT_PER_HOUR_SQL = ORDER_RECORDS_CTE + """
 SELECT create_date, create_hour, round(sum(amount), 2)::DOUBLE AS amount
-FROM valid GROUP BY create_date, create_hour
+FROM valid_orders GROUP BY create_date, create_hour
 """
 
 ORDERS_AND_AMOUNT_PER_HOUR_SQL = ORDER_RECORDS_CTE + """
 SELECT create_date, create_hour, count(*) AS orders, round(sum(amount), 2)::DOUBLE AS amount
-FROM valid GROUP BY create_date, create_hour
+FROM valid_orders GROUP BY create_date, create_hour
 """
 
 REPEATED_ORDER_IDS_SQL = ORDER_RECORDS_CTE + """
 SELECT id, count(*) AS messages, round(sum(amount), 2)::DOUBLE AS amount_counted
-FROM valid GROUP BY id HAVING count(*) > 1
+FROM valid_orders GROUP BY id HAVING count(*) > 1
 """
 
 AMOUNT_HOURS_VS_DAY_BEFORE_SQL = ORDER_RECORDS_CTE + """
 SELECT create_hour AS hour,
        round(sum(amount) FILTER (WHERE create_date = '2024-03-01'), 2)::DOUBLE AS today,
        round(sum(amount) FILTER (WHERE create_date = '2024-02-29'), 2)::DOUBLE AS yesterday
-FROM valid WHERE create_date IN ('2024-03-01', '2024-02-29') GROUP BY create_hour
+FROM valid_orders WHERE create_date IN ('2024-03-01', '2024-02-29') GROUP BY create_hour
 """

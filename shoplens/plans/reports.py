@@ -54,3 +54,74 @@ def topic_source(spark: SparkSession, data_dir: str, topic: str = "app_startup")
     return tables.topic_source(spark, data_dir, topic, table).select(
         "topic", "kafka_partition", "kafka_offset", "value", "published_at")
 
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.  Used to check the jobs.
+
+_BOTH_CTE = "WITH " + activity_jobs.STARTUP_LAUNCHES_VIEWS + ", " + order_jobs.ORDER_RECORDS_VIEWS
+
+DAY_TILES_SQL = _BOTH_CTE + """
+SELECT 'dau' AS id, 'Active devices' AS name,
+       (SELECT count(DISTINCT mid) FROM launches WHERE log_date = '2024-03-01')::DOUBLE AS value
+UNION ALL
+SELECT 'new_mid', 'New devices',
+       (SELECT count(*) FROM first_ever WHERE log_date = '2024-03-01')::DOUBLE
+UNION ALL
+SELECT 'totalAmount', 'Order amount',
+       (SELECT coalesce(round(sum(amount), 2)::DOUBLE, 0.0) FROM valid_orders
+        WHERE create_date = '2024-03-01')
+"""
+
+FIRST_LAUNCH_HOURS_VS_DAY_BEFORE_SQL = activity_jobs.STARTUP_LAUNCHES_CTE + """
+SELECT log_hour AS hour,
+       sum(CASE WHEN log_date = '2024-03-01' THEN 1 END)::BIGINT AS today,
+       sum(CASE WHEN log_date = '2024-02-29' THEN 1 END)::BIGINT AS yesterday
+FROM first_rows WHERE log_date IN ('2024-03-01', '2024-02-29') GROUP BY log_hour
+"""
+
+DAY_TILES_PER_DAY_SQL = _BOTH_CTE + """
+, days AS (
+    SELECT strftime(d, '%Y-%m-%d') AS report_date
+    FROM generate_series(DATE '2024-02-19', DATE '2024-03-19', INTERVAL 1 DAY) t(d)
+), dau AS (
+    SELECT log_date, count(DISTINCT mid) AS v FROM launches GROUP BY log_date
+), fresh AS (
+    SELECT log_date, count(*) AS v FROM first_ever GROUP BY log_date
+), amt AS (
+    SELECT create_date, round(sum(amount), 2)::DOUBLE AS v FROM valid_orders GROUP BY create_date
+)
+SELECT report_date, 'dau' AS id, 'Active devices' AS name, coalesce(dau.v, 0)::DOUBLE AS value
+FROM days LEFT JOIN dau ON dau.log_date = report_date
+UNION ALL
+SELECT report_date, 'new_mid', 'New devices', coalesce(fresh.v, 0)::DOUBLE
+FROM days LEFT JOIN fresh ON fresh.log_date = report_date
+UNION ALL
+SELECT report_date, 'totalAmount', 'Order amount', coalesce(amt.v, 0.0)
+FROM days LEFT JOIN amt ON amt.create_date = report_date
+"""
+
+REJECTED_MESSAGES_PER_TOPIC_SQL = _BOTH_CTE + """
+, all_msgs AS (
+    SELECT 'app_startup' AS topic, reject_reason FROM records
+    UNION ALL SELECT 'order_new', reject_reason FROM order_recs
+)
+SELECT topic, reject_reason, count(*) AS rejected,
+       (SELECT count(*) FROM all_msgs b WHERE b.topic = a.topic) AS messages
+FROM all_msgs a WHERE reject_reason IS NOT NULL GROUP BY topic, reject_reason
+"""
+
+REDELIVERY_PER_TOPIC_SQL = """
+WITH positions AS (
+    SELECT topic, kafka_partition, kafka_offset FROM app_log_messages
+    UNION ALL SELECT topic, kafka_partition, kafka_offset FROM order_messages
+)
+SELECT topic, count(*) AS rows, count(DISTINCT (kafka_partition, kafka_offset)) AS messages,
+       count(*) - count(DISTINCT (kafka_partition, kafka_offset)) AS redelivered
+FROM positions GROUP BY topic
+"""
+
+STARTUP_TOPIC_MESSAGES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, value, published_at
+FROM app_log_messages WHERE topic = 'app_startup'
+"""

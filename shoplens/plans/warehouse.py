@@ -42,3 +42,30 @@ def sale_detail_export(spark: SparkSession, data_dir: str, day: str = DEFAULT_DA
     export_day(sale_detail(spark, data_dir), day, target)
     back = sinks.read_served(spark, target, schemas.SALE_DETAIL_TYPED)
     return back.where(F.col("dt") == F.lit(day)).select(*schemas.SALE_DETAIL_COLUMNS)
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their names.  Used to check the jobs.
+
+SALE_DETAIL_ON_DAY_SQL = "SELECT * FROM sale_detail_daycount WHERE dt = '2024-03-01'"
+
+_TYPED_SALE_DETAIL = r"""
+SELECT user_id, sku_id, user_gender,
+    CASE WHEN regexp_full_match(regexp_replace(user_age, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN try_cast(regexp_replace(user_age, '^\s+|\s+$', '', 'g') AS INTEGER) END AS user_age,
+    user_level,
+    CASE WHEN regexp_full_match(regexp_replace(sku_price, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN try_cast(regexp_replace(sku_price, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS sku_price,
+    sku_name, sku_tm_id, sku_category1_id, sku_category2_id, sku_category3_id,
+    sku_category1_name, sku_category2_name, sku_category3_name, spu_id, sku_num,
+    CASE WHEN regexp_full_match(regexp_replace(order_count, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN try_cast(regexp_replace(order_count, '^\s+|\s+$', '', 'g') AS BIGINT) END AS order_count,
+    CASE WHEN regexp_full_match(regexp_replace(order_amount, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN try_cast(regexp_replace(order_amount, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS order_amount,
+    dt
+FROM sale_detail_daycount
+"""
+
+TYPED_SALE_DETAIL_SQL = _TYPED_SALE_DETAIL
+
+TYPED_SALE_DETAIL_ON_DAY_SQL = _TYPED_SALE_DETAIL + " WHERE dt = '2024-03-01'"

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import activity, orders
+from shoplens.plans import activity, cdc, logs, orders, reports, warehouse
+from shoplens.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -36,6 +37,25 @@ CASES = {
     "repeated_order_ids": (orders.repeated_order_ids, orders.REPEATED_ORDER_IDS_SQL),
     "amount_hours_vs_yesterday": (orders.amount_hours_vs_yesterday, orders.AMOUNT_HOURS_VS_DAY_BEFORE_SQL),
     "orders_batch_rebuild": (orders.orders_batch_rebuild, orders.ORDER_TIME_BUCKETS_SQL),
+    "request_log_source": (logs.request_log_source, logs.REQUEST_LOGS_SQL),
+    "route_logs": (logs.route_logs, logs.LOG_TOPICS_SQL),
+    "tag_log_type": (logs.tag_log_type, logs.LOG_LINE_TYPES_SQL),
+    "log_reject_report": (logs.log_reject_report, logs.REJECTED_REQUESTS_PER_DAY_SQL),
+    "cdc_inserts": (cdc.cdc_inserts, cdc.ORDER_INSERT_ENTRIES_SQL),
+    "warehouse_day_scan": (warehouse.warehouse_day_scan, warehouse.SALE_DETAIL_ON_DAY_SQL),
+    "sale_detail_projection": (warehouse.sale_detail_projection, warehouse.TYPED_SALE_DETAIL_SQL),
+    "sale_detail_export": (warehouse.sale_detail_export, warehouse.TYPED_SALE_DETAIL_ON_DAY_SQL),
+    "daily_totals": (reports.daily_totals, reports.DAY_TILES_SQL),
+    "dau_hours_vs_yesterday": (reports.dau_hours_vs_yesterday, reports.FIRST_LAUNCH_HOURS_VS_DAY_BEFORE_SQL),
+    "daily_reports_backfill": (reports.daily_reports_backfill, reports.DAY_TILES_PER_DAY_SQL),
+    "message_reject_report": (reports.message_reject_report, reports.REJECTED_MESSAGES_PER_TOPIC_SQL),
+    "delivery_duplicate_report": (reports.delivery_duplicate_report, reports.REDELIVERY_PER_TOPIC_SQL),
+    "topic_source": (reports.topic_source, reports.STARTUP_TOPIC_MESSAGES_SQL),
+    "stream_dau_counts": (streams.stream_dau_counts, activity.DEVICES_PER_DAY_SQL),
+    "new_orders_stream": (streams.new_orders_stream, orders.ORDER_TIME_BUCKETS_SQL),
+    "stream_order_amount_by_hour": (streams.stream_order_amount_by_hour, orders.ORDERS_AND_AMOUNT_PER_HOUR_SQL),
+    "serving_table_sink": (streams.serving_table_sink, activity.FIRST_STARTUP_PER_DAY_SQL),
+    "startup_filter_counts": (streams.startup_filter_counts, activity.STARTUP_FILTER_TOTALS_SQL),
 }
 
 
