@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,17 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` (a parse expression) as column ``name``, evaluated once.
+
+    The value comes out of a one-row generator.  Catalyst does not rewrite
+    filters through a generator, so a later filter on a field derived from
+    the parse (such as "no reject reason") stays above it instead of being
+    turned into extra copies of the whole parse.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def not_an_object(parsed: Column) -> Column:
     """True when the parsed text was not a JSON object (bad JSON, array,
     scalar, 'null', empty or null text).

@@ -36,7 +36,7 @@ def parse_startups(messages: DataFrame) -> DataFrame:
     outside years 1-9999).  Other columns of ``messages`` pass through.
     """
     j = fj.parse_record(F.col("value"), schemas.STARTUP_WIRE)
-    parsed = messages.withColumn("_j", j)
+    parsed = fj.with_parsed(messages, "_j", j)
     bad_json = fj.not_an_object(F.col("_j"))
     ts = fj.json_integer(F.col("_j.ts"))
     fields = [F.when(~bad_json, F.col(f"_j.{k}")).alias(c) for k, c in _TEXT_FIELDS]

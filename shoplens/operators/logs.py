@@ -47,8 +47,7 @@ def ingest(requests: DataFrame) -> DataFrame:
     ``is_object``.
     """
     logs = request_logs(requests)
-    obj = fj.parse_open_object(F.col("log"))
-    with_obj = logs.withColumn("_obj", obj)
+    with_obj = fj.with_parsed(logs, "_obj", fj.parse_open_object(F.col("log")))
     is_object = F.col("_obj").isNotNull()
     is_startup = F.coalesce(fj.string_member(F.col("_obj"), "type") == F.lit("startup"), F.lit(False))
     stamped = fj.with_member_first(

@@ -37,7 +37,7 @@ def type_orders(df: DataFrame, json_col: str = "value") -> DataFrame:
     'bad_amount'.  Other columns of ``df`` pass through.
     """
     j = fj.parse_record(F.col(json_col), schemas.ORDER_WIRE)
-    parsed = df.withColumn("_j", j)
+    parsed = fj.with_parsed(df, "_j", j)
     bad_json = fj.not_an_object(F.col("_j"))
     fields = [F.when(~bad_json, F.col(f"_j.{k}")).alias(c)
               for k, c in schemas.ORDER_KEYS if c != "total_amount"]
