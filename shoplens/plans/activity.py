@@ -65,7 +65,7 @@ def active_device_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "seen-sets")
     seen = tables.read_table(spark, data_dir, "device_day_seen")
     updated = activity.active_device_set(seen, launches(spark, data_dir))
-    sinks.overwrite_partitions(updated, out_dir, ["log_date"])
+    sinks.overwrite_partitions(updated, out_dir, ["log_date"], cluster_by=["log_date", "mid"])
     return sinks.read_served(spark, out_dir, schemas.DEVICE_DAY_SEEN).select("log_date", "mid")
 
 
@@ -117,7 +117,7 @@ def daily_active_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "daily-active")
     parsed = parsed_startups(spark, data_dir)
     first = activity.first_startup_per_day(activity.valid_launches(parsed, tz), tz)
-    sinks.overwrite_partitions(first, f"{out_dir}/table", ["log_date"])
+    sinks.overwrite_partitions(first, f"{out_dir}/table", ["log_date"], cluster_by=["log_date", "mid"])
     rejected = tables.distinct_messages(
         parsed.where(F.col("reject_reason").isNotNull()),
         tables.MESSAGE_COLUMNS + ["reject_reason"],
@@ -142,10 +142,10 @@ def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None
     seen = tables.read_table(spark, data_dir, "device_day_seen")
     first = activity.first_startup_per_day(launches(spark, data_dir, tz), tz)
     emitted = activity.unseen_startups(first, seen).select(*schemas.FIRST_STARTUP_COLUMNS)
-    sinks.append_table(emitted, f"{out_dir}/table", ["log_date"])
+    sinks.append_table(emitted, f"{out_dir}/table", ["log_date"], cluster_by=["log_date", "mid"])
     served = sinks.read_served(spark, f"{out_dir}/table", schemas.FIRST_STARTUP)
     grown = activity.active_device_set(seen, served)
-    sinks.overwrite_partitions(grown, f"{out_dir}/seen", ["log_date"])
+    sinks.overwrite_partitions(grown, f"{out_dir}/seen", ["log_date"], cluster_by=["log_date", "mid"])
     return served.select(*schemas.FIRST_STARTUP_COLUMNS)
 
 

@@ -68,7 +68,8 @@ def cdc_orders_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     cdc_orders(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/result")
     result = spark.read.parquet(f"{out_dir}/result")
     valid = result.where(F.col("reject_reason").isNull())
-    sinks.overwrite_partitions(valid.drop("reject_reason"), f"{out_dir}/table", ["create_date"])
+    sinks.overwrite_partitions(valid.drop("reject_reason"), f"{out_dir}/table", ["create_date"],
+                               cluster_by=["create_date", "entry_id", "row_pos"])
     sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
     return result.select(*CDC_ORDER_COLUMNS)
 

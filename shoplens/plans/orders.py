@@ -78,7 +78,8 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_run_dir(spark, "orders")
     typed = typed_orders(spark, data_dir, distinct=True)
-    sinks.overwrite_partitions(orders.order_time_buckets(typed), f"{out_dir}/table", ["create_date"])
+    sinks.overwrite_partitions(orders.order_time_buckets(typed), f"{out_dir}/table", ["create_date"],
+                               cluster_by=["create_date", "kafka_partition", "kafka_offset"])
     rejected = typed.where(F.col("reject_reason").isNotNull()).select(
         *tables.MESSAGE_COLUMNS, "reject_reason"
     )

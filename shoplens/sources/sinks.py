@@ -26,12 +26,24 @@ TOPIC_FILES_SCHEMA = T.StructType([
 ])
 
 
+def clustered(df: DataFrame, cluster_by: list[str] | None) -> DataFrame:
+    """Range-partition ``df`` on ``cluster_by`` before a partitioned write.
+
+    Without it every task writes a file into every partition folder it
+    holds rows for (tasks x dates files).  Range partitioning on (partition
+    column, key) gives each task a contiguous slice, so a date is split over
+    as many files as its size needs and a task touches one or two dates.
+    """
+    return df.repartitionByRange(*cluster_by) if cluster_by else df
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         fmt: str = "parquet", options: dict | None = None) -> None:
+                         fmt: str = "parquet", options: dict | None = None,
+                         cluster_by: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions present in ``df``; others keep their content."""
     (
-        df.write.format(fmt)
+        clustered(df, cluster_by).write.format(fmt)
         .options(**(options or {}))
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -41,8 +53,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 fmt: str = "parquet") -> None:
-    writer = df.write.format(fmt).mode("append")
+                 fmt: str = "parquet", cluster_by: list[str] | None = None) -> None:
+    writer = clustered(df, cluster_by).write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

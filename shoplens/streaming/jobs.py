@@ -21,6 +21,18 @@ DAILY_STATE_DELAY = "26 hours"
 REDELIVERY_DELAY = "6 hours"
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk)
+    unless the session already names a state store.  The choice is saved in
+    each query's checkpoint, so restarts keep the store they began with."""
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def _run(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -58,6 +70,7 @@ def start_daily_active(messages: DataFrame, table_dir: str, quarantine_dir: str,
                        processing_time: str = "5 seconds") -> list[StreamingQuery]:
     """Append first launches to a log_date-partitioned serving table and
     rejected messages to a quarantine."""
+    use_rocksdb_state(messages.sparkSession)
     first, rejected = daily_active_flow(messages, tz)
     return [
         sinks.stream_files(first, table_dir, _ckpt(checkpoint_dir, "table"), ["log_date"],
@@ -123,6 +136,7 @@ def start_dau_counts(served_first_launches: DataFrame, updates_dir: str, checkpo
     """Running device count per UTC day over a stream of recorded first
     launches (the serving table read as a stream).  Day windows align to
     UTC; each day's state is released 26 hours after the day ends."""
+    use_rocksdb_state(served_first_launches.sparkSession)
     counted = (
         served_first_launches.withColumn("event_time", F.timestamp_millis("ts"))
         .withWatermark("event_time", DAILY_STATE_DELAY)
@@ -173,6 +187,7 @@ def start_new_orders(messages: DataFrame, table_dir: str, quarantine_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
                      processing_time: str = "5 seconds") -> list[StreamingQuery]:
     """Append valid orders to a create_date-partitioned table; quarantine the rest."""
+    use_rocksdb_state(messages.sparkSession)
     valid, rejected = new_orders_flow(messages)
     return [
         sinks.stream_files(valid, table_dir, _ckpt(checkpoint_dir, "table"), ["create_date"],
@@ -201,6 +216,7 @@ def start_order_amounts(served_orders: DataFrame, updates_dir: str, checkpoint_d
     """Running order count and exact amount per creation date and hour over
     a stream of served orders.  No watermark: a late order still counts in
     its own bucket; state is one row per hour bucket."""
+    use_rocksdb_state(served_orders.sparkSession)
     amount = F.col("total_amount").cast("decimal(30,8)")
     counted = served_orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), orders.cents(F.sum(amount)).alias("amount"))
@@ -235,6 +251,7 @@ def start_order_capture(entries: DataFrame, topic_dir: str, checkpoint_dir: str,
                         available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
     """Publish each inserted order, unkeyed, to the order topic (files
     partitioned by topic, keeping the entry position with each message)."""
+    use_rocksdb_state(entries.sparkSession)
     return sinks.stream_files(order_capture_flow(entries), topic_dir, checkpoint_dir, ["topic"],
                               available_now=available_now, processing_time=processing_time)
 
@@ -256,6 +273,7 @@ def start_log_ingest(requests: DataFrame, out_dir: str, checkpoint_dir: str,
     """Stage one of the streaming ingest: de-duplicate requests (a replayed
     request shares request_id and receive time) and write each request's
     outcome to ``out_dir/result``."""
+    use_rocksdb_state(requests.sparkSession)
     deduped = requests.withWatermark("received_at", REDELIVERY_DELAY) \
         .dropDuplicatesWithinWatermark(["request_id"])
     result = logs.ingest(deduped).select(*logs.INGEST_COLUMNS)
