@@ -38,8 +38,10 @@ def startup_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def startup_time_buckets(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """Valid launches with instant, date, hour and hour:minute labels."""
-    return activity.startup_time_buckets(parsed_startups(spark, data_dir, distinct=True), tz)
+    """Valid launches with instant, date, hour and hour:minute labels, one
+    per message.  Copies are dropped after parsing, on the output columns,
+    so the shuffle carries no raw JSON."""
+    return activity.startup_time_buckets(parsed_startups(spark, data_dir), tz).distinct()
 
 
 def first_startup_per_day(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -55,8 +57,9 @@ def records_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
 def unseen_startups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch messages whose device is not yet in the seen set of their date."""
     seen = tables.read_table(spark, data_dir, "device_day_seen")
-    kept = activity.unseen_startups(launches(spark, data_dir, distinct=True), seen)
-    return kept.select("kafka_partition", "kafka_offset", "log_date", "mid", "ts", "log_hour")
+    columns = ["kafka_partition", "kafka_offset", "log_date", "mid", "ts", "log_hour"]
+    one_per_message = launches(spark, data_dir).select(*columns).distinct()
+    return activity.unseen_startups(one_per_message, seen).select(*columns)
 
 
 def active_device_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,8 +37,9 @@ def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid orders with creation date, hour and hour:minute, one per message."""
-    return orders.order_time_buckets(typed_orders(spark, data_dir, distinct=True))
+    """Valid orders with creation date, hour and hour:minute, one per message.
+    Copies are dropped after typing, on the output columns."""
+    return orders.order_time_buckets(typed_orders(spark, data_dir)).distinct()
 
 
 def orders_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -77,12 +78,13 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
     messages and their reason.  Returns the table read back.
     """
     out_dir = out_dir or new_run_dir(spark, "orders")
-    typed = typed_orders(spark, data_dir, distinct=True)
-    sinks.overwrite_partitions(orders.order_time_buckets(typed), f"{out_dir}/table", ["create_date"],
+    typed = typed_orders(spark, data_dir)
+    sinks.overwrite_partitions(orders.order_time_buckets(typed).distinct(), f"{out_dir}/table",
+                               ["create_date"],
                                cluster_by=["create_date", "kafka_partition", "kafka_offset"])
     rejected = typed.where(F.col("reject_reason").isNotNull()).select(
         *tables.MESSAGE_COLUMNS, "reject_reason"
-    )
+    ).distinct()
     sinks.overwrite_partitions(rejected, f"{out_dir}/quarantine", ["reject_reason"])
     return sinks.read_served(spark, f"{out_dir}/table", schemas.ORDER_TABLE) \
         .select(*schemas.ORDER_TABLE_COLUMNS)
