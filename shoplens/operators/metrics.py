@@ -72,6 +72,13 @@ def approx_dau_by_day(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def first_ever_launches(launches: DataFrame, tz: str = "UTC") -> DataFrame:
+    """(mid, ts, log_date, log_hour) of each device's earliest launch ever."""
+    first = activity.first_seen_ts(launches)
+    wall = ft.in_zone(ft.utc_wall_clock_from_millis(F.col("ts")), tz)
+    return first.withColumns({"log_date": ft.day_label(wall), "log_hour": ft.hour_label(wall)})
+
+
 def new_devices_daily_series(launches: DataFrame, tz: str = "UTC") -> DataFrame:
     """(log_date, new_devices): devices whose earliest launch ever is on that date."""
     first = activity.first_seen_ts(launches)

@@ -79,3 +79,21 @@ def daily_reports_backfill(spark, launches: DataFrame, valid_orders: DataFrame,
                  F.coalesce(F.col("amount"), F.lit(0.0)).alias("value")),
     )
     return joined.select("report_date", F.explode(tiles).alias("t")).select("report_date", "t.*")
+
+
+def new_device_hours_vs_yesterday(launches: DataFrame, day: str, tz: str = "UTC") -> DataFrame:
+    """(hour, today, yesterday): devices new on ``day`` and on the day before,
+    by the hour of their first launch ever.  First launches are taken over
+    all history before the two days are picked."""
+    first = metrics.first_ever_launches(launches, tz)
+    return orders.hours_vs_day_before(first, day, "log_date", "log_hour", F.lit(1).cast("bigint"))
+
+
+def order_count_hours_vs_yesterday(valid_orders: DataFrame, day: str) -> DataFrame:
+    """(hour, today, yesterday): order messages per creation hour for ``day``
+    beside the day before; a redelivered copy counts once."""
+    yesterday = ft.day_before(day)
+    d = F.col("create_date")
+    two_days = valid_orders.where((d == F.lit(day)) | (d == yesterday))
+    msgs = orders.distinct_order_messages(two_days, "create_date", "create_hour")
+    return orders.hours_vs_day_before(msgs, day, "create_date", "create_hour", F.lit(1).cast("bigint"))

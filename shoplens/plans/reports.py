@@ -22,6 +22,18 @@ def dau_hours_vs_yesterday(spark: SparkSession, data_dir: str, day: str = DEFAUL
     return reports.dau_hours_vs_yesterday(activity_jobs.launches(spark, data_dir), day)
 
 
+def new_device_hours_vs_yesterday(spark: SparkSession, data_dir: str,
+                                  day: str = DEFAULT_DAY) -> DataFrame:
+    """New devices by hour of first-ever launch for a day beside the day before."""
+    return reports.new_device_hours_vs_yesterday(activity_jobs.launches(spark, data_dir), day)
+
+
+def order_count_hours_vs_yesterday(spark: SparkSession, data_dir: str,
+                                   day: str = DEFAULT_DAY) -> DataFrame:
+    """Orders by creation hour for a day beside the day before."""
+    return reports.order_count_hours_vs_yesterday(order_jobs.valid_orders(spark, data_dir), day)
+
+
 def daily_reports_backfill(spark: SparkSession, data_dir: str, first_day: str = DEFAULT_FIRST_DAY,
                            last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     """The three tiles for every day of a range."""
@@ -125,3 +137,22 @@ STARTUP_TOPIC_MESSAGES_SQL = """
 SELECT DISTINCT topic, kafka_partition, kafka_offset, value, published_at
 FROM app_log_messages WHERE topic = 'app_startup'
 """
+
+NEW_DEVICE_HOURS_VS_DAY_BEFORE_SQL = activity_jobs.STARTUP_LAUNCHES_CTE + """
+, first_hours AS (
+    SELECT mid, strftime(epoch_ms(min(ts)), '%Y-%m-%d') AS log_date,
+           strftime(epoch_ms(min(ts)), '%H') AS log_hour
+    FROM launches GROUP BY mid
+)
+SELECT log_hour AS hour,
+       sum(CASE WHEN log_date = '2024-03-01' THEN 1 END)::BIGINT AS today,
+       sum(CASE WHEN log_date = '2024-02-29' THEN 1 END)::BIGINT AS yesterday
+FROM first_hours WHERE log_date IN ('2024-03-01', '2024-02-29') GROUP BY log_hour
+"""
+
+ORDER_COUNT_HOURS_VS_DAY_BEFORE_SQL = order_jobs.ORDER_RECORDS_CTE + """
+SELECT create_hour AS hour,
+       sum(CASE WHEN create_date = '2024-03-01' THEN 1 END)::BIGINT AS today,
+       sum(CASE WHEN create_date = '2024-02-29' THEN 1 END)::BIGINT AS yesterday
+FROM valid_orders WHERE create_date IN ('2024-03-01', '2024-02-29') GROUP BY create_hour
+"""

@@ -318,7 +318,8 @@ def serving_table_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
     first = activity.first_startup_per_day(
         activity.valid_launches(activity.parse_startups(
             tables.topic_messages(tables.read_table(spark, data_dir, "app_log_messages"), "app_startup"))))
-    first.write.mode("overwrite").partitionBy("log_date").parquet(f"{out_dir}/staged")
+    sinks.clustered(first, ["log_date", "mid"]).write.mode("overwrite") \
+        .partitionBy("log_date").parquet(f"{out_dir}/staged")
     for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
         staged = spark.readStream.schema(schemas.FIRST_STARTUP).option("maxFilesPerTrigger", 4) \
             .parquet(f"{out_dir}/staged")

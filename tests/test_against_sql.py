@@ -48,6 +48,10 @@ CASES = {
     "daily_totals": (reports.daily_totals, reports.DAY_TILES_SQL),
     "dau_hours_vs_yesterday": (reports.dau_hours_vs_yesterday, reports.FIRST_LAUNCH_HOURS_VS_DAY_BEFORE_SQL),
     "daily_reports_backfill": (reports.daily_reports_backfill, reports.DAY_TILES_PER_DAY_SQL),
+    "new_device_hours_vs_yesterday": (reports.new_device_hours_vs_yesterday,
+                                      reports.NEW_DEVICE_HOURS_VS_DAY_BEFORE_SQL),
+    "order_count_hours_vs_yesterday": (reports.order_count_hours_vs_yesterday,
+                                       reports.ORDER_COUNT_HOURS_VS_DAY_BEFORE_SQL),
     "message_reject_report": (reports.message_reject_report, reports.REJECTED_MESSAGES_PER_TOPIC_SQL),
     "delivery_duplicate_report": (reports.delivery_duplicate_report, reports.REDELIVERY_PER_TOPIC_SQL),
     "topic_source": (reports.topic_source, reports.STARTUP_TOPIC_MESSAGES_SQL),
