@@ -42,6 +42,18 @@ def _ckpt(checkpoint_dir: str, name: str) -> str:
     return f"{checkpoint_dir.rstrip('/')}/{name}"
 
 
+# A topic message's identity; redelivered copies share it.
+MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
+
+
+def _one_per_message(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies of topic messages.  Copies share their publish
+    time, so state for a message is released REDELIVERY_DELAY after the
+    newest publish time seen."""
+    return messages.withWatermark("published_at", REDELIVERY_DELAY) \
+        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+
 # -- daily active devices -----------------------------------------------------
 
 def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
@@ -52,11 +64,12 @@ def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame,
     launch to arrive wins, which need not be the earliest; launches more
     than 26 hours behind the newest event time are dropped as late.
     ``filter_in`` and ``filter_out`` observations count rows entering and
-    leaving the seen-device filter in each micro-batch.
+    leaving the seen-device filter in each micro-batch.  Rejected messages
+    go to the quarantine once each.
     """
     parsed = activity.parse_startups(messages)
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        *tables.MESSAGE_COLUMNS, "reject_reason")
+    rejected = _one_per_message(
+        parsed.where(F.col("reject_reason").isNotNull()).select(*tables.MESSAGE_COLUMNS, "reject_reason"))
     valid = activity.valid_launches(parsed, tz).withWatermark("event_time", DAILY_STATE_DELAY)
     one_per_message = valid.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     entering = one_per_message.observe("filter_in", F.count(F.lit(1)).alias("rows_in"))
@@ -173,13 +186,19 @@ def stream_dau_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def new_orders_flow(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid bucketed orders, rejected messages) of an order-message stream.
     Redelivered copies (same topic, partition, offset) are dropped; an order
-    sent in two messages stays two rows."""
-    deduped = messages.withWatermark("published_at", REDELIVERY_DELAY) \
-        .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"])
-    typed = orders.type_orders(deduped)
-    valid = orders.order_time_buckets(typed)
-    rejected = typed.where(F.col("reject_reason").isNotNull()).select(
-        *tables.MESSAGE_COLUMNS, "reject_reason")
+    sent in two messages stays two rows.
+
+    Copies are exact, so they are dropped after the parse: each output keeps
+    de-duplication state only for its own rows, and the table's shuffle
+    carries the typed columns instead of the raw JSON.
+    """
+    typed = orders.type_orders(messages)
+    served = [c for c in schemas.ORDER_TABLE_COLUMNS if c not in MESSAGE_KEY]
+    valid = _one_per_message(
+        orders.valid_orders(typed).select(*MESSAGE_KEY, "published_at", *served)
+    ).select(*schemas.ORDER_TABLE_COLUMNS)
+    rejected = _one_per_message(
+        typed.where(F.col("reject_reason").isNotNull()).select(*tables.MESSAGE_COLUMNS, "reject_reason"))
     return valid, rejected
 
 

@@ -24,6 +24,11 @@ def _launch(offset, mid, when):
     return ("app_startup", 0, offset, None, value, _t(when))
 
 
+def _broken(offset, published):
+    # made-up truncated JSON, as a faulty client would send
+    return ("app_startup", 0, offset, None, '{"type":"startup","mid":"m9"', _t(published))
+
+
 def _land(spark, folder, rows, schema):
     spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
 
@@ -36,8 +41,9 @@ def test_daily_active_stream_across_restarts(spark, tmp_path):
         [_launch(4, "m1", "2024-01-01T23:00:00")],
         [_launch(5, "m2", "2024-01-01T23:59:59"), _launch(6, "m3", "2024-01-01T23:59:59"),
          _launch(1, "m1", "2024-01-01T10:00:00")],  # redelivered copy of offset 1
-        [_launch(7, "m1", "2024-01-02T00:00:06")],
-        [_launch(8, "m4", "2024-01-02T16:00:00")],
+        [_launch(7, "m1", "2024-01-02T00:00:06"), _broken(10, "2024-01-02T00:00:07")],
+        [_launch(8, "m4", "2024-01-02T16:00:00"),
+         _broken(10, "2024-01-02T00:00:07")],  # redelivered copy of a rejected message
         [_launch(9, "m5", "2023-12-30T12:00:00")],  # more than 26 hours late
     ]
     counts = {"rows_in": 0, "rows_out": 0, "rows_late": 0}
@@ -56,6 +62,8 @@ def test_daily_active_stream_across_restarts(spark, tmp_path):
     assert counts["rows_out"] == 5
     assert counts["rows_late"] == 1
     assert counts["rows_in"] == 8
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r["kafka_offset"], r["reject_reason"]) for r in quarantine] == [(10, "invalid_json")]
 
     served = spark.readStream.schema(schemas.FIRST_STARTUP).parquet(f"{out}/table")
     jobs.start_dau_counts(served, f"{out}/updates", f"{out}/ckpt-counts").awaitTermination()
@@ -75,7 +83,8 @@ def test_new_orders_and_running_amounts(spark, tmp_path):
          _order(2, "o2", "abc", "2024-01-02 09:06:00", "2024-01-02T01:06:01")],
         [_order(3, "o1", "10.10", "2024-01-02 09:05:07", "2024-01-02T01:10:00"),  # sent twice upstream
          _order(1, "o1", "10.10", "2024-01-02 09:05:07", "2024-01-02T01:05:08")],  # redelivered copy
-        [_order(4, "o3", "0.20", "2024-01-01 23:59:59.9", "2024-01-02T02:00:00")],
+        [_order(4, "o3", "0.20", "2024-01-01 23:59:59.9", "2024-01-02T02:00:00"),
+         _order(2, "o2", "abc", "2024-01-02 09:06:00", "2024-01-02T01:06:01")],  # copy of a reject
     ]
     for batch in batches:
         _land(spark, src, batch, schemas.TOPIC_MESSAGES)
