@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import quality, reports
+from shoplens import schemas
+from shoplens.operators import orders, quality, reports
 from shoplens.plans import DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from shoplens.plans import activity as activity_jobs
 from shoplens.plans import orders as order_jobs
-from shoplens.sources import tables
+from shoplens.sources import sinks, tables
 
 
 def daily_totals(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -43,6 +44,39 @@ def daily_reports_backfill(spark: SparkSession, data_dir: str, first_day: str =
     )
 
 
+# -- the same reports over the served tables --------------------------------------
+#
+# A deployment refreshes the dashboard from the tables the batch rebuilds and
+# the streams keep (the daily-active table partitioned by log_date, the order
+# table partitioned by create_date), not from the raw topic history: a
+# one-day figure then reads one or two date partitions and parses no JSON.
+
+def served_daily_totals(spark: SparkSession, daily_active_dir: str, order_table_dir: str,
+                        day: str = DEFAULT_DAY) -> DataFrame:
+    """The day's three tiles from the served tables.  The order amount reads
+    one create_date partition; active and new devices read the daily-active
+    table, one row per device and day."""
+    first = sinks.read_served(spark, daily_active_dir, schemas.FIRST_STARTUP)
+    placed = sinks.read_served(spark, order_table_dir, schemas.ORDER_TABLE)
+    return reports.daily_totals(first, placed, day)
+
+
+def served_dau_hours_vs_yesterday(spark: SparkSession, daily_active_dir: str,
+                                  day: str = DEFAULT_DAY) -> DataFrame:
+    """First-launch hours for a day beside the day before, from two log_date
+    partitions of the daily-active table."""
+    first = sinks.read_served(spark, daily_active_dir, schemas.FIRST_STARTUP)
+    return reports.dau_hours_vs_yesterday(first, day)
+
+
+def served_amount_hours_vs_yesterday(spark: SparkSession, order_table_dir: str,
+                                     day: str = DEFAULT_DAY) -> DataFrame:
+    """Order amount per creation hour for a day beside the day before, from
+    two create_date partitions of the order table."""
+    placed = sinks.read_served(spark, order_table_dir, schemas.ORDER_TABLE)
+    return orders.amount_hours_vs_yesterday(placed, day)
+
+
 def message_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected startup and order messages per topic and reason."""
     startups = activity_jobs.parsed_startups(spark, data_dir).select(
