@@ -19,6 +19,9 @@ DAILY_STATE_DELAY = "26 hours"
 # Redelivered copies share their publish time; this bounds how far out of
 # publish order two partitions' messages may arrive.
 REDELIVERY_DELAY = "6 hours"
+# Launches of one device-day are first spread over this many state keys, so a
+# device sending a large share of all launches is not handled by one task.
+HOT_PAIR_SPREAD = 16
 
 
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -66,6 +69,12 @@ def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame,
     ``filter_in`` and ``filter_out`` observations count rows entering and
     leaving the seen-device filter in each micro-batch.  Rejected messages
     go to the quarantine once each.
+
+    The seen-device filter runs in two stages.  The first keys on the pair
+    plus a salt taken from the message position, so one very active
+    device-day is spread over HOT_PAIR_SPREAD tasks; each salt lets through
+    one launch per pair, ever, so the second stage, keyed on the pair alone,
+    receives at most HOT_PAIR_SPREAD rows per pair in total.
     """
     parsed = activity.parse_startups(messages)
     rejected = _one_per_message(
@@ -73,7 +82,10 @@ def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame,
     valid = activity.valid_launches(parsed, tz).withWatermark("event_time", DAILY_STATE_DELAY)
     one_per_message = valid.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     entering = one_per_message.observe("filter_in", F.count(F.lit(1)).alias("rows_in"))
-    first = entering.dropDuplicatesWithinWatermark(["log_date", "mid"])
+    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(HOT_PAIR_SPREAD))
+    spread = entering.withColumn("_salt", salt) \
+        .dropDuplicatesWithinWatermark(["log_date", "mid", "_salt"])
+    first = spread.dropDuplicatesWithinWatermark(["log_date", "mid"])
     leaving = first.observe("filter_out", F.count(F.lit(1)).alias("rows_out"))
     return leaving.select(*schemas.FIRST_STARTUP_COLUMNS), rejected
 

@@ -141,3 +141,26 @@ def test_order_capture_stream_repeat_entry(spark, tmp_path):
     assert sorted((r["entry_id"], r["row_pos"], r["topic"]) for r in msgs) == [
         (1, 0, "order_new"), (2, 0, "order_new")]
     assert json.loads(msgs[0]["value"]) == {"id": "1", "totalAmount": "2.50"}
+
+
+def test_daily_active_stream_hot_device(spark, tmp_path):
+    """One device sends most launches of its day, over several batches; it is
+    still recorded once, and every launch is counted entering the filter."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    hot = [[_launch(b * 100 + i, "hot", f"2024-01-01T{b:02d}:{i // 60:02d}:{i % 60:02d}")
+            for i in range(100)] for b in range(3)]
+    hot[1].append(_launch(1000, "cold", "2024-01-01T05:00:00"))
+    hot[2].append(_launch(1, "hot", "2024-01-01T00:00:01"))  # redelivered copy
+    counts = {"rows_in": 0, "rows_out": 0, "rows_late": 0}
+    for batch in hot:
+        _land(spark, src, batch, schemas.TOPIC_MESSAGES)
+        stream = tables.stream_folder(spark, src, "app_log_messages")
+        queries = jobs.start_daily_active(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt")
+        for q in queries:
+            q.awaitTermination()
+        for k, v in jobs.filter_counts(queries[0]).items():
+            counts[k] += v
+    table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).collect()
+    assert sorted((r["log_date"], r["mid"]) for r in table) == [("2024-01-01", "cold"),
+                                                                ("2024-01-01", "hot")]
+    assert counts == {"rows_in": 301, "rows_out": 2, "rows_late": 0}
