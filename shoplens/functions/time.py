@@ -8,6 +8,9 @@ dates on any cluster.
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +63,33 @@ def utc_day_of(ts: Column) -> Column:
     return day_label(utc_wall_clock(ts))
 
 
+_DAY_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def check_day(day: str) -> str:
+    """``day`` when it is a calendar day written yyyy-MM-dd, else ValueError.
+
+    Report days are parameters from callers; a malformed one would otherwise
+    match no rows and look like a day without data.
+    """
+    if not isinstance(day, str) or not _DAY_TEXT.fullmatch(day):
+        raise ValueError(f"day must be written yyyy-MM-dd, got {day!r}")
+    try:
+        date.fromisoformat(day)
+    except ValueError:
+        raise ValueError(f"no such calendar day: {day!r}") from None
+    return day
+
+
+def check_day_range(first_day: str, last_day: str) -> tuple[str, str]:
+    """Both days checked, and ``first_day`` not after ``last_day``."""
+    check_day(first_day)
+    check_day(last_day)
+    if first_day > last_day:
+        raise ValueError(f"first day {first_day} is after last day {last_day}")
+    return first_day, last_day
+
+
 def day_before(day: str) -> Column:
     """The calendar day before ``day`` (yyyy-MM-dd) as a label."""
-    return F.date_format(F.date_sub(F.to_date(F.lit(day)), 1), "yyyy-MM-dd")
+    return F.date_format(F.date_sub(F.to_date(F.lit(check_day(day))), 1), "yyyy-MM-dd")

@@ -25,17 +25,20 @@ def records_for_day(first_rows: DataFrame, day: str) -> DataFrame:
     """Served daily-active rows of one day.  On a table partitioned by
     log_date the equality prunes to one partition; over freshly computed
     rows Catalyst pushes it below the first-launch aggregate."""
+    ft.check_day(day)
     return first_rows.where(F.col("log_date") == F.lit(day))
 
 
 def dau_total(launches: DataFrame, day: str) -> DataFrame:
     """Exactly one row: (day, distinct devices launched that day)."""
+    ft.check_day(day)
     one_day = launches.where(F.col("log_date") == F.lit(day))
     return _one_row(day, "dau", one_day.agg(F.count_distinct("mid").alias("dau")))
 
 
 def dau_by_hour(launches: DataFrame, day: str, tz: str = "UTC") -> DataFrame:
     """Devices of one day counted by the hour of their first launch."""
+    ft.check_day(day)
     one_day = launches.where(F.col("log_date") == F.lit(day))
     return dau_by_hour_series(one_day, tz)
 
@@ -93,6 +96,7 @@ def new_devices_daily_series(launches: DataFrame, tz: str = "UTC") -> DataFrame:
 def new_device_total(launches: DataFrame, day: str, tz: str = "UTC") -> DataFrame:
     """Exactly one row: (day, devices new on that day).  The first date is
     taken over all history before filtering to the day."""
+    ft.check_day(day)
     first = activity.first_seen_ts(launches)
     wall = ft.in_zone(ft.utc_wall_clock_from_millis(F.col("ts")), tz)
     on_day = first.where(ft.day_label(wall) == F.lit(day))
@@ -122,6 +126,7 @@ def device_day_totals(launches: DataFrame, day: str, tz: str = "UTC") -> DataFra
     Per device: was it active on the day, and when was its first launch
     ever.  Both come from one grouped aggregate, then one global sum.
     """
+    ft.check_day(day)
     per_device = launches.groupBy("mid").agg(
         F.max(F.col("log_date") == F.lit(day)).alias("active"),
         F.min("ts").alias("first_ts"),

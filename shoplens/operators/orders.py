@@ -116,11 +116,13 @@ def order_amount_by_hour_series(orders: DataFrame) -> DataFrame:
 
 def order_amount_by_hour(orders: DataFrame, day: str) -> DataFrame:
     """(create_date, create_hour, amount) of one creation day."""
+    ft.check_day(day)
     return order_amount_by_hour_series(orders.where(F.col("create_date") == F.lit(day)))
 
 
 def order_amount_total(orders: DataFrame, day: str) -> DataFrame:
     """Exactly one row: (day, amount); 0.0 when the day has no orders."""
+    ft.check_day(day)
     msgs = distinct_order_messages(orders.where(F.col("create_date") == F.lit(day)))
     return msgs.agg(
         F.lit(day).alias("create_date"),
@@ -153,6 +155,7 @@ def hours_vs_day_before(hourly: DataFrame, day: str, date_col: str, hour_col: st
                         value: Column) -> DataFrame:
     """(hour, today, yesterday) from rows of ``day`` and the day before;
     each side null where that day has no row for the hour."""
+    ft.check_day(day)
     yesterday = ft.day_before(day)
     d = F.col(date_col)
     return (

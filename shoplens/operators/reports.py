@@ -39,6 +39,7 @@ def dau_hours_vs_yesterday(launches: DataFrame, day: str, tz: str = "UTC") -> Da
     """(hour, today, yesterday): devices by first-launch hour for ``day`` and
     the day before.  Both dates are filtered before the first-launch
     aggregate, which Catalyst pushes right behind the parse."""
+    ft.check_day(day)
     yesterday = ft.day_before(day)
     d = F.col("log_date")
     two_days = launches.where((d == F.lit(day)) | (d == yesterday))
@@ -49,6 +50,7 @@ def dau_hours_vs_yesterday(launches: DataFrame, day: str, tz: str = "UTC") -> Da
 def date_spine(spark, first_day: str, last_day: str) -> DataFrame:
     """One row per calendar day from ``first_day`` to ``last_day`` inclusive.
     Its size is fixed by the two parameters, not by the data."""
+    ft.check_day_range(first_day, last_day)
     return spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("d")
     ).select(F.date_format("d", "yyyy-MM-dd").alias("report_date"))
@@ -85,6 +87,7 @@ def new_device_hours_vs_yesterday(launches: DataFrame, day: str, tz: str = "UTC"
     """(hour, today, yesterday): devices new on ``day`` and on the day before,
     by the hour of their first launch ever.  First launches are taken over
     all history before the two days are picked."""
+    ft.check_day(day)
     first = metrics.first_ever_launches(launches, tz)
     return orders.hours_vs_day_before(first, day, "log_date", "log_hour", F.lit(1).cast("bigint"))
 
@@ -92,8 +95,47 @@ def new_device_hours_vs_yesterday(launches: DataFrame, day: str, tz: str = "UTC"
 def order_count_hours_vs_yesterday(valid_orders: DataFrame, day: str) -> DataFrame:
     """(hour, today, yesterday): order messages per creation hour for ``day``
     beside the day before; a redelivered copy counts once."""
+    ft.check_day(day)
     yesterday = ft.day_before(day)
     d = F.col("create_date")
     two_days = valid_orders.where((d == F.lit(day)) | (d == yesterday))
     msgs = orders.distinct_order_messages(two_days, "create_date", "create_hour")
     return orders.hours_vs_day_before(msgs, day, "create_date", "create_hour", F.lit(1).cast("bigint"))
+
+
+# Ids of the hourly today-against-yesterday charts, matched ignoring case:
+# active devices, new devices, order amount and order count.
+HOURLY_CHARTS = {
+    "dau": "launches",
+    "new_mid": "launches",
+    "totalamount": "orders",
+    "ordercount": "orders",
+}
+
+
+def hourly_chart_input(metric: str) -> str:
+    """'launches' or 'orders': the input the chart ``metric`` is built from.
+    An unknown id raises ValueError."""
+    key = metric.lower() if isinstance(metric, str) else None
+    if key not in HOURLY_CHARTS:
+        raise ValueError(f"unknown chart id {metric!r}; expected one of "
+                         "'dau', 'new_mid', 'totalAmount', 'orderCount'")
+    return HOURLY_CHARTS[key]
+
+
+def hours_vs_yesterday(metric: str, rows: DataFrame, day: str, tz: str = "UTC") -> DataFrame:
+    """(hour, today, yesterday) of the chart named ``metric`` for ``day``.
+
+    ``rows`` are valid launches for 'dau' and 'new_mid', valid orders for
+    'totalAmount' and 'orderCount' (see ``hourly_chart_input``).
+    """
+    hourly_chart_input(metric)
+    ft.check_day(day)
+    key = metric.lower()
+    if key == "dau":
+        return dau_hours_vs_yesterday(rows, day, tz)
+    if key == "new_mid":
+        return new_device_hours_vs_yesterday(rows, day, tz)
+    if key == "totalamount":
+        return orders.amount_hours_vs_yesterday(rows, day)
+    return order_count_hours_vs_yesterday(rows, day)

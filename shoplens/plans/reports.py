@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
+from shoplens.functions import time as ft
 from shoplens.operators import orders, quality, reports
 from shoplens.plans import DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from shoplens.plans import activity as activity_jobs
@@ -35,6 +36,19 @@ def order_count_hours_vs_yesterday(spark: SparkSession, data_dir: str,
     return reports.order_count_hours_vs_yesterday(order_jobs.valid_orders(spark, data_dir), day)
 
 
+def hours_vs_yesterday(spark: SparkSession, data_dir: str, metric: str = "dau",
+                       day: str = DEFAULT_DAY) -> DataFrame:
+    """The hourly chart named by ``metric`` ('dau', 'new_mid', 'totalAmount'
+    or 'orderCount', any case) for a day beside the day before.  An unknown
+    id or a malformed day raises ValueError before any data is read."""
+    ft.check_day(day)
+    if reports.hourly_chart_input(metric) == "launches":
+        rows = activity_jobs.launches(spark, data_dir)
+    else:
+        rows = order_jobs.valid_orders(spark, data_dir)
+    return reports.hours_vs_yesterday(metric, rows, day)
+
+
 def daily_reports_backfill(spark: SparkSession, data_dir: str, first_day: str = DEFAULT_FIRST_DAY,
                            last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     """The three tiles for every day of a range."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions import time as ft
 
 # Columns of one topic message; rows equal in (topic, partition, offset)
 # are redelivered copies of one message and equal in every column.
@@ -115,4 +116,5 @@ def warehouse_day_scan(sales: DataFrame, day: str) -> DataFrame:
     The equality on ``dt`` prunes partitions of a dt-partitioned table and
     is pushed into the Parquet scan of a flat one.  Repeated rows stay.
     """
+    ft.check_day(day)
     return sales.where(F.col("dt") == F.lit(day))
