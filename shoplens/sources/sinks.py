@@ -68,9 +68,13 @@ def read_served(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 def write_archive(logs: DataFrame, path: str) -> None:
     """Raw log archive: one JSON log per line, folders by log_date and log_type.
-    Appends, so two requests with the same text give two lines."""
-    logs.select("value", "log_date", "log_type").write.mode("append") \
-        .partitionBy("log_date", "log_type").text(path)
+
+    Every row is a line, so two requests with the same text give two lines.
+    The (log_date, log_type) folders present in ``logs`` are replaced and
+    others kept, so a retried or repeated run leaves the same archive.
+    """
+    overwrite_partitions(logs.select("value", "log_date", "log_type"), path,
+                         ["log_date", "log_type"], fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +82,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_topic_files(messages: DataFrame, path: str) -> None:
-    """Publish (topic, value) rows, unkeyed, as text files per topic folder."""
+    """Publish (topic, value) rows, unkeyed, as text files per topic folder.
+    Publishing appends, as to a message topic; the streaming ingest gives
+    exactly-once publication across restarts."""
     messages.select("value", "topic").write.mode("append").partitionBy("topic").text(path)
 
 
@@ -93,8 +99,10 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Rejected input kept whole, with its reason, for inspection or replay."""
-    rejected.write.mode("append").parquet(path)
+    """Rejected input of a batch run kept whole, with its reason, for
+    inspection or replay.  A rerun replaces it, as it replaces the result
+    the rejects come from."""
+    rejected.write.mode("overwrite").parquet(path)
 
 
 def stream_files(stream: DataFrame, path: str, checkpoint: str,
