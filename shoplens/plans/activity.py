@@ -139,10 +139,15 @@ def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Loads the saved seen sets first, emits each device-day not in them with
     its earliest launch, appends those rows to ``out_dir/table`` and writes
-    the grown seen sets to ``out_dir/seen``.  Returns the emitted rows.
+    the grown seen sets to ``out_dir/seen``.  Returns the table read back:
+    the emitted rows.  Pairs already in ``out_dir/table`` count as seen, so
+    a retried run appends nothing twice.
     """
     out_dir = out_dir or new_run_dir(spark, "daily-active-resume")
-    seen = tables.read_table(spark, data_dir, "device_day_seen")
+    seen = tables.read_table(spark, data_dir, "device_day_seen").select("log_date", "mid")
+    recorded = sinks.read_served_if_present(spark, f"{out_dir}/table", schemas.FIRST_STARTUP)
+    if recorded is not None:
+        seen = seen.unionByName(recorded.select("log_date", "mid"))
     first = activity.first_startup_per_day(launches(spark, data_dir, tz), tz)
     emitted = activity.unseen_startups(first, seen).select(*schemas.FIRST_STARTUP_COLUMNS)
     sinks.append_table(emitted, f"{out_dir}/table", ["log_date"], cluster_by=["log_date", "mid"])

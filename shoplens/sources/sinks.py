@@ -9,6 +9,7 @@ whose commit log makes each micro-batch land exactly once across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,17 @@ def read_served(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def read_served_if_present(spark: SparkSession, path: str, schema: T.StructType,
+                           fmt: str = "parquet") -> DataFrame | None:
+    """``read_served``, or None when nothing was ever written at ``path``."""
+    try:
+        return read_served(spark, path, schema, fmt)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_archive(logs: DataFrame, path: str) -> None:
     """Raw log archive: one JSON log per line, folders by log_date and log_type.
 

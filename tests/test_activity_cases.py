@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from shoplens.operators import activity, metrics, reports
+from shoplens.plans import activity as activity_jobs
 from shoplens.sources import tables
 
 
@@ -142,3 +143,13 @@ def test_daily_totals_tiles(spark, day, expected):
     no_orders = orders.valid_orders(orders.type_orders(spark.createDataFrame([], schemas.TOPIC_MESSAGES)))
     tiles = {r["id"]: r["value"] for r in reports.daily_totals(ls, no_orders, day).collect()}
     assert tiles == {"dau": expected[0], "new_mid": expected[1], "totalAmount": 0.0}
+
+
+def test_resume_retried_appends_nothing_twice(spark, sf001, tmp_path):
+    out = str(tmp_path / "resume")
+    first = sorted(tuple(r) for r in activity_jobs.daily_active_resume(spark, sf001, out_dir=out).collect())
+    seen_once = sorted(tuple(r) for r in spark.read.parquet(f"{out}/seen").collect())
+    again = sorted(tuple(r) for r in activity_jobs.daily_active_resume(spark, sf001, out_dir=out).collect())
+    seen_twice = sorted(tuple(r) for r in spark.read.parquet(f"{out}/seen").collect())
+    assert first and again == first
+    assert seen_twice == seen_once
