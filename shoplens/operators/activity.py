@@ -52,7 +52,7 @@ def parse_startups(messages: DataFrame) -> DataFrame:
 
 
 def startup_records(messages: DataFrame) -> DataFrame:
-    """Typed startup messages, one row per input row, with contract columns."""
+    """Typed startup messages, one row per input row, in output column order."""
     return parse_startups(messages).select(*STARTUP_RECORD_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def valid_launches(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def startup_time_buckets(records: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Contract projection of ``valid_launches``."""
+    """``valid_launches`` projected to the launch output columns."""
     return valid_launches(records, tz).select(*LAUNCH_COLUMNS)
 
 

@@ -70,7 +70,7 @@ def ingest(requests: DataFrame) -> DataFrame:
 
 
 def log_ingest(requests: DataFrame) -> DataFrame:
-    """Contract columns of ``ingest`` over distinct requests."""
+    """``ingest`` over distinct requests, in output column order."""
     return ingest(distinct_requests(requests)).select(*INGEST_COLUMNS)
 
 

@@ -61,7 +61,7 @@ def type_orders(df: DataFrame, json_col: str = "value") -> DataFrame:
 
 
 def order_records(messages: DataFrame) -> DataFrame:
-    """Typed order messages with contract columns, one row per input row."""
+    """Typed order messages, one row per input row, in output column order."""
     return type_orders(messages).select(*ORDER_RECORD_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def valid_orders(typed: DataFrame) -> DataFrame:
 
 
 def order_time_buckets(typed: DataFrame) -> DataFrame:
-    """Contract projection of ``valid_orders``."""
+    """``valid_orders`` projected to the order-table columns."""
     return valid_orders(typed).select(*schemas.ORDER_TABLE_COLUMNS)
 
 
