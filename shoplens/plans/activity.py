@@ -9,7 +9,7 @@ from shoplens import schemas
 from shoplens.operators import activity, metrics
 from shoplens.plans import DEFAULT_DAY
 from shoplens.sources import sinks, tables
-from shoplens.workspace import new_run_dir
+from shoplens.workspace import new_run_dir, reused
 
 STARTUP_TOPIC = "app_startup"
 
@@ -26,6 +26,18 @@ def parsed_startups(spark: SparkSession, data_dir: str, distinct: bool = False)
     return activity.parse_startups(msgs)
 
 
+def typed_startups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed startup messages narrowed to what the rebuild writes: the typed
+    fields of every message, and the raw text only of rejected ones."""
+    parsed = parsed_startups(spark, data_dir)
+    rejected = F.col("reject_reason").isNotNull()
+    return parsed.select(
+        "topic", "kafka_partition", "kafka_offset", "published_at",
+        F.when(rejected, F.col("value")).alias("value"),
+        "mid", "uid", "os", "appid", "area", "ch", "vs", "ts", "reject_reason",
+    )
+
+
 def launches(spark: SparkSession, data_dir: str, tz: str = "UTC", distinct: bool = False) -> DataFrame:
     """Valid launches labelled in zone ``tz``.  Copies are kept unless
     ``distinct``: minimums and distinct counts do not need them removed."""
@@ -115,20 +127,19 @@ def daily_active_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``out_dir/table`` partitioned by log_date, replacing only the
     dates present in the input, and ``out_dir/quarantine`` with rejected
-    messages.  Returns the table read back.
+    messages.  Returns the table read back.  The topic is parsed once: both
+    writes read the typed rows kept on executor disks.
     """
     out_dir = out_dir or new_run_dir(spark, "daily-active")
-    parsed = parsed_startups(spark, data_dir)
-    first = activity.first_startup_per_day(activity.valid_launches(parsed, tz), tz)
-    sinks.overwrite_partitions(first, f"{out_dir}/table", ["log_date"], cluster_by=["log_date", "mid"])
-    rejected = tables.distinct_messages(
-        parsed.where(F.col("reject_reason").isNotNull()),
-        tables.MESSAGE_COLUMNS + ["reject_reason"],
-    )
-    sinks.overwrite_partitions(
-        rejected.withColumn("reject_reason", F.coalesce("reject_reason", F.lit("unknown"))),
-        f"{out_dir}/quarantine", ["reject_reason"],
-    )
+    with reused(typed_startups(spark, data_dir)) as typed:
+        first = activity.first_startup_per_day(activity.valid_launches(typed, tz), tz)
+        sinks.overwrite_partitions(first, f"{out_dir}/table", ["log_date"],
+                                   cluster_by=["log_date", "mid"])
+        rejected = tables.distinct_messages(
+            typed.where(F.col("reject_reason").isNotNull()),
+            tables.MESSAGE_COLUMNS + ["reject_reason"],
+        )
+        sinks.overwrite_partitions(rejected, f"{out_dir}/quarantine", ["reject_reason"])
     return sinks.read_served(spark, f"{out_dir}/table", schemas.FIRST_STARTUP) \
         .select(*schemas.FIRST_STARTUP_COLUMNS)
 

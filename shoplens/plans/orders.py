@@ -9,7 +9,7 @@ from shoplens import schemas
 from shoplens.operators import orders
 from shoplens.plans import DEFAULT_DAY
 from shoplens.sources import sinks, tables
-from shoplens.workspace import new_run_dir
+from shoplens.workspace import new_run_dir, reused
 
 ORDER_TOPIC = "order_new"
 
@@ -75,17 +75,23 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``out_dir/table`` partitioned by create_date, replacing only the
     creation dates present, and ``out_dir/quarantine`` with rejected
-    messages and their reason.  Returns the table read back.
+    messages and their reason.  Returns the table read back.  The topic is
+    parsed once: both writes read the typed rows kept on executor disks.
     """
     out_dir = out_dir or new_run_dir(spark, "orders")
-    typed = typed_orders(spark, data_dir)
-    sinks.overwrite_partitions(orders.order_time_buckets(typed).distinct(), f"{out_dir}/table",
-                               ["create_date"],
-                               cluster_by=["create_date", "kafka_partition", "kafka_offset"])
-    rejected = typed.where(F.col("reject_reason").isNotNull()).select(
-        *tables.MESSAGE_COLUMNS, "reject_reason"
-    ).distinct()
-    sinks.overwrite_partitions(rejected, f"{out_dir}/quarantine", ["reject_reason"])
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = typed_orders(spark, data_dir).select(
+        *[c for c in tables.MESSAGE_COLUMNS if c != "value"],
+        F.when(rejected, F.col("value")).alias("value"),
+        *[c for c in schemas.ORDER_TABLE_COLUMNS if c in dict(schemas.ORDER_KEYS).values()],
+        "reject_reason",
+    )
+    with reused(narrow) as typed:
+        sinks.overwrite_partitions(orders.order_time_buckets(typed).distinct(), f"{out_dir}/table",
+                                   ["create_date"],
+                                   cluster_by=["create_date", "kafka_partition", "kafka_offset"])
+        quarantine = typed.where(rejected).select(*tables.MESSAGE_COLUMNS, "reject_reason").distinct()
+        sinks.overwrite_partitions(quarantine, f"{out_dir}/quarantine", ["reject_reason"])
     return sinks.read_served(spark, f"{out_dir}/table", schemas.ORDER_TABLE) \
         .select(*schemas.ORDER_TABLE_COLUMNS)
 

@@ -9,8 +9,11 @@ registered as the checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{checkpoint_root(spark)}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on executor disks while several writes read it, so its
+    input is scanned and parsed once; released when the block ends.
+
+    Disk only: it spills nothing to memory and survives any size.  Blocks
+    lost with an executor are recomputed from the plan.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
