@@ -164,3 +164,27 @@ def test_daily_active_stream_hot_device(spark, tmp_path):
     assert sorted((r["log_date"], r["mid"]) for r in table) == [("2024-01-01", "cold"),
                                                                 ("2024-01-01", "hot")]
     assert counts == {"rows_in": 301, "rows_out": 2, "rows_late": 0}
+
+
+def test_daily_active_state_is_released_as_the_watermark_moves(spark, tmp_path):
+    """Per-day keys leave the state store once the watermark (26 hours behind
+    the newest launch) is 26 hours past them."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    batches = [
+        [_launch(i, f"m{i}", "2024-01-01T10:00:00") for i in range(1, 6)],
+        [_launch(10, "later", "2024-01-02T10:00:00")],   # watermark still before day one
+        [_launch(11, "much_later", "2024-01-04T12:00:00")],  # day one's keys expire
+    ]
+    state_rows = []
+    for batch in batches:
+        _land(spark, src, batch, schemas.TOPIC_MESSAGES)
+        stream = tables.stream_folder(spark, src, "app_log_messages")
+        queries = jobs.start_daily_active(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt")
+        for q in queries:
+            q.awaitTermination()
+        last = queries[0].recentProgress[-1]
+        state_rows.append(sum(int(s.numRowsTotal) for s in last.stateOperators))
+    assert state_rows[1] > state_rows[0]
+    assert state_rows[2] < state_rows[1]
+    table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).count()
+    assert table == 7
