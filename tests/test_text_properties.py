@@ -1,18 +1,21 @@
-"""Generated inputs for the text helpers, checked against plain-Python
-statements of the same rules.  Each example is a batch of values run in one
+"""Generated inputs for the text and time helpers, checked against
+plain-Python statements of the same rules.  Each example is a batch of values run in one
 Spark job."""
 
 from __future__ import annotations
 
 import json
 import re
+from datetime import datetime, timedelta, timezone
 from urllib.parse import quote, unquote_plus
+from zoneinfo import ZoneInfo
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.functions import text as ftx
+from shoplens.operators import activity
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
@@ -131,3 +134,24 @@ def test_numerals(spark, texts, trim):
     for t, r in zip(texts, got):
         assert r["d"] == _decimal_value(t, trim), t
         assert r["n"] == _integer_value(t, trim), t
+
+
+# -- time labels -----------------------------------------------------------------------
+
+_ZONES = ["UTC", "Asia/Shanghai", "America/New_York", "Australia/Lord_Howe", "Asia/Kathmandu",
+          "Europe/London"]
+_MILLIS_2000 = 946684800000
+_MILLIS_2030 = 1893456000000
+
+
+@SETTINGS
+@given(st.lists(st.integers(_MILLIS_2000, _MILLIS_2030), min_size=1, max_size=40),
+       st.sampled_from(_ZONES))
+def test_time_labels_match_zoneinfo(spark, millis, tz):
+    df = spark.createDataFrame([(m,) for m in millis], "ts bigint")
+    got = activity.with_time_labels(df, tz).collect()
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for m, r in zip(millis, got):
+        local = (epoch + timedelta(milliseconds=m)).astimezone(ZoneInfo(tz))
+        assert (r["log_date"], r["log_hour"], r["log_hour_minute"]) == \
+            (local.strftime("%Y-%m-%d"), local.strftime("%H"), local.strftime("%H:%M")), (m, tz)
