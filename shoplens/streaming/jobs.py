@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
@@ -148,19 +149,45 @@ def startup_filter_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 # -- running counts -------------------------------------------------------------
 
-def _write_batch(path: str):
-    """foreachBatch writer: each micro-batch's updated rows go to their own
-    batch_id folder, overwritten if the batch is replayed after a restart."""
+def _replace_touched_keys(path: str, keys: list[str]):
+    """foreachBatch writer for running counts partitioned by ``keys``.
+
+    A micro-batch emits the full current value of every key it changed, one
+    row per key, and those rows replace their keys' partitions.  The table
+    keeps one row per key however many batches run, and a batch replayed
+    after a restart writes the same rows again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        sinks.overwrite_partitions(batch, path, keys)
     return write
 
 
-def start_dau_counts(served_first_launches: DataFrame, updates_dir: str, checkpoint_dir: str,
+# Running-count tables as written: values, then the key partition columns.
+DAU_COUNTS = T.StructType([
+    T.StructField("dau", T.LongType()), T.StructField("log_date", T.StringType()),
+])
+ORDER_AMOUNTS = T.StructType([
+    T.StructField("orders", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("create_date", T.StringType()), T.StructField("create_hour", T.StringType()),
+])
+
+
+def running_counts(spark: SparkSession, path: str, schema: T.StructType,
+                   columns: list[str]) -> DataFrame:
+    """A running-count table read back, key text kept as written; empty if
+    no batch has written yet."""
+    table = sinks.read_served_if_present(spark, path, schema)
+    if table is None:
+        table = spark.createDataFrame([], schema)
+    return table.select(*columns)
+
+
+def start_dau_counts(served_first_launches: DataFrame, counts_dir: str, checkpoint_dir: str,
                      available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
     """Running device count per UTC day over a stream of recorded first
-    launches (the serving table read as a stream).  Day windows align to
-    UTC; each day's state is released 26 hours after the day ends."""
+    launches (the serving table read as a stream), kept in ``counts_dir``
+    partitioned by log_date.  Day windows align to UTC; each day's state is
+    released 26 hours after the day ends."""
     use_rocksdb_state(served_first_launches.sparkSession)
     counted = (
         served_first_launches.withColumn("event_time", F.timestamp_millis("ts"))
@@ -169,28 +196,21 @@ def start_dau_counts(served_first_launches: DataFrame, updates_dir: str, checkpo
         .agg(F.count(F.lit(1)).alias("dau"))
         .select("log_date", "dau")
     )
-    writer = counted.writeStream.outputMode("update").foreachBatch(_write_batch(updates_dir)) \
+    writer = counted.writeStream.outputMode("update") \
+        .foreachBatch(_replace_touched_keys(counts_dir, ["log_date"])) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, updates_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted value of each key across the per-batch updates."""
-    updates = spark.read.parquet(updates_dir)
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def stream_dau_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily-active stream, then running per-day counts over its table."""
     out_dir = out_dir or new_run_dir(spark, "dau-counts")
     _run(start_daily_active(startup_stream(spark, data_dir), f"{out_dir}/table",
                             f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/daily"))
     served = spark.readStream.schema(schemas.FIRST_STARTUP).parquet(f"{out_dir}/table")
-    _run([start_dau_counts(served, f"{out_dir}/updates", f"{out_dir}/_checkpoints/counts")])
-    return latest_counts(spark, f"{out_dir}/updates", ["log_date"], ["dau"])
+    _run([start_dau_counts(served, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts")])
+    return running_counts(spark, f"{out_dir}/counts", DAU_COUNTS, ["log_date", "dau"])
 
 
 # -- orders ---------------------------------------------------------------------
@@ -242,16 +262,18 @@ def new_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select(*schemas.ORDER_TABLE_COLUMNS)
 
 
-def start_order_amounts(served_orders: DataFrame, updates_dir: str, checkpoint_dir: str,
+def start_order_amounts(served_orders: DataFrame, counts_dir: str, checkpoint_dir: str,
                         available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
     """Running order count and exact amount per creation date and hour over
-    a stream of served orders.  No watermark: a late order still counts in
-    its own bucket; state is one row per hour bucket."""
+    a stream of served orders, kept in ``counts_dir`` partitioned by date
+    and hour.  No watermark: a late order still counts in its own bucket;
+    state is one row per hour bucket."""
     use_rocksdb_state(served_orders.sparkSession)
     amount = F.col("total_amount").cast("decimal(30,8)")
     counted = served_orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), orders.cents(F.sum(amount)).alias("amount"))
-    writer = counted.writeStream.outputMode("update").foreachBatch(_write_batch(updates_dir)) \
+    writer = counted.writeStream.outputMode("update") \
+        .foreachBatch(_replace_touched_keys(counts_dir, ["create_date", "create_hour"])) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -263,9 +285,9 @@ def stream_order_amount_by_hour(spark: SparkSession, data_dir: str, out_dir: str
     _run(start_new_orders(order_stream(spark, data_dir), f"{out_dir}/table",
                           f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/orders"))
     served = spark.readStream.schema(schemas.ORDER_TABLE).parquet(f"{out_dir}/table")
-    _run([start_order_amounts(served, f"{out_dir}/updates", f"{out_dir}/_checkpoints/amounts")])
-    return latest_counts(spark, f"{out_dir}/updates", ["create_date", "create_hour"],
-                         ["orders", "amount"])
+    _run([start_order_amounts(served, f"{out_dir}/counts", f"{out_dir}/_checkpoints/amounts")])
+    return running_counts(spark, f"{out_dir}/counts", ORDER_AMOUNTS,
+                          ["create_date", "create_hour", "orders", "amount"])
 
 
 def order_capture_flow(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:

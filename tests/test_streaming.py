@@ -66,8 +66,8 @@ def test_daily_active_stream_across_restarts(spark, tmp_path):
     assert [(r["kafka_offset"], r["reject_reason"]) for r in quarantine] == [(10, "invalid_json")]
 
     served = spark.readStream.schema(schemas.FIRST_STARTUP).parquet(f"{out}/table")
-    jobs.start_dau_counts(served, f"{out}/updates", f"{out}/ckpt-counts").awaitTermination()
-    dau = jobs.latest_counts(spark, f"{out}/updates", ["log_date"], ["dau"]).collect()
+    jobs.start_dau_counts(served, f"{out}/counts", f"{out}/ckpt-counts").awaitTermination()
+    dau = jobs.running_counts(spark, f"{out}/counts", jobs.DAU_COUNTS, ["log_date", "dau"]).collect()
     assert sorted(tuple(r) for r in dau) == [("2024-01-01", 3), ("2024-01-02", 2)]
 
 
@@ -92,14 +92,14 @@ def test_new_orders_and_running_amounts(spark, tmp_path):
                                        f"{out}/table", f"{out}/quarantine", f"{out}/ckpt"):
             q.awaitTermination()
         served = spark.readStream.schema(schemas.ORDER_TABLE).parquet(f"{out}/table")
-        jobs.start_order_amounts(served, f"{out}/updates", f"{out}/ckpt-amounts").awaitTermination()
+        jobs.start_order_amounts(served, f"{out}/counts", f"{out}/ckpt-amounts").awaitTermination()
     table = sinks.read_served(spark, f"{out}/table", schemas.ORDER_TABLE).collect()
     assert sorted(r["kafka_offset"] for r in table) == [1, 3, 4]
     assert {r["kafka_offset"]: r["create_hour_minute"] for r in table}[4] == "23:59"
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r["kafka_offset"], r["reject_reason"]) for r in quarantine] == [(2, "bad_amount")]
-    amounts = jobs.latest_counts(spark, f"{out}/updates", ["create_date", "create_hour"],
-                                 ["orders", "amount"]).collect()
+    amounts = jobs.running_counts(spark, f"{out}/counts", jobs.ORDER_AMOUNTS,
+                                  ["create_date", "create_hour", "orders", "amount"]).collect()
     assert sorted(tuple(r) for r in amounts) == [("2024-01-01", "23", 1, 0.2), ("2024-01-02", "09", 2, 20.2)]
 
 
