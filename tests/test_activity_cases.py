@@ -91,6 +91,7 @@ def test_first_launch_ties_and_order(spark):
 
 def test_rejects_and_exact_mid(spark):
     from shoplens import schemas
+    # made-up messages: odd device ids, bad times and truncated JSON
     rows = [
         _msg(1, "m1", "2024-01-01T08:00:00"),
         _msg(2, " m1", "2024-01-01T08:00:00"),

@@ -19,6 +19,7 @@ def _entry(eid, etype, table, event, rows):
             "shop", table, event, rows)
 
 
+# Made-up change entries, including a bare date and an unparseable amount.
 ENTRIES = [
     _entry(1, "TRANSACTIONBEGIN", "", None, []),
     _entry(2, "ROWDATA", "order_info", "INSERT",

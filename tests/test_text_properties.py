@@ -27,6 +27,7 @@ _TEXT = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)
 _RAW_VALUE = st.one_of(
     _TEXT.map(lambda t: quote(t, safe="")),            # well-formed encoding
     _TEXT.map(lambda t: quote(t, safe="").replace("%20", "+")),
+    # made-up malformed escapes and stray separators
     st.sampled_from(["%", "%4", "%zz", "100%", "a%2", "%41%42", "+", "", "=", "a=b"]),
 )
 _FIELD = st.one_of(

@@ -16,6 +16,7 @@ def _row(dt, age, price, count, amount):
     return tuple(base[c] for c in schemas.SALE_DETAIL_COLUMNS)
 
 
+# Made-up sale rows, some with unparseable ages, prices, counts and amounts.
 ROWS = [
     _row("2024-03-01", "31", " 12.5 ", "3", "1204.50"),
     _row("2024-03-01", "n/a", "7", "x", "1,204.50"),
