@@ -16,6 +16,13 @@ def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.ingest(logs.distinct_requests(tables.read_table(spark, data_dir, "log_requests")))
 
 
+def ingested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured row, replayed copies included, stamped and routed or
+    rejected.  Copies give equal rows, so a job with narrow output drops
+    them after projecting, and its shuffle carries no request bodies."""
+    return logs.ingest(tables.read_table(spark, data_dir, "log_requests"))
+
+
 def request_log_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL-decoded log text of each distinct request."""
     requests = logs.distinct_requests(tables.read_table(spark, data_dir, "log_requests"))
@@ -29,7 +36,8 @@ def stamp_receive_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each valid log."""
-    return ingested(spark, data_dir).where(F.col("is_object")).select("request_id", "topic")
+    return ingested_rows(spark, data_dir).where(F.col("is_object")) \
+        .select("request_id", "topic").distinct()
 
 
 def tag_log_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,9 @@ def tag_log_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per receive day and reason."""
-    return logs.log_reject_report(ingested(spark, data_dir))
+    rejected = ingested_rows(spark, data_dir).where(F.col("reject_reason").isNotNull()) \
+        .select("request_id", "log_date", "reject_reason").distinct()
+    return logs.log_reject_report(rejected)
 
 
 def write_ingest_outputs(spark: SparkSession, result_path: str, out_dir: str) -> None:
