@@ -28,14 +28,13 @@ def insert_entries(entries: DataFrame, database: str = "shop", table: str = "ord
 def cdc_inserts(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
     """One row per kept entry with its number of inserted rows.
 
-    The filter runs before the distinct that removes re-read entries, so
-    only kept entries are shuffled.
+    The filter runs before the distinct that removes re-read entries, and
+    the row count is taken first, so the shuffle carries only kept entries'
+    positions and counts, not their row images.
     """
-    kept = insert_entries(entries, database, table).select(
-        "entry_id", "log_file", "log_position", "executed_at", "rows"
+    return insert_entries(entries, database, table).select(
+        "entry_id", "log_file", "log_position", "executed_at", F.size("rows").alias("row_count")
     ).distinct()
-    return kept.select("entry_id", "log_file", "log_position", "executed_at",
-                       F.size("rows").alias("row_count"))
 
 
 def cdc_rows(kept_entries: DataFrame) -> DataFrame:
