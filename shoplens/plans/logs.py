@@ -11,6 +11,11 @@ from shoplens.sources import sinks, tables
 from shoplens.workspace import new_run_dir
 
 
+# The archive is written clustered by folder and then request, so a busy day
+# is split over several tasks and each task writes into few folders.
+ARCHIVE_CLUSTER = ["log_date", "log_type", "request_id"]
+
+
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request, stamped and routed or rejected (not written)."""
     return logs.ingest(logs.distinct_requests(tables.read_table(spark, data_dir, "log_requests")))
@@ -58,7 +63,7 @@ def write_ingest_outputs(spark: SparkSession, result_path: str, out_dir: str) ->
     keeps the three writes consistent and cuts the lineage."""
     result = sinks.read_served(spark, result_path, schemas.INGESTED_REQUESTS)
     valid = result.where(F.col("reject_reason").isNull())
-    sinks.write_archive(valid, f"{out_dir}/archive")
+    sinks.write_archive(valid, f"{out_dir}/archive", cluster_by=ARCHIVE_CLUSTER)
     sinks.write_topic_files(valid, f"{out_dir}/topics")
     sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
 
@@ -84,7 +89,7 @@ def raw_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
     returns the archive read back."""
     out_dir = out_dir or new_run_dir(spark, "log-archive")
     valid = ingested(spark, data_dir).where(F.col("reject_reason").isNull())
-    sinks.write_archive(valid, f"{out_dir}/archive")
+    sinks.write_archive(valid, f"{out_dir}/archive", cluster_by=ARCHIVE_CLUSTER)
     return sinks.read_archive(spark, f"{out_dir}/archive")
 
 

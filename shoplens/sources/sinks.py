@@ -78,15 +78,18 @@ def read_served_if_present(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
-def write_archive(logs: DataFrame, path: str) -> None:
+def write_archive(logs: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
     """Raw log archive: one JSON log per line, folders by log_date and log_type.
 
     Every row is a line, so two requests with the same text give two lines.
     The (log_date, log_type) folders present in ``logs`` are replaced and
     others kept, so a retried or repeated run leaves the same archive.
+    ``cluster_by`` (columns of ``logs``, starting with log_date and
+    log_type) range-partitions the rows first, so each task writes into one
+    or two folders instead of all of them.
     """
-    overwrite_partitions(logs.select("value", "log_date", "log_type"), path,
-                         ["log_date", "log_type"], fmt="text")
+    overwrite_partitions(clustered(logs, cluster_by).select("value", "log_date", "log_type"),
+                         path, ["log_date", "log_type"], fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
