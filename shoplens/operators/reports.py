@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import time as ft
-from shoplens.operators import metrics, orders
+from shoplens.operators import activity, metrics, orders
 
 # Tile ids and display names of the dashboard's daily totals.
 TILES = [
@@ -57,21 +57,31 @@ def date_spine(spark, first_day: str, last_day: str) -> DataFrame:
 
 
 def daily_reports_backfill(spark, launches: DataFrame, valid_orders: DataFrame,
-                           first_day: str, last_day: str, tz: str = "UTC") -> DataFrame:
+                           first_day: str, last_day: str) -> DataFrame:
     """Three tiles per calendar day of the range, zeros for empty days.
-
-    Per-date figures are computed once for all dates (one pass each) and
-    joined to the date spine; nothing loops over days.
+    Days are those the launches are labelled with (see ``valid_launches``).
+
+    Per-date figures are computed once for all dates and joined to the date
+    spine; nothing loops over days.  Active and new devices come from one
+    pass over the launches: the first launch of each device-day, then each
+    device's earliest launch across its days (a window by device over
+    device-day rows, so a busy device adds one row per day, not per launch).
+    A day's devices are its device-day rows; its new devices are the rows
+    holding their device's earliest launch.
     """
     spine = date_spine(spark, first_day, last_day)
-    in_range = F.col("log_date").between(first_day, last_day)
-    dau = metrics.dau_daily_series(launches.where(in_range)).withColumnRenamed("log_date", "report_date")
-    new = metrics.new_devices_daily_series(launches, tz).withColumnRenamed("log_date", "report_date")
+    device_days = activity.first_launch_ts(launches)
+    earliest = F.min("ts").over(Window.partitionBy("mid"))
+    devices = device_days.withColumn("first_ts", earliest).groupBy(
+        F.col("log_date").alias("report_date")
+    ).agg(
+        F.count(F.lit(1)).alias("dau"),
+        F.count(F.when(F.col("ts") == F.col("first_ts"), 1)).alias("new_devices"),
+    )
     amount = orders.order_amount_daily_series(
         valid_orders.where(F.col("create_date").between(first_day, last_day))
     ).select(F.col("create_date").alias("report_date"), "amount")
-    joined = spine.join(dau, "report_date", "left").join(new, "report_date", "left") \
-        .join(amount, "report_date", "left")
+    joined = spine.join(devices, "report_date", "left").join(amount, "report_date", "left")
     tiles = F.array(
         F.struct(F.lit(TILES[0][0]).alias("id"), F.lit(TILES[0][1]).alias("name"),
                  F.coalesce(F.col("dau"), F.lit(0)).cast("double").alias("value")),
