@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions import time as ft
 from shoplens.operators import orders
 from shoplens.plans import DEFAULT_DAY
 from shoplens.sources import sinks, tables
@@ -43,6 +44,8 @@ def order_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Valid orders created on one day (the filter runs before the copy removal)."""
+    ft.check_day(day)
     return order_time_buckets(spark, data_dir).where(F.col("create_date") == F.lit(day))
 
 

@@ -42,6 +42,8 @@ def test_reversed_range_raises(spark):
     lambda spark, d: orders.order_amount_total(spark, d, "2024-03-1"),
     lambda spark, d: orders.amount_hours_vs_yesterday(spark, d, "2024-00-10"),
     lambda spark, d: activity.dau_total(spark, d, "2024-03-01 "),
+    lambda spark, d: orders.orders_for_day(spark, d, "20240301"),
+    lambda spark, d: activity.records_for_day(spark, d, "2024-02-30"),
     lambda spark, d: reports.daily_reports_backfill(spark, d, "2024-03-05", "2024-03-01"),
     lambda spark, d: tables.warehouse_day_scan(spark.read.parquet(f"{d}/sale_detail_daycount.parquet"),
                                                "2024-02-31"),
