@@ -149,3 +149,32 @@ def hours_vs_yesterday(metric: str, rows: DataFrame, day: str, tz: str = "UTC")
     if key == "totalamount":
         return orders.amount_hours_vs_yesterday(rows, day)
     return order_count_hours_vs_yesterday(rows, day)
+
+
+# -- JSON renderings for the dashboard -------------------------------------------------
+#
+# The dashboard answers with JSON text.  Both renderings gather a report that
+# is bounded by its shape (three tiles, at most 24 hours) into one row.
+
+def tiles_json(tiles: DataFrame) -> DataFrame:
+    """One row, column ``json``: the (id, name, value) tiles as a JSON array
+    of objects in dashboard order (active devices, new devices, amount)."""
+    order = F.array(*[F.lit(tile_id) for tile_id, _ in TILES])
+    ranked = tiles.select(F.struct(F.array_position(order, F.col("id")).alias("pos"),
+                                   "id", "name", "value").alias("t"))
+    gathered = ranked.agg(F.sort_array(F.collect_list("t")).alias("ts"))
+    return gathered.select(F.to_json(F.transform(
+        "ts", lambda t: F.struct(t["id"].alias("id"), t["name"].alias("name"), t["value"].alias("value"))
+    )).alias("json"))
+
+
+def hours_json(hours: DataFrame) -> DataFrame:
+    """One row, column ``json``: ``{"today": {hour: value}, "yesterday":
+    {hour: value}}`` from (hour, today, yesterday) rows.  An hour appears on
+    a side only when that day has a value for it."""
+    def side(col: str):
+        entries = F.filter(F.collect_list(F.struct(F.col("hour"), F.col(col))),
+                           lambda e: e[col].isNotNull())
+        return F.map_from_entries(F.array_sort(entries)).alias(col)
+    gathered = hours.agg(side("today"), side("yesterday"))
+    return gathered.select(F.to_json(F.struct("today", "yesterday")).alias("json"))
