@@ -107,11 +107,26 @@ def start_daily_active(messages: DataFrame, table_dir: str, quarantine_dir: str,
     ]
 
 
+RECENT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
+
+
 def filter_counts(query: StreamingQuery) -> dict[str, int]:
     """Rows in, out and dropped as late by the seen-device filter, summed
-    over the micro-batches in the query's recent progress."""
+    over the micro-batches of this run of ``query``.
+
+    A query keeps only its most recent progress reports (100 by default).
+    When that buffer is full, earlier batches may be gone, so this raises
+    instead of returning a partial sum; a long-running query should pass
+    each batch's observed counts to monitoring as they are reported.
+    """
+    progress = query.recentProgress
+    spark = SparkSession.getActiveSession()
+    retained = int(spark.conf.get(RECENT_PROGRESS, "100")) if spark else 100
+    if len(progress) >= retained:
+        raise RuntimeError(f"{len(progress)} progress reports retained ({RECENT_PROGRESS}); "
+                           "earlier micro-batches may be missing from the counts")
     totals = {"rows_in": 0, "rows_out": 0, "rows_late": 0}
-    for p in query.recentProgress:
+    for p in progress:
         observed = p.observedMetrics or {}
         if "filter_in" in observed:
             totals["rows_in"] += int(observed["filter_in"]["rows_in"] or 0)

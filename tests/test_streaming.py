@@ -7,6 +7,8 @@ import json
 from datetime import datetime, timezone
 from urllib.parse import quote
 
+import pytest
+
 from shoplens import schemas
 from shoplens.sources import sinks, tables
 from shoplens.streaming import jobs
@@ -188,3 +190,10 @@ def test_daily_active_state_is_released_as_the_watermark_moves(spark, tmp_path):
     assert state_rows[2] < state_rows[1]
     table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).count()
     assert table == 7
+
+
+def test_filter_counts_refuse_a_truncated_progress_buffer():
+    class FullBuffer:
+        recentProgress = [object()] * 100
+    with pytest.raises(RuntimeError):
+        jobs.filter_counts(FullBuffer())
