@@ -52,20 +52,25 @@ def stream_folder(spark: SparkSession, path: str, name: str,
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting_offsets: str = "latest") -> DataFrame:
+                 starting_offsets: str = "latest",
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic and keep the message text and position.
 
     With no checkpointed position the stream starts at the newest offset;
-    after a restart it resumes from the offsets in its checkpoint.  Needs
+    after a restart it resumes from the offsets in its checkpoint.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so the first batch
+    after a long stop does not take everything published meanwhile.  Needs
     the Spark Kafka connector on the classpath.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(
         "topic",
         F.col("partition").alias("kafka_partition"),
