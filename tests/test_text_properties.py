@@ -1,5 +1,5 @@
-"""Generated inputs for the text and time helpers, checked against
-plain-Python statements of the same rules.  Each example is a batch of values run in one
+"""Generated inputs for the text and time helpers and for log stamping,
+checked against plain-Python statements of the same rules.  Each example is a batch of values run in one
 Spark job."""
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.functions import text as ftx
-from shoplens.operators import activity
+from shoplens.operators import activity, logs
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
@@ -156,3 +157,32 @@ def test_time_labels_match_zoneinfo(spark, millis, tz):
         local = (epoch + timedelta(milliseconds=m)).astimezone(ZoneInfo(tz))
         assert (r["log_date"], r["log_hour"], r["log_hour_minute"]) == \
             (local.strftime("%Y-%m-%d"), local.strftime("%H"), local.strftime("%H:%M")), (m, tz)
+
+
+# -- stamping --------------------------------------------------------------------------
+
+_SCALAR = st.one_of(
+    st.none(), st.booleans(), st.integers(-(10 ** 18), 10 ** 18),
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-1e300, max_value=1e300),
+    _TEXT,
+)
+_JSON = st.recursive(_SCALAR, lambda inner: st.one_of(
+    st.lists(inner, max_size=3), st.dictionaries(_TEXT, inner, max_size=3)), max_leaves=8)
+_OBJECT = st.dictionaries(st.one_of(_TEXT, st.just("ts"), st.just("type")), _JSON, max_size=5)
+
+
+@SETTINGS
+@given(st.lists(_OBJECT, min_size=1, max_size=20))
+def test_stamping_keeps_every_other_member(spark, objects):
+    received = datetime(2024, 1, 2, 3, 4, 5, 678000, tzinfo=timezone.utc)
+    millis = 1704164645678
+    rows = [(i, received, "10.0.0.1", "log=" + quote(json.dumps(o), safe=""))
+            for i, o in enumerate(objects)]
+    got = logs.log_ingest(spark.createDataFrame(rows, schemas.LOG_REQUESTS)).collect()
+    for r in got:
+        obj = objects[r["request_id"]]
+        members = json.loads(r["value"], object_pairs_hook=list)
+        assert members[0] == ("ts", millis)
+        assert json.loads(r["value"]) == {**{k: v for k, v in obj.items() if k != "ts"}, "ts": millis}
+        startup = obj.get("type") == "startup"
+        assert r["topic"] == ("app_startup" if startup else "app_event")
