@@ -1,6 +1,7 @@
 """Dashboard reports read from the served tables equal the same reports
-computed from the raw topics, and a one-day report prunes to its date
-partitions."""
+computed from the raw topics, a one-day report prunes to its date
+partitions, and the serving table takes its format and options as
+parameters."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ import re
 
 from shoplens.operators import orders as order_ops
 from shoplens.plans import activity, orders, reports
+from shoplens.streaming import jobs
 from tests.conftest import normalized
 
 DAY = "2024-03-01"
@@ -57,3 +59,14 @@ def test_one_day_reports_prune_date_partitions(spark, sf001, tmp_path):
     assert len(amount) == 1 and "create_date" in amount[0] and DAY in amount[0]
     total = _partition_filters(order_ops.order_amount_total(spark.read.parquet(placed), DAY))
     assert len(total) == 1 and "create_date" in total[0] and DAY in total[0]
+
+
+def test_serving_table_format_and_options_are_parameters(spark, sf001, tmp_path):
+    as_parquet = _rows(jobs.serving_table_sink(spark, sf001, out_dir=str(tmp_path / "parquet")))
+    as_orc = _rows(jobs.serving_table_sink(spark, sf001, out_dir=str(tmp_path / "orc"), fmt="orc",
+                                           options={"compression": "zlib"}))
+    as_json = _rows(jobs.serving_table_sink(spark, sf001, out_dir=str(tmp_path / "json"), fmt="json",
+                                            options={"compression": "gzip"}))
+    assert as_orc == as_parquet
+    assert as_json == as_parquet
+    assert list((tmp_path / "json" / "table").glob("log_date=*/*.json.gz"))
