@@ -104,7 +104,9 @@ def change_log_source(entries: DataFrame, database: str = "shop",
     """Change entries of one database table, one row per entry_id.
 
     Transaction markers carry an empty table name and so drop out here.
-    Re-read entries are exact copies, so a distinct removes them.
+    Re-read entries are exact copies, so a distinct removes them.  For a
+    stream use ``streaming.jobs.change_log_stream``, whose copy removal keeps
+    bounded state.
     """
     kept = entries.where(
         (F.col("database_name") == F.lit(database)) & (F.col("table_name") == F.lit(table))

@@ -305,6 +305,21 @@ def stream_order_amount_by_hour(spark: SparkSession, data_dir: str, out_dir: str
                           ["create_date", "create_hour", "orders", "amount"])
 
 
+def change_log_stream(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
+    """The stream form of ``tables.change_log_source``: change entries of one
+    database table, one row per entry_id.
+
+    Re-read entries are exact copies and entries arrive in execution order,
+    so copies are dropped with state kept REDELIVERY_DELAY of execution
+    time instead of for every entry ever seen.
+    """
+    kept = entries.where(
+        (F.col("database_name") == F.lit(database)) & (F.col("table_name") == F.lit(table)))
+    deduped = kept.withWatermark("executed_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
+    return deduped.select("entry_id", "log_file", "log_position", "executed_at",
+                          "entry_type", "event_type", "rows")
+
+
 def order_capture_flow(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
     """Order documents from a stream of change entries, one message per
     inserted row; re-read entries (same entry_id) are dropped."""

@@ -197,3 +197,26 @@ def test_filter_counts_refuse_a_truncated_progress_buffer():
         recentProgress = [object()] * 100
     with pytest.raises(RuntimeError):
         jobs.filter_counts(FullBuffer())
+
+
+def test_change_log_stream_one_row_per_entry(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    row = [{"name": "id", "value": "1"}, {"name": "note", "value": None}]
+    entry = lambda eid, t, db="shop", tbl="order_info", kind="ROWDATA", ev="INSERT", rows=(row,): (
+        eid, "binlog.1", eid, _t(t), kind, db, tbl, ev, list(rows))
+    batches = [
+        [entry(1, "2024-01-02T00:00:00"), entry(2, "2024-01-02T00:00:01", kind="TRANSACTIONBEGIN",
+                                                 tbl="", ev=None, rows=())],
+        [entry(1, "2024-01-02T00:00:00"),  # re-read copy
+         entry(3, "2024-01-02T00:01:00", ev="UPDATE"), entry(4, "2024-01-02T00:02:00", rows=()),
+         entry(5, "2024-01-02T00:03:00", db="shop_audit"), entry(6, "2024-01-02T00:04:00", tbl="Order_Info")],
+    ]
+    for batch in batches:
+        _land(spark, src, batch, schemas.CHANGE_ENTRIES)
+        stream = tables.stream_folder(spark, src, "change_entries")
+        sinks.stream_files(jobs.change_log_stream(stream), f"{out}/entries", f"{out}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{out}/entries").collect()
+    assert sorted((r["entry_id"], r["event_type"], len(r["rows"])) for r in got) == [
+        (1, "INSERT", 1), (3, "UPDATE", 1), (4, "INSERT", 0)]
+    first = [r for r in got if r["entry_id"] == 1][0]
+    assert [(c["name"], c["value"]) for c in first["rows"][0]] == [("id", "1"), ("note", None)]
