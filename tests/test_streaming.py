@@ -8,6 +8,9 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.sources import sinks, tables
@@ -220,3 +223,35 @@ def test_change_log_stream_one_row_per_entry(spark, tmp_path):
         (1, "INSERT", 1), (3, "UPDATE", 1), (4, "INSERT", 0)]
     first = [r for r in got if r["entry_id"] == 1][0]
     assert [(c["name"], c["value"]) for c in first["rows"][0]] == [("id", "1"), ("note", None)]
+
+
+def test_daily_active_stream_replays_a_crashed_batch(spark, tmp_path):
+    """A micro-batch that dies part way is replayed from the checkpoint on
+    restart, and its rows land once."""
+    def crash_on(mid):
+        def check(value):
+            # made-up crash: the job dies when this device's launch is read
+            if value is not None and f'"mid": "{mid}"' in value:
+                raise RuntimeError("made-up crash for the test")
+            return True
+        return F.udf(check, T.BooleanType()).asNondeterministic()
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def run(crash=None):
+        stream = tables.stream_folder(spark, src, "app_log_messages")
+        if crash:
+            stream = stream.where(crash(F.col("value")))
+        for q in jobs.start_daily_active(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt"):
+            q.awaitTermination()
+
+    _land(spark, src, [_launch(1, "m1", "2024-01-01T10:00:00")], schemas.TOPIC_MESSAGES)
+    run()
+    _land(spark, src, [_launch(2, "m2", "2024-01-01T11:00:00"), _launch(3, "m3", "2024-01-01T11:00:01"),
+                       _launch(4, "m1", "2024-01-01T12:00:00")], schemas.TOPIC_MESSAGES)
+    with pytest.raises(StreamingQueryException):
+        run(crash_on("m3"))
+    run()
+    table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).collect()
+    assert sorted((r["log_date"], r["mid"]) for r in table) == [
+        ("2024-01-01", "m1"), ("2024-01-01", "m2"), ("2024-01-01", "m3")]
