@@ -1,4 +1,4 @@
-"""Generated inputs for the text and time helpers and for log stamping,
+"""Generated inputs for the text and time helpers, log stamping and startup parsing,
 checked against plain-Python statements of the same rules.  Each example is a batch of values run in one
 Spark job."""
 
@@ -186,3 +186,46 @@ def test_stamping_keeps_every_other_member(spark, objects):
         assert json.loads(r["value"]) == {**{k: v for k, v in obj.items() if k != "ts"}, "ts": millis}
         startup = obj.get("type") == "startup"
         assert r["topic"] == ("app_startup" if startup else "app_event")
+
+
+# -- startup parsing -------------------------------------------------------------------
+
+_MISSING = object()
+_MID = st.one_of(st.just(_MISSING), st.none(), st.sampled_from(["", " m1", "M1", "m1"]), _TEXT,
+                 st.integers(0, 10 ** 6))
+_TS = st.one_of(
+    st.just(_MISSING), st.none(), st.integers(-(2 ** 70), 2 ** 70),
+    st.integers(1_700_000_000_000, 1_720_000_000_000),
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-1e15, max_value=1e15),
+    st.integers(0, 10 ** 13).map(str),
+)
+_MIN_MILLIS, _MAX_MILLIS = -62135596800000, 253402300799999
+
+
+def _expected_record(mid, ts):
+    """(mid, ts, reject_reason) as the startup parser should give them."""
+    mid_text = None if mid is _MISSING or mid is None else str(mid)
+    ts_value = ts if type(ts) is int and -(2 ** 63) <= ts < 2 ** 63 else None
+    if mid_text is None or mid_text == "":
+        return mid_text, ts_value, "missing_mid"
+    if ts_value is None or not _MIN_MILLIS <= ts_value <= _MAX_MILLIS:
+        return mid_text, ts_value, "bad_ts"
+    return mid_text, ts_value, None
+
+
+@SETTINGS
+@given(st.lists(st.tuples(_MID, _TS), min_size=1, max_size=40))
+def test_startup_rejects(spark, pairs):
+    rows = []
+    for i, (mid, ts) in enumerate(pairs):
+        obj = {"type": "startup", "uid": "u"}
+        if mid is not _MISSING:
+            obj["mid"] = mid
+        if ts is not _MISSING:
+            obj["ts"] = ts
+        rows.append(("app_startup", 0, i, None, json.dumps(obj), datetime(2024, 1, 1, tzinfo=timezone.utc)))
+    df = spark.createDataFrame(rows, schemas.TOPIC_MESSAGES)
+    got = {r["kafka_offset"]: (r["mid"], r["ts"], r["reject_reason"])
+           for r in activity.startup_records(df).collect()}
+    for i, (mid, ts) in enumerate(pairs):
+        assert got[i] == _expected_record(mid, ts), (mid, ts)
