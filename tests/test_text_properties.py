@@ -1,6 +1,6 @@
-"""Generated inputs for the text and time helpers, log stamping and startup parsing,
-checked against plain-Python statements of the same rules.  Each example is a batch of values run in one
-Spark job."""
+"""Generated inputs for the text and time helpers, log stamping and
+startup parsing, checked against plain-Python statements of the same rules.
+Each example is a batch of values run in one Spark job."""
 
 from __future__ import annotations
 
