@@ -1,9 +1,11 @@
-"""Plan shapes of the jobs: no Python evaluation in the plan, and no
-cartesian products or nested-loop joins."""
+"""Plan shapes of the jobs: no Python evaluation in the plan, no cartesian
+products or nested-loop joins, and scans that read only the columns a job
+uses."""
 
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -37,3 +39,21 @@ def test_plan_has_no_python_or_cross_products(spark, sf001, name):
     plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     found = [f for f in FORBIDDEN if f in plan]
     assert not found, f"{name}: {found}"
+
+
+# Input columns no job needs: scans must prune them.
+UNUSED_COLUMNS = ["msg_key", "remote_addr"]
+# Building blocks that hand every input column on to the jobs that use them.
+PASS_THROUGH = {"activity.startup_messages", "activity.parsed_startups", "activity.launches",
+                "orders.order_messages", "orders.typed_orders", "orders.valid_orders",
+                "cdc.change_entries", "warehouse.sale_detail"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - PASS_THROUGH))
+def test_scans_prune_unused_columns(spark, sf001, name):
+    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # long schemas are cut short in plan text, so read to the end of the line
+    schemas_read = re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
+    assert schemas_read, name
+    for read in schemas_read:
+        assert not any(f"{c}:" in read for c in UNUSED_COLUMNS), f"{name}: {read}"
