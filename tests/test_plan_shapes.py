@@ -57,3 +57,28 @@ def test_scans_prune_unused_columns(spark, sf001, name):
     assert schemas_read, name
     for read in schemas_read:
         assert not any(f"{c}:" in read for c in UNUSED_COLUMNS), f"{name}: {read}"
+
+
+# Jobs that read every topic of a topic table on purpose.
+ALL_TOPICS = {"reports.delivery_duplicate_report"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - PASS_THROUGH - ALL_TOPICS))
+def test_topic_filters_reach_the_scan(spark, sf001, name):
+    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines()
+             if "FileScan" in line and re.search(r"(app_log_messages|order_messages)\.parquet", line)]
+    for scan in scans:
+        assert "EqualTo(topic," in scan, f"{name}: {scan[:300]}"
+
+
+def test_topic_scans_are_found(spark, sf001):
+    plan = activity.dau_total(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "app_log_messages.parquet" in line]
+    assert scans and all("EqualTo(topic,app_startup)" in s for s in scans)
+
+
+def test_day_filter_reaches_the_warehouse_scan(spark, sf001):
+    plan = warehouse.warehouse_day_scan(spark, sf001, "2024-03-01")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "EqualTo(dt,2024-03-01)" in plan
