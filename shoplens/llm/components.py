@@ -1,0 +1,45 @@
+"""Connected components of an edge list, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..workspace import checkpoint_root
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that no later step
+    computes it again and lost executors cost nothing."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id, component_id`` for every id in ``edges`` (columns ``a``, ``b``).
+
+    ``component_id`` is the smallest id reachable.  Each round points every
+    neighbour at the smallest id that a node sees, first upwards and then
+    downwards, until only stars are left; the number of rounds grows with the
+    logarithm of the longest chain.  Minimums are taken before rows move, and
+    the joins are plain ones that Spark can split at hot ids.  Edges with a
+    null end or equal ends are ignored.
+    """
+    links = saved(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            break
+        state = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        up = both.where("b > a").join(least, "a").select(
+            F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
+        least = up.groupBy("a").agg(F.min("b").alias("m"))
+        down = up.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = saved(down.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    member = links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    root = links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
+    return member.unionByName(root)
