@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from . import words
 from .components import components, saved
+from .hash_filter import hash_filter, may_hold
 
 #: Counters of the frequency sketch that orders the shingles: a fixed size,
 #: whatever the corpus, so the driver and every task can hold it.
@@ -92,21 +93,43 @@ def _prefixes(frequency: np.ndarray, shingle: int, percent: int) -> Callable:
     return prefixes
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole shingle sets are similar enough."""
+def _whole_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """``id, shingles`` of the texts named in ``ids`` (and of a few others).
+
+    A fixed-size filter picks them where they are read, so no text is shuffled.
+    """
+    held = hash_filter(ids.select(F.xxhash64("id").alias("hash")), F.col("hash"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(held, batch.column(2).to_numpy().view(np.uint64))))
             for a, b, text, found in _sets(batch.column(1), shingle):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), words.lists(text, found, b - a)], ["id", "shingles"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
-    left = held.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = held.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    return docs.where("id is not null").select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(
+        sets, "id long, shingles array<long>")
+
+
+def _promising(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and prefixes allow enough similarity."""
+    head = marked.select("id", "n", "matches", "prefix")
+    left, right = (head.select(*(F.col(c).alias(f"{c}_{side}") for c in head.columns)) for side in "ab")
+    similar_size = F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")
+    return (pairs.join(left.drop("prefix_a"), F.col("a") == F.col("id_a"))
+            .join(right, (F.col("b") == F.col("id_b")) & similar_size)
+            .join(left.select(F.col("id_a").alias("again"), "prefix_a"), F.col("a") == F.col("again"))
+            .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b"))
+            .select("a", "b").distinct())
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole shingle sets are similar enough."""
+    left = _whole_sets(docs, pairs.select(F.col("a").alias("id")), shingle)
+    right = _whole_sets(docs, pairs.select(F.col("b").alias("id")), shingle)
     shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.join(left.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(right.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
             .withColumn("shared", shared)
             .where(F.col("shared") * 100 >= percent * (F.size("left") + F.size("right") - F.col("shared")))
             .select("a", "b"))
@@ -141,11 +164,12 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
                   .where("id <> b").select(F.col("id").alias("a"), "b"))
     single = usable.join(copy_links, F.col("id") == F.col("a"), "left_anti")
 
-    entries = single.select(F.explode("prefix").alias("shingle"), "id", "n", "matches")
+    entries = single.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
     ends = entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = saved(entries.join(ends, "shingle"))
     stars = (shared.select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
+    stars = saved(_promising(stars, single, percent))
     links = saved(_linked(stars, docs, shingle, percent).unionByName(copy_links))
     groups = components(links)
 
@@ -155,14 +179,15 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
              .where("low < high").select("shingle"))
     entries = entries.join(mixed, "shingle")
     left, right = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in
-                                               ("id", "n", "matches", "component_id"))) for side in "ab")
-    apart = (left.join(right, "shingle")
-             .where("id_a > id_b and component_id_a <> component_id_b")
-             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
-             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-             .agg(F.count("*").alias("met"), F.min(F.least("matches_a", "matches_b")).alias("asked"))
-             .where("met >= asked").select("a", "b"))
-    groups = components(links.unionByName(_linked(saved(apart), docs, shingle, percent)))
+                                               ("id", "n", "at", "component_id"))) for side in "ab")
+    # what comes before the first shared shingle is in one of the two texts only
+    rest = [F.col(f"n_{side}") - F.col(f"at_{side}") for side in "ab"]
+    apart = left.join(right, (left.shingle == right.shingle)
+                      & F.expr("id_a > id_b and component_id_a <> component_id_b")
+                      & (F.least(*rest) * 100 >= percent * (F.col("at_a") + F.col("at_b") + F.greatest(*rest))))
+    apart = apart.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    apart = saved(_promising(apart, single, percent))
+    groups = components(links.unionByName(_linked(apart, docs, shingle, percent)))
     return marked.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
