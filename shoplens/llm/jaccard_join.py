@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
@@ -111,16 +111,30 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
         sets, "id long, shingles array<long>")
 
 
+def _may_reach(percent: int) -> Column:
+    """Whether texts a and b can be similar enough, given their sizes and the
+    number of shingles before the first one they share (``n_a``, ``at_a``, ...).
+    What comes before it is in one of the two texts only."""
+    rest = [F.col(f"n_{side}") - F.col(f"at_{side}") for side in "ab"]
+    return F.least(*rest) * 100 >= percent * (F.col("at_a") + F.col("at_b") + F.greatest(*rest))
+
+
 def _promising(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sizes and prefixes allow enough similarity."""
-    head = marked.select("id", "n", "matches", "prefix")
-    left, right = (head.select(*(F.col(c).alias(f"{c}_{side}") for c in head.columns)) for side in "ab")
-    similar_size = F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")
-    return (pairs.join(left.drop("prefix_a"), F.col("a") == F.col("id_a"))
-            .join(right, (F.col("b") == F.col("id_b")) & similar_size)
-            .join(left.select(F.col("id_a").alias("again"), "prefix_a"), F.col("a") == F.col("again"))
-            .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b"))
-            .select("a", "b").distinct())
+    """The pairs ``a, b`` whose sizes and prefixes allow enough similarity,
+    without copies."""
+    size = marked.select("id", "n", "h1", "h2")
+    left, right = (size.select(*(F.col(c).alias(f"{c}_{side}") for c in size.columns)) for side in "ab")
+    sized = (pairs.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
+             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
+             .where("n_a <> n_b or h1_a <> h1_b or h2_a <> h2_b").select("a", "b", "n_a", "n_b").distinct())
+    head = marked.select("id", "matches", "prefix")
+    left, right = (head.select(F.col("id").alias(side), F.col("matches").alias(f"matches_{side}"),
+                               F.col("prefix").alias(f"prefix_{side}")) for side in "ab")
+    shared = F.array_intersect("prefix_a", "prefix_b")
+    return (sized.join(left, "a").join(right, "b").withColumn("shared", shared)
+            .where(F.size("shared") >= F.greatest(F.least("matches_a", "matches_b"), F.lit(1)))
+            .withColumns({f"at_{side}": F.array_position(f"prefix_{side}", F.col("shared")[0]) - 1 for side in "ab"})
+            .where(_may_reach(percent)).select("a", "b").distinct())
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -162,14 +176,13 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     copies = usable.groupBy("n", "h1", "h2").agg(F.min("id").alias("b"), F.count("*").alias("rows"))
     copy_links = (usable.join(copies.where("rows > 1"), ["n", "h1", "h2"])
                   .where("id <> b").select(F.col("id").alias("a"), "b"))
-    single = usable.join(copy_links, F.col("id") == F.col("a"), "left_anti")
 
-    entries = single.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
+    entries = usable.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
     ends = entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = saved(entries.join(ends, "shingle"))
     stars = (shared.select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
-    stars = saved(_promising(stars, single, percent))
+    stars = saved(_promising(stars, usable, percent))
     links = saved(_linked(stars, docs, shingle, percent).unionByName(copy_links))
     groups = components(links)
 
@@ -180,13 +193,10 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     entries = entries.join(mixed, "shingle")
     left, right = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in
                                                ("id", "n", "at", "component_id"))) for side in "ab")
-    # what comes before the first shared shingle is in one of the two texts only
-    rest = [F.col(f"n_{side}") - F.col(f"at_{side}") for side in "ab"]
-    apart = left.join(right, (left.shingle == right.shingle)
-                      & F.expr("id_a > id_b and component_id_a <> component_id_b")
-                      & (F.least(*rest) * 100 >= percent * (F.col("at_a") + F.col("at_b") + F.greatest(*rest))))
+    apart = left.join(right, (left.shingle == right.shingle) & _may_reach(percent)
+                      & F.expr("id_a > id_b and component_id_a <> component_id_b"))
     apart = apart.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    apart = saved(_promising(apart, single, percent))
+    apart = saved(_promising(apart, usable, percent))
     groups = components(links.unionByName(_linked(apart, docs, shingle, percent)))
     return marked.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
