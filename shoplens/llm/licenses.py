@@ -20,7 +20,8 @@ BANDS = 24
 GROWTH = 1.5
 STEPS = 4
 #: Texts without any template shingle are dropped early while the templates
-#: have at most this many; beyond that all windows are searched.
+#: have at most this many, and the templates are broadcast; beyond that all
+#: windows are searched, by a plain join.
 KNOWN_SHINGLES = 10_000
 
 #: Common notices: the sentence by which each license is usually granted.
@@ -106,6 +107,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, size: int = 5, share: f
     texts = with_shingles(texts, size).where("shingles is not null").drop("text")
     few = [r[0] for r in known.select(F.explode("template")).distinct().limit(KNOWN_SHINGLES + 1).collect()]
     if len(few) <= KNOWN_SHINGLES:
+        keys = F.broadcast(keys)
         # a window without a template shingle shares no minimum with any template
         texts = texts.where(F.arrays_overlap("shingles", F.array(*map(F.lit, few)).cast("array<bigint>")))
 
