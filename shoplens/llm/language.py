@@ -84,6 +84,8 @@ def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e
     languages = sorted({lang for lang, _ in passages})
     split = [(languages.index(lang), text.lower().encode().split()) for lang, text in passages]
     split = [(lang, line) for lang, line in split if line]
+    if not split:
+        return Model([], np.zeros((FEATURES, 0)), np.zeros((0, 0)), frozenset())
     seen = [Counter() for _ in languages]
     for lang, line in split:
         seen[lang].update(line)
@@ -104,7 +106,7 @@ def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e
     truth = (np.arange(states) == labels[:, None])[:, None, :] & inside[:, :, None]
     moves = np.diag(np.bincount(labels, lengths - 1, states))
     squares = [np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)]
-    for _ in range(rounds if size else 0):
+    for _ in range(rounds):
         scores = np.stack([np.bincount(place, weights[slot, k], size * steps) for k in range(states)], 1)
         scores = scores.reshape(size, steps, states)
         likely, expected = forward_backward(scores, transitions, lengths)

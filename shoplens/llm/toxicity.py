@@ -11,7 +11,7 @@ seen.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -79,17 +79,21 @@ def _dictionaries(texts: Iterable[tuple[list[str], int]]) -> tuple[bytes, bytes]
     first use in a text: copies of a text count once.
     """
     before = (defaultdict(set), defaultdict(set))
+    held = (Counter(), Counter())
     total = [0, 0]
     for line, toxic in texts:
         total[toxic] += 1
-        for previous, word in dict.fromkeys(zip(["", *line], line)):
+        held[toxic].update(set(line))
+        first = {word: previous for word, previous in zip(reversed(line), reversed(["", *line[:-1]]))}
+        for word, previous in first.items():
             before[toxic][word].add(previous)
     share = lambda word, toxic: min(len(before[toxic].get(word, ())) / max(total[toxic], 1), 1.0)
     telling = {}
     for word, seen in before[1].items():
         a, b = share(word, 1), share(word, 0)
         both = (a * total[1] + b * total[0]) / max(sum(total), 1)
-        if len(seen) >= 3 and a > b:
+        often = held[1][word] * total[0] > 2 * held[0][word] * total[1]
+        if len(seen) >= 3 and a > b and often:
             spread = max(both * (1 - both), 1e-9) * (1 / max(total[1], 1) + 1 / max(total[0], 1))
             telling[word] = (a - b) / math.sqrt(spread)
     floor = max(4.0, max(telling.values(), default=0) / 2)
@@ -123,7 +127,8 @@ def _monotone(found: list[tuple[int, int]], sizes: int) -> list[float]:
 
 def train(texts: list[tuple[str, int]]) -> Model:
     """Learn from ``(text, 0 or 1)`` pairs; half of them calibrate the other half."""
-    split = [(_split(text), int(toxic)) for text, toxic in texts]
+    # in order of class, so that both halves hold as many texts of each
+    split = [(_split(text), int(toxic)) for text, toxic in sorted(texts, key=lambda t: t[1])]
     found = []
     for half in (0, 1):
         difference = Differences(*_dictionaries(split[half::2]))

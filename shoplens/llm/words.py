@@ -136,7 +136,7 @@ def shingles(found: Words, k: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(k):
         there = left > i
         word = np.zeros(n, dtype=np.uint64)
-        word[: n - i] = found.hash[i:]
+        word[: max(n - i, 0)] = found.hash[i:]
         total = np.where(there, mix(total * np.uint64(_BASE) + word), total)
         taken += there
     first = left == counts[found.text]
