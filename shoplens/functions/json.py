@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 OPEN_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 
 def parse_record(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` with a declared schema that has a ``_corrupt_record`` field."""
-    return F.from_json(text, schema, _PARSE_OPTIONS)
+    """Parse ``text`` with a declared schema; null if it is not one JSON object."""
+    return _only_object(text, schema)
+
+
+def _only_object(text: Column, kind: T.DataType) -> Column:
+    """``text`` as ``kind`` if it is a JSON object and nothing else.
+
+    Spark's reader stops after the first value and ignores what follows.  As
+    the first of two array elements, the text must end where its value ends.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(kind), _STRICT)
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -29,12 +39,8 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def not_an_object(parsed: Column) -> Column:
     """True when the parsed text was not a JSON object (bad JSON, array,
-    scalar, 'null', empty or null text).
-
-    Only valid for schemas whose fields cannot fail to convert (text and
-    variant fields), so a corrupt record always means bad JSON.
-    """
-    return parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    scalar, 'null', empty or null text)."""
+    return parsed.isNull()
 
 
 def json_integer(value: Column) -> Column:
@@ -49,7 +55,7 @@ def parse_open_object(text: Column) -> Column:
     """Parse a JSON object keeping every key and value as written
     (numbers stay numbers, nested objects stay objects); null if ``text`` is
     not a JSON object."""
-    return F.from_json(text, OPEN_OBJECT)
+    return _only_object(text, OPEN_OBJECT)
 
 
 def string_member(obj: Column, key: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optional point and digits.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 # Money is summed exactly as decimals of this type, then rounded to cents.
 AMOUNT_DECIMAL = "decimal(30,8)"
@@ -29,8 +29,9 @@ def form_field_raw(body: Column, name: str) -> Column:
 
 
 def percent_decode(raw: Column) -> Column:
-    """Decode %XX escapes as UTF-8 and '+' as space; null if malformed."""
-    return F.try_url_decode(raw)
+    """Decode %XX escapes as UTF-8 and '+' as space; a '%' that starts no
+    escape stands for itself."""
+    return F.try_url_decode(F.regexp_replace(raw, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def numeral_value(text: Column, pattern: str, target: str, trim: bool = False) -> Column:

@@ -25,7 +25,7 @@ ORDER_RECORD_COLUMNS = (
 
 # createTime as the shop's database writes it: local wall clock, optionally
 # with a fraction of a second.
-CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def type_orders(df: DataFrame, json_col: str = "value") -> DataFrame:

@@ -34,12 +34,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     Files are taken oldest first; ``max_files_per_trigger`` bounds a
     micro-batch.  A Kafka deployment reads topics with ``topic_stream``.
     """
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[name]).option(
-        "pathGlobFilter", f"{name}.parquet"
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # a glob path reads a table stored as one file and one stored as a folder
+    # of part files alike; a stream cannot be given a plain file
+    path = table_path(data_dir, name)
+    return stream_folder(spark, f"{path[:-1]}[{path[-1]}]", name, max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, path: str, name: str,

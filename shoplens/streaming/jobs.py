@@ -13,13 +13,14 @@ from shoplens.operators import activity, cdc, logs, orders
 from shoplens.sources import sinks, tables
 from shoplens.workspace import new_run_dir
 
-# Per-day state is released once event time is 26 hours past it: longer
+# Per-day state is released once event time is over 26 hours past it: longer
 # than the longest local day (25 hours), so a device is never emitted twice
 # for one day while its day can still receive launches.
-DAILY_STATE_DELAY = "26 hours"
-# Redelivered copies share their publish time; this bounds how far out of
-# publish order two partitions' messages may arrive.
-REDELIVERY_DELAY = "6 hours"
+DAILY_STATE_DELAY = "26 hours 1 millisecond"
+# Redelivered copies share their publish time, so state for a message is kept
+# this long.  It equals the time for which topics and logs keep messages: one
+# that is further behind can no longer be read at all, so no original is lost.
+REDELIVERY_DELAY = "7 days"
 # Launches of one device-day are first spread over this many state keys, so a
 # device sending a large share of all launches is not handled by one task.
 HOT_PAIR_SPREAD = 16

@@ -51,10 +51,8 @@ def _first_log_field(body):
 
 def _decode(raw):
     """'+' is a space and %XX a UTF-8 byte; a '%' without two hex digits
-    after it makes the value undecodable."""
-    if raw is None or re.search(r"%(?![0-9A-Fa-f]{2})", raw):
-        return None
-    return unquote_plus(raw, errors="strict")
+    after it stands for itself."""
+    return None if raw is None else unquote_plus(raw, errors="strict")
 
 
 @SETTINGS
