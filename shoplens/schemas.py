@@ -78,7 +78,6 @@ INPUT_TABLES: dict[str, T.StructType] = {
 STARTUP_WIRE = _struct(
     ("type", _S), ("mid", _S), ("uid", _S), ("os", _S), ("appid", _S),
     ("area", _S), ("ch", _S), ("vs", _S), ("ts", T.VariantType()),
-    ("_corrupt_record", _S),
 )
 
 # Order message keys (camelCase, all text) and the snake_case column each fills.
@@ -94,7 +93,7 @@ ORDER_KEYS = [
     ("tradeBody", "trade_body"),
 ]
 
-ORDER_WIRE = _struct(*[(k, _S) for k, _ in ORDER_KEYS], ("_corrupt_record", _S))
+ORDER_WIRE = _struct(*[(k, _S) for k, _ in ORDER_KEYS])
 
 # Daily-active serving table: each device's first launch of a day.
 FIRST_STARTUP_COLUMNS = [
