@@ -6,7 +6,9 @@ least ``m``, for every ``m``.  Each text picks the ``m`` (1 to ``MOST_MATCHES``)
 with the lowest estimated candidate cost: a text whose first shingles are
 common takes a longer prefix and asks for more shared shingles in return.  Two
 texts are compared if they share as many prefix shingles as the less demanding
-of the two asks for, so no linked pair is missed.
+of the two asks for, so no linked pair is missed.  A bitmap of each set then
+gives a lower bound on how much two sets differ, and only pairs within reach of
+the required similarity have their whole sets compared.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SLOTS = 1 << 18
 MOST_MATCHES = 4
 #: Estimated cost of comparing two texts, in shingle look-ups.
 COMPARE = 8.0
+#: 64-bit words of a set's bitmap.
+BITMAP = 16
 
 
 def _sets(column: pa.Array, shingle: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -41,6 +45,20 @@ def _slot(shingle: np.ndarray) -> np.ndarray:
     return (shingle >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
 
+def _bitmaps(text: np.ndarray, found: np.ndarray, texts: int) -> pa.Array:
+    """For each text, which of 64 * BITMAP slots hold an odd number of its shingles.
+
+    A shingle that is in only one of two sets flips one slot, so the sets differ
+    in at least as many shingles as their bitmaps do in slots.
+    """
+    place = text * BITMAP + (found >> np.uint64(65 - BITMAP.bit_length())).astype(np.int64)
+    held = np.zeros(texts * BITMAP, dtype=np.uint64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    if len(first):
+        held[place[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), first)
+    return words.lists(np.repeat(np.arange(texts), BITMAP), held, texts)
+
+
 def shingle_frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
     """How many texts hold the shingles of each sketch slot, over all of ``docs``."""
 
@@ -87,8 +105,9 @@ def _prefixes(frequency: np.ndarray, shingle: int, percent: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n),
                      pa.array(whole[0].view(np.int64)), pa.array(whole[1].view(np.int64)),
-                     pa.array(matches), words.lists(text[kept], found[order][kept], b - a)],
-                    ["id", "n", "h1", "h2", "matches", "prefix"])
+                     pa.array(matches), words.lists(text[kept], found[order][kept], b - a),
+                     _bitmaps(text, found, b - a)],
+                    ["id", "n", "h1", "h2", "matches", "prefix", "bitmap"])
 
     return prefixes
 
@@ -120,13 +139,16 @@ def _may_reach(percent: int) -> Column:
 
 
 def _promising(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sizes and prefixes allow enough similarity,
-    without copies."""
-    size = marked.select("id", "n", "h1", "h2")
-    left, right = (size.select(*(F.col(c).alias(f"{c}_{side}") for c in size.columns)) for side in "ab")
-    sized = (pairs.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
-             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
-             .where("n_a <> n_b or h1_a <> h1_b or h2_a <> h2_b").select("a", "b", "n_a", "n_b").distinct())
+    """The pairs ``a, b`` whose sizes, bitmaps and prefixes allow enough similarity."""
+    size = marked.select("id", "n")
+    left, right = (size.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")) for side in "ab")
+    sized = (pairs.join(left, "a").join(right, "b")
+             .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")).distinct())
+    left, right = (marked.select(F.col("id").alias(side), F.col("bitmap").alias(f"bitmap_{side}")) for side in "ab")
+    apart = sum((F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(BITMAP)), F.lit(0))
+    both = F.col("n_a") + F.col("n_b")
+    sized = (sized.join(left, "a").join(right, "b")
+             .where((both - apart) * 100 >= percent * (both + apart)).select("a", "b", "n_a", "n_b").distinct())
     head = marked.select("id", "matches", "prefix")
     left, right = (head.select(F.col("id").alias(side), F.col("matches").alias(f"matches_{side}"),
                                F.col("prefix").alias(f"prefix_{side}")) for side in "ab")
@@ -171,11 +193,14 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     frequency = shingle_frequencies(docs, shingle)
     marked = saved(docs.mapInArrow(
         _prefixes(frequency, shingle, percent),
-        "id long, n long, h1 long, h2 long, matches long, prefix array<long>"))
+        "id long, n long, h1 long, h2 long, matches long, prefix array<long>, bitmap array<long>"))
     usable = marked.where("id is not null and n > 0")
     copies = usable.groupBy("n", "h1", "h2").agg(F.min("id").alias("b"), F.count("*").alias("rows"))
     copy_links = (usable.join(copies.where("rows > 1"), ["n", "h1", "h2"])
                   .where("id <> b").select(F.col("id").alias("a"), "b"))
+    # of equal sets only the one with the smallest id is compared with others
+    usable = saved(usable.join(copies.select("n", "h1", "h2", F.col("b").alias("id")),
+                               ["n", "h1", "h2", "id"], "left_semi").drop("h1", "h2"))
 
     entries = usable.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
     ends = entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
