@@ -134,8 +134,12 @@ def _may_reach(percent: int) -> Column:
     """Whether texts a and b can be similar enough, given their sizes and the
     number of shingles before the first one they share (``n_a``, ``at_a``, ...).
     What comes before it is in one of the two texts only."""
-    rest = [F.col(f"n_{side}") - F.col(f"at_{side}") for side in "ab"]
-    return F.least(*rest) * 100 >= percent * (F.col("at_a") + F.col("at_b") + F.greatest(*rest))
+    return _within(percent, *(F.col(f"{c}_{side}") for side in "ab" for c in ("n", "at")))
+
+
+def _within(percent: int, n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
+    rest = n_a - at_a, n_b - at_b
+    return F.least(*rest) * 100 >= percent * (at_a + at_b + F.greatest(*rest))
 
 
 def _promising(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
@@ -203,15 +207,23 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
                                ["n", "h1", "h2", "id"], "left_semi").drop("h1", "h2"))
 
     entries = usable.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    ends = entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = saved(entries.join(ends, "shingle"))
-    stars = (shared.select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
+    # size and position in one number, so that the aggregation can hash
+    place = F.shiftleft("n", 32) + F.col("at")
+    ends = entries.groupBy("shingle").agg(
+        F.min("id").alias("low"), F.min_by(place, "id").alias("low_place"),
+        F.max("id").alias("high"), F.max_by(place, "id").alias("high_place")).where("low < high")
+    near = (F.when(_within(percent, F.col("n"), F.col("at"), F.shiftright(f"{end}_place", 32),
+                           F.col(f"{end}_place").bitwiseAND(F.lit((1 << 32) - 1))), F.col(end))
+            for end in ("low", "high"))
+    shared = saved(entries.join(ends, "shingle").select(
+        "shingle", "id", "n", "at", F.array_compact(F.array(*near)).alias("ends")))
+    stars = (shared.select("id", F.explode("ends").alias("end")).where("id <> end")
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
     stars = saved(_promising(stars, usable, percent))
     links = saved(_linked(stars, docs, shingle, percent).unionByName(copy_links))
     groups = components(links)
 
-    entries = (shared.drop("low", "high").join(groups, "id", "left")
+    entries = (shared.drop("ends").join(groups, "id", "left")
                .withColumn("component_id", F.coalesce("component_id", "id")))
     mixed = (entries.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
              .where("low < high").select("shingle"))
