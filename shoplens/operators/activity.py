@@ -80,6 +80,21 @@ def startup_time_buckets(records: DataFrame, tz: str = "UTC") -> DataFrame:
     return valid_launches(records, tz).select(*LAUNCH_COLUMNS)
 
 
+def events_by_type_daily(messages: DataFrame) -> DataFrame:
+    """(log_date, evid, events) over distinct messages of the event topic.
+
+    A message counts if it is a JSON object with a usable ts; an event without
+    an action counts under a null evid.  Copies are dropped after the parse,
+    so the shuffle carries no log text.
+    """
+    parsed = fj.with_parsed(messages, "_j", fj.parse_record(F.col("value"), schemas.EVENT_WIRE))
+    events = parsed.select("kafka_partition", "kafka_offset", F.col("_j.evid").alias("evid"),
+                           fj.json_integer(F.col("_j.ts")).alias("ts"))
+    dated = with_time_labels(events.where(ft.millis_in_label_range(F.col("ts"))))
+    distinct = dated.select("kafka_partition", "kafka_offset", "log_date", "evid").distinct()
+    return distinct.groupBy("log_date", "evid").agg(F.count(F.lit(1)).alias("events"))
+
+
 def _first_launch_struct() -> Column:
     # Earliest ts wins; equal ts fall to the smallest (partition, offset).
     return F.min(F.struct("ts", "kafka_partition", "kafka_offset",

@@ -9,7 +9,7 @@ them before any parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import json as fj
@@ -21,18 +21,21 @@ EVENT_TOPIC = "app_event"
 
 INGEST_COLUMNS = ["request_id", "received_at", "value", "topic", "log_type", "log_date",
                   "reject_reason"]
+STORED_COLUMNS = [*INGEST_COLUMNS, "body"]
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "received_at", "body").distinct()
 
 
+def _log_text() -> Column:
+    return ftx.percent_decode(ftx.form_field_raw(F.col("body"), "log"))
+
+
 def request_logs(requests: DataFrame) -> DataFrame:
     """(request_id, received_at, log): the URL-decoded value of the first
     form field named exactly 'log'; null without one, '' when it is empty."""
-    body = F.col("body")
-    log = ftx.percent_decode(ftx.form_field_raw(body, "log"))
-    return requests.select("request_id", "received_at", log.alias("log"))
+    return requests.select("request_id", "received_at", _log_text().alias("log"))
 
 
 def ingest(requests: DataFrame) -> DataFrame:
@@ -43,10 +46,10 @@ def ingest(requests: DataFrame) -> DataFrame:
     ``topic`` is app_startup when key ``type`` is exactly the string
     'startup', else app_event.  Columns: request_id, received_at, value,
     topic, log_type, log_date (UTC date of received_at), reject_reason
-    ('no_log' or 'invalid_json'), plus ``log`` (the decoded text) and
-    ``is_object``.
+    ('no_log' or 'invalid_json'), plus ``log`` (the decoded text),
+    ``is_object`` and the ``body`` of rejected requests.
     """
-    logs = request_logs(requests)
+    logs = requests.select("request_id", "received_at", "body", _log_text().alias("log"))
     with_obj = fj.with_parsed(logs, "_obj", fj.parse_open_object(F.col("log")))
     is_object = F.col("_obj").isNotNull()
     is_startup = F.coalesce(fj.string_member(F.col("_obj"), "type") == F.lit("startup"), F.lit(False))
@@ -66,6 +69,7 @@ def ingest(requests: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("invalid_json"))
         .alias("reject_reason"),
         F.when(is_startup, F.lit("startup")).otherwise(F.lit("event")).alias("line_type"),
+        F.when(~is_object, F.col("body")).alias("body"),
     )
 
 

@@ -12,6 +12,7 @@ from shoplens.sources import sinks, tables
 from shoplens.workspace import new_run_dir, reused
 
 STARTUP_TOPIC = "app_startup"
+EVENT_TOPIC = "app_event"
 
 
 def startup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,12 @@ def active_device_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.read_served(spark, out_dir, schemas.DEVICE_DAY_SEEN).select("log_date", "mid")
 
 
+def events_by_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event messages per day and action, late ones on the day of their ts."""
+    messages = tables.topic_messages(tables.read_table(spark, data_dir, "app_log_messages"), EVENT_TOPIC)
+    return activity.events_by_type_daily(messages)
+
+
 def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     return metrics.dau_total(launches(spark, data_dir), day)
 
@@ -139,7 +146,7 @@ def daily_active_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
             typed.where(F.col("reject_reason").isNotNull()),
             tables.MESSAGE_COLUMNS + ["reject_reason"],
         )
-        sinks.overwrite_partitions(rejected, f"{out_dir}/quarantine", ["reject_reason"])
+        sinks.write_message_quarantine(rejected, f"{out_dir}/quarantine")
     return sinks.read_served(spark, f"{out_dir}/table", schemas.FIRST_STARTUP) \
         .select(*schemas.FIRST_STARTUP_COLUMNS)
 
@@ -171,6 +178,19 @@ def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their names.  Used to check the jobs.
 
+EVENTS_PER_DAY_AND_ACTION_SQL = """
+WITH messages AS (
+    SELECT DISTINCT kafka_partition, kafka_offset, value FROM app_log_messages WHERE topic = 'app_event'
+), events AS (
+    SELECT try(json_extract_string(value, '$.evid')) AS evid,
+        CASE WHEN try(json_type(value, '$.ts')) IN ('BIGINT', 'UBIGINT')
+             THEN try_cast(json_extract_string(value, '$.ts') AS BIGINT) END AS ts
+    FROM messages WHERE coalesce(try(json_type(value)) = 'OBJECT', false)
+)
+SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, evid, count(*) AS events
+FROM events WHERE ts BETWEEN -62135596800000 AND 253402300799999 GROUP BY log_date, evid
+"""
+
 # Typed startup messages (one per distinct message) and valid launches.
 STARTUP_LAUNCHES_VIEWS = r"""
 msgs AS (

@@ -48,13 +48,14 @@ def cdc_documents(spark: SparkSession, data_dir: str, database: str = "shop",
 
 def cdc_orders(spark: SparkSession, data_dir: str, database: str = "shop",
                table: str = "order_info") -> DataFrame:
-    """Capture followed by the order job's typing and bucketing, in one plan."""
+    """Capture followed by the order job's typing and bucketing, in one plan.
+    Rejected rows keep their document in ``value``."""
     docs = cdc.order_documents(change_entries(spark, data_dir), database, table)
     typed = orders.with_create_buckets(orders.type_orders(docs))
     valid = F.col("reject_reason").isNull()
     buckets = ("create_date", "create_hour", "create_hour_minute")
     return typed.select(*[F.when(valid, F.col(c)).alias(c) if c in buckets else F.col(c)
-                          for c in CDC_ORDER_COLUMNS])
+                          for c in CDC_ORDER_COLUMNS], F.when(~valid, F.col("value")).alias("value"))
 
 
 def cdc_orders_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def cdc_orders_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     cdc_orders(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/result")
     result = spark.read.parquet(f"{out_dir}/result")
     valid = result.where(F.col("reject_reason").isNull())
-    sinks.overwrite_partitions(valid.drop("reject_reason"), f"{out_dir}/table", ["create_date"],
+    sinks.overwrite_partitions(valid.drop("reject_reason", "value"), f"{out_dir}/table", ["create_date"],
                                cluster_by=["create_date", "entry_id", "row_pos"])
     sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
     return result.select(*CDC_ORDER_COLUMNS)

@@ -14,6 +14,7 @@ from shoplens.workspace import new_run_dir
 # The archive is written clustered by folder and then request, so a busy day
 # is split over several tasks and each task writes into few folders.
 ARCHIVE_CLUSTER = ["log_date", "log_type", "request_id"]
+TOPIC_CLUSTER = ["topic", "log_date", "request_id"]
 
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +62,10 @@ def write_ingest_outputs(spark: SparkSession, result_path: str, out_dir: str) ->
     """From a written ingest result, write the archive, the topics and the
     quarantine.  Reading the written result (not recomputing the parse)
     keeps the three writes consistent and cuts the lineage."""
-    result = sinks.read_served(spark, result_path, schemas.INGESTED_REQUESTS)
+    result = sinks.read_served(spark, result_path, schemas.STORED_REQUESTS)
     valid = result.where(F.col("reject_reason").isNull())
     sinks.write_archive(valid, f"{out_dir}/archive", cluster_by=ARCHIVE_CLUSTER)
-    sinks.write_topic_files(valid, f"{out_dir}/topics")
+    sinks.write_topic_files(valid, f"{out_dir}/topics", cluster_by=TOPIC_CLUSTER)
     sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
 
 
@@ -74,11 +75,11 @@ def log_ingest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``out_dir/result`` (every request with its outcome),
     ``out_dir/archive`` (one JSON line per valid log, by log_date and
     log_type), ``out_dir/topics`` (valid logs per topic, unkeyed) and
-    ``out_dir/quarantine`` (rejected requests with reasons).  Returns the
+    ``out_dir/quarantine`` (rejected requests with bodies and reasons).  Returns the
     result read back.
     """
     out_dir = out_dir or new_run_dir(spark, "log-ingest")
-    result = ingested(spark, data_dir).select(*logs.INGEST_COLUMNS)
+    result = ingested(spark, data_dir).select(*logs.STORED_COLUMNS)
     result.write.mode("overwrite").parquet(f"{out_dir}/result")
     write_ingest_outputs(spark, f"{out_dir}/result", out_dir)
     return sinks.read_served(spark, f"{out_dir}/result", schemas.INGESTED_REQUESTS)
@@ -98,7 +99,7 @@ def topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     topics read back."""
     out_dir = out_dir or new_run_dir(spark, "log-topics")
     valid = ingested(spark, data_dir).where(F.col("reject_reason").isNull())
-    sinks.write_topic_files(valid, f"{out_dir}/topics")
+    sinks.write_topic_files(valid, f"{out_dir}/topics", cluster_by=TOPIC_CLUSTER)
     return sinks.read_topic_files(spark, f"{out_dir}/topics")
 
 

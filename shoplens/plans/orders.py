@@ -94,7 +94,7 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
                                    ["create_date"],
                                    cluster_by=["create_date", "kafka_partition", "kafka_offset"])
         quarantine = typed.where(rejected).select(*tables.MESSAGE_COLUMNS, "reject_reason").distinct()
-        sinks.overwrite_partitions(quarantine, f"{out_dir}/quarantine", ["reject_reason"])
+        sinks.write_message_quarantine(quarantine, f"{out_dir}/quarantine")
     return sinks.read_served(spark, f"{out_dir}/table", schemas.ORDER_TABLE) \
         .select(*schemas.ORDER_TABLE_COLUMNS)
 

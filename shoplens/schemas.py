@@ -80,6 +80,9 @@ STARTUP_WIRE = _struct(
     ("area", _S), ("ch", _S), ("vs", _S), ("ts", T.VariantType()),
 )
 
+# Keys that the event counts read from an event log.
+EVENT_WIRE = _struct(("evid", _S), ("ts", T.VariantType()))
+
 # Order message keys (camelCase, all text) and the snake_case column each fills.
 ORDER_KEYS = [
     ("id", "id"), ("userId", "user_id"), ("provinceId", "province_id"),
@@ -120,3 +123,5 @@ INGESTED_REQUESTS = _struct(
     ("request_id", _L), ("received_at", _TS), ("value", _S), ("topic", _S),
     ("log_type", _S), ("log_date", _S), ("reject_reason", _S),
 )
+# The same as stored: rejected requests keep their body.
+STORED_REQUESTS = T.StructType([*INGESTED_REQUESTS.fields, T.StructField("body", _S)])

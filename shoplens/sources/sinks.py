@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.functions import time as ft
+
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("log_date", T.StringType()),
@@ -96,11 +98,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).text(path).select("log_date", "log_type", "value")
 
 
-def write_topic_files(messages: DataFrame, path: str) -> None:
-    """Publish (topic, value) rows, unkeyed, as text files per topic folder.
-    Publishing appends, as to a message topic; the streaming ingest gives
-    exactly-once publication across restarts."""
-    messages.select("value", "topic").write.mode("append").partitionBy("topic").text(path)
+def write_topic_files(messages: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
+    """Publish logs, unkeyed, as text files in a folder per topic and log_date.
+    The folders present in ``messages`` are replaced and others kept, so a
+    repeated run publishes no log twice."""
+    overwrite_partitions(clustered(messages, cluster_by).select("value", "topic", "log_date"),
+                         path, ["topic", "log_date"], fmt="text")
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
@@ -120,6 +123,13 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("overwrite").parquet(path)
 
 
+def write_message_quarantine(rejected: DataFrame, path: str) -> None:
+    """Rejected topic messages kept whole, with their reason, by the UTC date
+    they were published.  A rerun replaces the dates it covers and keeps others."""
+    dated = rejected.withColumn("publish_date", ft.utc_day_of(F.col("published_at")))
+    overwrite_partitions(dated, path, ["publish_date"])
+
+
 def stream_files(stream: DataFrame, path: str, checkpoint: str,
                  partition_by: list[str] | None = None, fmt: str = "parquet",
                  options: dict | None = None, available_now: bool = True,

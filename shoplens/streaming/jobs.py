@@ -360,7 +360,7 @@ def start_log_ingest(requests: DataFrame, out_dir: str, checkpoint_dir: str,
     use_rocksdb_state(requests.sparkSession)
     deduped = requests.withWatermark("received_at", REDELIVERY_DELAY) \
         .dropDuplicatesWithinWatermark(["request_id"])
-    result = logs.ingest(deduped).select(*logs.INGEST_COLUMNS)
+    result = logs.ingest(deduped).select(*logs.STORED_COLUMNS)
     return sinks.stream_files(result, f"{out_dir}/result", _ckpt(checkpoint_dir, "result"),
                               available_now=available_now, processing_time=processing_time)
 
@@ -369,7 +369,7 @@ def start_ingest_outputs(spark: SparkSession, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str = "5 seconds") -> list[StreamingQuery]:
     """Stage two: from the result table, the archive (text by log_date and
     log_type), the topics (text by topic) and the quarantine."""
-    result = spark.readStream.schema(schemas.INGESTED_REQUESTS).parquet(f"{out_dir}/result")
+    result = spark.readStream.schema(schemas.STORED_REQUESTS).parquet(f"{out_dir}/result")
     valid = result.where(F.col("reject_reason").isNull())
     opts = dict(available_now=available_now, processing_time=processing_time)
     return [

@@ -17,6 +17,7 @@ CASES = {
     "records_for_day": (activity.records_for_day, activity.FIRST_STARTUPS_ON_DAY_SQL),
     "unseen_startups": (activity.unseen_startups, activity.UNSEEN_STARTUPS_SQL),
     "active_device_set": (activity.active_device_set, activity.ACTIVE_DEVICE_SET_SQL),
+    "events_by_type_daily": (activity.events_by_type_daily, activity.EVENTS_PER_DAY_AND_ACTION_SQL),
     "dau_total": (activity.dau_total, activity.DEVICES_ON_DAY_SQL),
     "dau_by_hour": (activity.dau_by_hour, activity.FIRST_LAUNCH_HOURS_ON_DAY_SQL),
     "new_device_total": (activity.new_device_total, activity.NEW_DEVICES_ON_DAY_SQL),
