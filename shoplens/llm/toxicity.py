@@ -1,18 +1,18 @@
 """Toxicity of texts by compression distance.
 
 Two zstandard dictionaries are learned: one from ordinary text, and one that
-also holds the wording that sets toxic text apart.  A window of text that the
+also holds the words and parts of words that set toxic text apart.  A window of text that the
 second compresses to fewer bytes than the first shares that wording.  The
 largest differences over all windows of a text are added up and turned into a
-probability by a monotone calibration on texts that the dictionaries have not
-seen.
+probability by a monotone calibration.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,15 @@ from . import words
 
 #: Bound of the training sample: labelled texts of each class.
 TEXTS = 3000
-#: Bytes of ordinary and of toxic wording in the dictionaries.
-ORDINARY_BYTES, TOXIC_BYTES = 4096, 2048
+#: Bytes of toxic wording, and sizes of the ordinary one from which training picks.
+#: Too little leaves rarer languages out, too much also holds most toxic wording.
+TOXIC_BYTES, ORDINARY_BYTES = 2048, (2048, 4096, 6144, 8192)
+#: Characters of a word's beginning or ending, with the space at the word's edge.
+SHORTEST, LONGEST = 4, 16
+#: Standard deviations by which a part must be more frequent in toxic texts.
+TELLING = 6.0
+#: Texts in which a part must stand; fewer are chance.
+SUPPORT = 3
 #: zstandard level; the faster ones below it miss matches by chance.
 LEVEL = 6
 #: A text's evidence is the sum of its largest differences, this many of them.
@@ -72,44 +79,106 @@ def _split(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
-def _dictionaries(texts: Iterable[tuple[list[str], int]]) -> tuple[bytes, bytes]:
-    """Ordinary and toxic wording, the most telling last, where matches are cheapest.
+def _parts(word: str) -> set[str]:
+    """The word, its beginnings and its endings, with the spaces at the word's edges."""
+    word = f" {word} "
+    sizes = range(SHORTEST, min(len(word) - 1, LONGEST + 1))
+    return {word, *(word[:i] for i in sizes), *(word[-i:] for i in sizes)}
 
-    Evidence for a word is the number of different words that stand before its
-    first use in a text: copies of a text count once.
+
+class _Uses:
+    """In which texts of a class the wanted parts stand, and after which words."""
+
+    def __init__(self, texts: Iterable[list[str]], wanted: Callable[[str], bool]):
+        self.before, self.texts = defaultdict(set), Counter()
+        known: dict[str, tuple[str, ...]] = {}
+        for line in texts:
+            first: dict[str, str] = {}
+            for word, previous in zip(line, ["", *line]):
+                if word not in known:
+                    known[word] = tuple(part for part in _parts(word) if wanted(part))
+                for part in known[word]:
+                    first.setdefault(part, previous)
+            self.texts.update(first.keys())
+            for part, previous in first.items():
+                self.before[part].add(previous)
+
+
+def _frequent(texts: Iterable[list[str]]) -> Callable[[str], bool]:
+    """Whether a part may stand in SUPPORT texts; never wrong about one that does."""
+    counts = bytearray(1 << 22)
+    for line in texts:
+        for slot in {hash(part) % len(counts) for word in set(line) for part in _parts(word)}:
+            counts[slot] = min(counts[slot] + 1, SUPPORT)
+    return lambda part: counts[hash(part) % len(counts)] == SUPPORT
+
+
+def _telling(toxic: list[list[str]], ordinary: list[list[str]]) -> list[str]:
+    """Parts of words that set toxic texts apart, the most telling first.
+
+    Evidence for a part is the number of different words that stand before its
+    first use in a text: copies of a text count once.  A part that mostly
+    stands in words with a more telling one adds nothing and is left out.
     """
-    before = (defaultdict(set), defaultdict(set))
-    held = (Counter(), Counter())
-    total = [0, 0]
-    for line, toxic in texts:
-        total[toxic] += 1
-        held[toxic].update(set(line))
-        first = {word: previous for word, previous in zip(reversed(line), reversed(["", *line[:-1]]))}
-        for word, previous in first.items():
-            before[toxic][word].add(previous)
-    share = lambda word, toxic: min(len(before[toxic].get(word, ())) / max(total[toxic], 1), 1.0)
+    there = _Uses(toxic, _frequent(toxic))
+    known = {part for part, seen in there.before.items() if len(seen) >= SUPPORT}
+    other = _Uses(ordinary, known.__contains__)
+    n, m = max(len(toxic), 1), max(len(ordinary), 1)
     telling = {}
-    for word, seen in before[1].items():
-        a, b = share(word, 1), share(word, 0)
-        both = (a * total[1] + b * total[0]) / max(sum(total), 1)
-        often = held[1][word] * total[0] > 2 * held[0][word] * total[1]
-        if len(seen) >= 3 and a > b and often:
-            spread = max(both * (1 - both), 1e-9) * (1 / max(total[1], 1) + 1 / max(total[0], 1))
-            telling[word] = (a - b) / math.sqrt(spread)
-    floor = max(4.0, max(telling.values(), default=0) / 2)
-    content = []
-    for chosen, room in (
-        (sorted(before[0], key=lambda w: (-len(before[0][w]), w)), ORDINARY_BYTES),
-        (sorted((w for w in telling if telling[w] >= floor), key=lambda w: (-telling[w], w)), TOXIC_BYTES),
-    ):
-        kept = []
-        for word in chosen:
-            room -= len(word.encode()) + 1
-            if room < 0:
-                break
-            kept.append(word)
-        content.append((" " + " ".join(reversed(kept)) + " ").encode())
-    return content[0].ljust(96), content[1]
+    for part in known:
+        a, b = min(len(there.before[part]) / n, 1), min(len(other.before.get(part, ())) / m, 1)
+        both = (a * n + b * m) / (n + m)
+        deviations = (a - b) / math.sqrt(max(both * (1 - both), 1e-9) * (1 / n + 1 / m))
+        if deviations >= TELLING and there.texts[part] * m > 2 * other.texts[part] * n:
+            telling[part] = deviations
+    uses = Counter(word for line in toxic for word in set(line))
+    inside = defaultdict(dict)
+    for word, count in uses.items():
+        for part in _parts(word) & telling.keys():
+            inside[part][f" {word} "] = count
+    order = sorted(telling, key=lambda part: (-telling[part], -len(part), part))
+    found, stems = [], []
+    for part in order:
+        explained = sum(count for word, count in inside[part].items() if any(stem in word for stem in stems))
+        if 2 * explained <= sum(inside[part].values()):
+            stems.append(part)
+            # the longest form that is as frequent: a longer match saves more bytes
+            found.append(max((longer for longer in order if part in longer
+                              and there.texts[longer] >= 0.97 * there.texts[part]),
+                             key=lambda longer: (len(longer), telling[longer], longer)))
+    return found
+
+
+def _dictionaries(texts: list[tuple[list[str], int]]) -> list[tuple[bytes, bytes]]:
+    """Ordinary and toxic wording for each of ORDINARY_BYTES.
+
+    The most telling stands last, where matches are cheapest.
+
+    Ordinary words are taken by frequency if they bring three letters in a row
+    that the ones before lack, so that every language in the texts has a share.
+    """
+    toxic, ordinary = ([line for line, label in texts if label == wanted] for wanted in (1, 0))
+    telling, room = [], TOXIC_BYTES
+    for part in _telling(toxic, ordinary):
+        room -= len(part.encode())
+        if room < 0:
+            break
+        telling.append(part)
+    uses = Counter(word for line in ordinary for word in set(line))
+    kept, covered, size = [], set(), 0
+    for word in sorted(uses, key=lambda w: (-uses[w], w)):
+        spaced = f" {word} "
+        letters = {spaced[i : i + 3] for i in range(len(spaced) - 2)}
+        if letters <= covered or any(part in spaced for part in telling):
+            continue
+        size += len(word.encode()) + 1
+        if size > max(ORDINARY_BYTES):
+            break
+        covered |= letters
+        kept.append((size, word))
+    toxic = "".join(reversed(telling)).encode()
+    return [((" " + " ".join(word for size, word in reversed(kept) if size <= room) + " ").encode().ljust(96), toxic)
+            for room in ORDINARY_BYTES]
 
 
 def _monotone(found: list[tuple[int, int]], sizes: int) -> list[float]:
@@ -125,20 +194,27 @@ def _monotone(found: list[tuple[int, int]], sizes: int) -> list[float]:
     return [hits / n for hits, n, width in pools for _ in range(int(width))]
 
 
+def _surprise(found: list[tuple[int, int]], calibration: list[float]) -> float:
+    """How badly the calibrated probabilities foretell the labels."""
+    chance = lambda at: calibration[min(at, len(calibration) - 1)]
+    return -sum(math.log(max(chance(at) if toxic else 1 - chance(at), 1e-9)) for at, toxic in found)
+
+
 def train(texts: list[tuple[str, int]]) -> Model:
-    """Learn from ``(text, 0 or 1)`` pairs; half of them calibrate the other half."""
-    # in order of class, so that both halves hold as many texts of each
-    split = [(_split(text), int(toxic)) for text, toxic in sorted(texts, key=lambda t: t[1])]
-    found = []
-    for half in (0, 1):
-        difference = Differences(*_dictionaries(split[half::2]))
-        known: dict[str, int] = {}
-        for line, toxic in split[1 - half :: 2]:
-            for word in line:
-                if word not in known:
-                    known[word] = difference(word.encode())
-            found.append((sum(sorted((known[word] for word in line), reverse=True)[:LARGEST]), toxic))
-    return Model(*_dictionaries(split), _monotone(found, 33))
+    """Learn from ``(text, 0 or 1)`` pairs.
+
+    The same texts calibrate the dictionaries: lengths depend on every byte of
+    a dictionary, so figures of another one, from other texts, would not hold.
+    """
+    split = [(_split(text), int(toxic)) for text, toxic in texts]
+    models = []
+    for ordinary, toxic in _dictionaries(split):
+        difference = Differences(ordinary, toxic)
+        known = {word: difference(word.encode()) for word in {word for line, _ in split for word in line}}
+        found = [(sum(heapq.nlargest(LARGEST, map(known.__getitem__, line))), label) for line, label in split]
+        calibration = _monotone(found, 33)
+        models.append((_surprise(found, calibration), Model(ordinary, toxic, calibration)))
+    return min(models, key=lambda m: m[0])[1]
 
 
 def learn_toxicity(labelled: DataFrame) -> Model:

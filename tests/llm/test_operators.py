@@ -256,6 +256,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.without_toxic(docs, model).count() == 78
 
 
+def test_toxicity_of_rarer_languages_and_endings():
+    # invented insults: a whole word in half of the toxic texts, a stem with changing endings in the others
+    choose = random.Random(4)
+
+    def text(seed, toxic):
+        words = prose(seed, 80).split()
+        for _ in range(5 * toxic):
+            insult = "blorkhead" if seed % 2 else "wuffzig" + "".join(choose.choices(WORDS, k=2))
+            words.insert(choose.randrange(80), insult)
+        return " ".join(words)
+
+    rows = [(text(i, i % 3 == 0), int(i % 3 == 0)) for i in range(900)]
+    scores = toxicity.Scorer(toxicity.train(rows[:600]))(pa.array([t for t, _ in rows[600:]]))
+    assert [int(s >= toxicity.THRESHOLD) for s in scores] == [label for _, label in rows[600:]]
+
+
 def test_languages_of_mixed_words(spark):
     stems = {"xx": ["ka", "lo", "mi"], "yy": ["zu", "wöb", "tzi"]}
     line = lambda lang, seed: " ".join("".join(random.Random(seed * 99 + i).choices(stems[lang], k=3)) for i in range(40))
