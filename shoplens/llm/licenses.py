@@ -10,6 +10,7 @@ Everything is SQL functions, so the scan stays inside the JVM.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +24,52 @@ STEPS = 4
 #: have at most this many, and the templates are broadcast; beyond that all
 #: windows are searched, by a plain join.
 KNOWN_SHINGLES = 10_000
+#: Up to this many words are searched for before texts are cut into short runs.
+SEARCHED_WORDS = 100
 
-#: Common notices: the sentence by which each license is usually granted.
+#: Identifiers that follow "SPDX-License-Identifier:".
+SPDX = ["0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0",
+        "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT",
+        "MPL-2.0", "Unlicense", "Zlib"]
+
+_GRANT = "you can redistribute it and/or modify it under the terms of the GNU"
+_FEE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+#: The sentences by which licenses are usually granted, and titles or passages
+#: that stand in their full texts and in no other license's.
 NOTICES = [
+    ("0BSD", f"{_FEE}. The software is provided as is and the author disclaims all warranties"),
+    ("AGPL", f"{_GRANT} Affero General Public License"),
+    ("AGPL-3.0", "GNU Affero General Public License version 3"),
+    ("All rights reserved", "All rights reserved"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Artistic-2.0", "The Artistic License 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "the GNU General Public License, version 3"),
-    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-2.0", "Eclipse Public License v 2.0"),
+    ("GPL-2.0", "GNU General Public License version 2"),
+    ("GPL-3.0", "GNU General Public License version 3"),
+    ("GPL", f"{_GRANT} General Public License"),
+    ("ISC", f"{_FEE}, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL", f"{_GRANT} Lesser General Public License"),
+    ("LGPL-2.1", "GNU Lesser General Public License version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License version 3"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in SPDX),
 ]
 
 
@@ -45,6 +78,11 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
 
 
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
 def _once(value: Column) -> Column:
     """``value`` from a one-row generator, so that the optimizer does not copy
     its computation into every expression that uses it."""
@@ -57,11 +95,10 @@ def with_shingles(texts: DataFrame, size: int) -> DataFrame:
     Words are runs of letters and digits in lower case.  Fewer words than
     ``size`` make one shingle, none make none.
     """
-    split = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
     run = lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(size)))
     some = F.when(F.size("words") >= size, F.transform(F.sequence(F.lit(0), F.size("words") - size), run))
     short = F.when(F.size("words") > 0, F.array(F.xxhash64(F.array_join("words", " "))))
-    return (texts.withColumn("words", _once(split))
+    return (texts.withColumn("words", _once(_words(F.col("text"))))
             .withColumn("shingles", _once(F.coalesce(some, short))).drop("words"))
 
 
@@ -86,6 +123,20 @@ def _windows(kind: int) -> Column:
         F.lit(kind).alias("kind"), at.alias("position"), F.slice("shingles", at + 1, width).alias("window")))
 
 
+def _short_notices(texts: DataFrame, templates: DataFrame, size: int) -> DataFrame:
+    """Word runs of ``texts`` that equal a template of ``size`` words."""
+    known = with_shingles(templates, size).select("license", F.col("shingles")[0].alias("run")).distinct()
+    # the longest word is the rarest as a rule, and a search for it is cheap
+    longest = F.array_max(F.transform(_words(F.col("text")), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
+    rare = [r[0] for r in templates.select(longest).distinct().limit(SEARCHED_WORDS + 1).collect()]
+    if len(rare) <= SEARCHED_WORDS:
+        known = F.broadcast(known)
+        texts = texts.where(reduce(Column.__or__, (F.lower("text").contains(word) for word in rare)))
+    return (with_shingles(texts, size).where("shingles is not null")
+            .select("doc_id", "row", F.posexplode("shingles").alias("position", "run")).join(known, "run")
+            .select("doc_id", "license", "row", F.lit(1.0).alias("containment"), "position"))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
     """``doc_id, license, containment, position, row`` for every notice found.
 
@@ -93,18 +144,21 @@ def find_licenses(docs: DataFrame, templates: DataFrame, size: int = 5, share: f
     a template's ``size``-word sequences in the text window that holds most of
     them, at least ``share``; ``position`` is the number of the first word of
     the first such window.  A license with several templates is reported once.
+    Templates of fewer than ``size`` words must occur word for word.
 
     Null, empty and wordless texts match nothing.  Repeated rows count once;
     a null ``doc_id`` or ``license`` stays null.  Other columns are ignored.
     """
-    known = with_shingles(templates.select("license", "text"), size).where("shingles is not null")
+    templates = templates.select("license", "text", F.size(_words(F.col("text"))).alias("length")).where("length > 0")
+    lengths = sorted(r[0] for r in templates.where(F.col("length") < size).select("length").distinct().collect())
+    known = with_shingles(templates.where(F.col("length") >= size).drop("length"), size)
     kind = F.floor(F.log(F.size("template").cast("double")) / math.log(GROWTH) + 1e-9).cast("int")
     known = known.select("license", F.array_distinct("shingles").alias("template")).withColumn("kind", kind)
     kinds = sorted(r[0] for r in known.select("kind").distinct().collect())
     keys = known.select("license", "template", F.explode(_band_keys(F.col("kind"), F.col("template"))).alias("key"))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"), "text")
-    texts = with_shingles(texts, size).where("shingles is not null").drop("text")
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"), "text")
+    texts = with_shingles(whole, size).where("shingles is not null").drop("text")
     few = [r[0] for r in known.select(F.explode("template")).distinct().limit(KNOWN_SHINGLES + 1).collect()]
     if len(few) <= KNOWN_SHINGLES:
         keys = F.broadcast(keys)
@@ -117,7 +171,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, size: int = 5, share: f
     found = (texts.select("doc_id", "row", F.explode(F.concat(*windows)).alias("at")).select("doc_id", "row", "at.*")
              .withColumn("key", F.explode(_band_keys(F.col("kind"), F.col("window")))).join(keys, "key")
              .withColumn("containment", F.size(F.array_intersect("template", "window")) / F.size("template"))
-             .where(F.col("containment") >= share))
+             .where(F.col("containment") >= share)
+             .select("doc_id", "license", "row", "containment", "position"))
+    for length in lengths:
+        short = templates.where(F.col("length") == length).drop("length")
+        found = found.unionByName(_short_notices(whole, short, length))
     return found.groupBy("doc_id", "license", "row").agg(
         F.max("containment").alias("containment"), F.min("position").alias("position")).select(
         "doc_id", "license", "containment", "position", "row")

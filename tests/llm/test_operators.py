@@ -176,6 +176,22 @@ def test_license_notices(spark):
     assert "Python" not in found._jdf.queryExecution().toString() and found.count() == 3
 
 
+def test_short_notices_and_families_of_licenses(spark):
+    inside = {1: ("All rights reserved.", {"All rights reserved"}), 2: ("SPDX-License-Identifier: MIT", {"MIT"}),
+              3: ("SPDX-License-Identifier: LGPL-2.1-only", {"LGPL-2.1"}), 4: ("CC0 1.0 Universal", {"CC0-1.0"}),
+              5: ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", {"LGPL-3.0"}),
+              6: ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007", {"AGPL-3.0"}),
+              7: ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+              8: ("all reserved rights", set()),
+              9: ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+                  {"ISC"})}
+    docs = [(i, f"{prose(i, 400)} {text} {prose(i + 50, 200)}") for i, (text, _) in inside.items()]
+    found = licenses.find_licenses(frame(spark, docs), licenses.notices(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (_, names) in inside.items() for name in names}
+    assert {r.position for r in found if r.doc_id in (1, 2, 4)} == {400}
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
