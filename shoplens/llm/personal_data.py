@@ -5,7 +5,8 @@ keeps appearing near one protected value, and hardly anywhere else, reveals it
 even when the value itself is masked.  Over the whole corpus the information
 that a term gives about a value is ``log(p(term, value) / p(term) p(value))``;
 in full knowledge it equals the value's own information content ``-log
-p(value)``.  Terms that disclose at least a set share of it are masked too.
+p(value)``.  Terms that disclose at least a set share of it are masked too,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -128,13 +129,35 @@ def _document_counts(texts: DataFrame, held: np.ndarray) -> DataFrame:
         F.sum("texts").alias("texts"))
 
 
+def _occurrences(texts: DataFrame, held: np.ndarray) -> DataFrame:
+    """``row, term, start, end`` of every word that ``held`` lets through, in code points."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in words.pieces(batch.column(1)):
+                data, offsets = words.text_bytes(batch.column(1).slice(a, b - a))
+                found = words.words(data, offsets, words.ALPHANUMERIC)
+                kept = np.flatnonzero(may_hold(held, found.hash))
+                point = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+                text = found.text[kept]
+                first = point[offsets[text]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a).take(pa.array(text, pa.int64())),
+                     pa.array(found.hash[kept].view(np.int64)), pa.array(point[found.start[kept]] - first, pa.int64()),
+                     pa.array(point[found.end[kept]] - first, pa.int64())],
+                    ["row", "term", "start", "end"])
+
+    return texts.select("row", "text").mapInArrow(find, "row long, term long, start long, end long")
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
     """``doc_id, row, spans`` for every row of ``docs``; ``row`` is ``row_hash()``.
 
     ``spans`` holds ``start, kind, end`` in code points, end exclusive, ordered
-    by start and kind, where kind is an index in ``KINDS``.  A term is masked
-    near a value if the two stand together in at least ``support`` different
-    texts and it discloses at least the share ``disclosure`` of the value.
+    by start and kind, where kind is an index in ``KINDS``.  A term counts as
+    revealing if it stands near one value in at least ``support`` different
+    texts and discloses at least the share ``disclosure`` of that value; then
+    it is found everywhere, also far from the value and in texts without it.
 
     Null and empty texts have no spans.  Repeated rows give repeated results
     and count once as evidence.  Other columns are ignored.
@@ -153,14 +176,17 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support:
     counts = _document_counts(docs, hash_filter(together, F.col("term")))
     total = F.lit(float(max(found.count(), 2)))
     known = F.log(F.col("both") * total / (F.col("texts") * F.col("with_value"))) / F.log(total / F.col("with_value"))
-    revealing = (together.join(values, "value").join(counts, "term")
-                 .where(F.col("with_value") < total).where(known >= disclosure).select("value", "term"))
+    revealing = saved(together.join(values, "value").join(counts, "term")
+                 .where(F.col("with_value") < total).where(known >= disclosure).select("term").distinct())
     term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    terms = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
+    terms = (_occurrences(rows, hash_filter(revealing, F.col("term"))).join(revealing, "term")
+             .groupBy("row").agg(F.collect_set(term).alias("terms")))
+    # a word inside an address is masked with it
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
     return found.join(terms, "row", "left").select(
         "doc_id", "row",
         F.when(F.col("terms").isNull(), F.col("spans"))
-        .otherwise(F.array_sort(F.concat("spans", F.col("terms").cast("array<struct<start:long,kind:int,end:long>>"))))
+        .otherwise(F.array_sort(F.concat("spans", apart.cast("array<struct<start:long,kind:int,end:long>>"))))
         .alias("spans"))
 
 

@@ -252,6 +252,16 @@ def test_terms_that_reveal_a_value_are_masked(spark):
     assert personal_data.masked(docs).schema == docs.schema
 
 
+def test_revealing_terms_are_masked_far_from_the_value_too(spark):
+    # the address and the nickname are made up for this test
+    rows = [(i, f"{prose(i, 30)} zorbax writes from zb@mail.example.com {prose(i + 50, 30)}") for i in range(8)]
+    rows[0] = (0, f"Zorbax, é {rows[0][1]} zorbax")
+    rows += [(50, f"ü {prose(9, 40)} zorbax {prose(10, 40)}")] + [(100 + i, prose(i, 60)) for i in range(300)]
+    masked = {r.doc_id: r.text for r in personal_data.masked(frame(spark, rows)).collect()}
+    assert masked[50] == rows[8][1].replace("zorbax", "[term]")
+    assert masked[0].startswith("[term], é ") and masked[0].endswith(" [term]") and masked[0].count("[term]") >= 3
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented insults stand for toxic wording
     bad = ["blorkhead", "snuzzle", "grimptard", "wuffler"]
