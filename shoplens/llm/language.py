@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ LEXICON = 1000
 #: Words whose scores a task remembers; beyond that it starts over.
 KNOWN_WORDS = 1 << 19
 
-#: Runs of letters; bytes beyond ASCII count as letters.
+#: Letters of a word; longer runs, as in scripts without spaces, make several words.
+LONGEST = 64
+#: Runs of letters, once signs beyond ASCII are gone; the bytes left there are letters.
 _LETTERS = words.alphabet(bytes(i for i in range(128) if not chr(i).isalpha()), fold_case=False)
 
 
@@ -47,7 +50,7 @@ def features(word: bytes, lexicon: frozenset[bytes]) -> list[int]:
     Affixes of up to three bytes hold the marks ^ and $ of the word's ends,
     so they differ from the same bytes inside a word.
     """
-    marked = b"^%b$" % word[:64]
+    marked = b"^%b$" % word
     crc = zlib.crc32
     found = [crc(marked[i : i + 3]) % FEATURES for i in range(len(marked) - 2)]
     found += [crc(marked[i : i + 2]) % FEATURES for i in range(len(marked) - 1)]
@@ -119,6 +122,18 @@ def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e
     return Model(languages, weights, transitions, lexicon)
 
 
+def _words(column: pa.Array) -> tuple[np.ndarray, words.Words]:
+    """Bytes of the letters of ``column``, and its words."""
+    column = pc.replace_substring_regex(column, r"\P{L}+", " ")
+    data, offsets = words.text_bytes(column)
+    found = words.words(data, offsets, _LETTERS)
+    if (found.end - found.start).max(initial=0) > LONGEST:
+        column = pc.replace_substring_regex(column, r"(\p{L}{%d})" % LONGEST, r"\1 ")
+        data, offsets = words.text_bytes(column)
+        found = words.words(data, offsets, _LETTERS)
+    return data, found
+
+
 class Labeller:
     """Language probabilities of texts; remembers the scores of words."""
 
@@ -150,8 +165,7 @@ class Labeller:
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean probability of each language over a text's words, and its number of words."""
-        data, offsets = words.text_bytes(column)
-        found = words.words(data, offsets, _LETTERS)
+        data, found = _words(column)
         n = np.bincount(found.text, minlength=len(column))
         scores = self.word_scores(data, found) if len(found.hash) else self.scores[:0]
         first = np.cumsum(n) - n
@@ -177,7 +191,8 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for i, text in enumerate(batch.column(1).to_pylist()):
-            line = "".join(c if c.isalpha() else " " for c in text).split()
+            runs = "".join(c if c.isalpha() else " " for c in text).split()
+            line = [run[k : k + LONGEST] for run in runs for k in range(0, len(run), LONGEST)]
             starts = range(0, max(len(line) - LENGTH, 0) + 1, max(1, len(line) // PER_TEXT))
             rows += [(i, nth, " ".join(line[s : s + LENGTH])) for nth, s in enumerate(starts) if line]
         where, nth, text = zip(*rows) if rows else ((), (), ())

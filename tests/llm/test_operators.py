@@ -309,6 +309,16 @@ def test_languages_of_mixed_words(spark):
     assert found[1][1] > 0.95 and found[6][1] < found[1][1]
 
 
+def test_languages_without_spaces_count_the_whole_text(spark):
+    # made-up lines in two scripts
+    line = lambda signs, seed, n: "".join(random.Random(seed).choices(signs, k=n))
+    model = language.train([(lang, line(signs, seed, 60)) for seed in range(40) for lang, signs in (("xx", "山川日月"), ("yy", "กขคง"))])
+    rows = [(1, line("山川日月", 77, 30) + line("กขคง", 78, 3000)), (2, "山川。日月、山川\u3000日月")]
+    found = {r.doc_id: r.lang_pred for r in language.label_languages(frame(spark, rows), model).collect()}
+    assert found == {1: "yy", 2: "xx"}
+    assert len(language._words(pa.array([rows[1][1]]))[1].hash) == 4
+
+
 def test_forward_backward_equals_all_paths():
     rng = np.random.default_rng(3)
     scores, move = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
