@@ -239,9 +239,6 @@ def label_languages(docs: DataFrame, model: Model) -> DataFrame:
                 else:
                     mean, n = labeller(texts)
                     some = n > 0
-                    # words of bytes beyond ASCII may be signs only
-                    for i in np.flatnonzero(some & (n <= 3)):
-                        some[i] = any(map(str.isalpha, texts[int(i)].as_py()))
                     best = np.where(some, mean.argmax(1), len(model.languages))
                     score = np.where(some, mean.max(1), 0)
                 yield pa.RecordBatch.from_arrays(

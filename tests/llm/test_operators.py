@@ -303,9 +303,9 @@ def test_languages_of_mixed_words(spark):
     line = lambda lang, seed: " ".join("".join(random.Random(seed * 99 + i).choices(stems[lang], k=3)) for i in range(40))
     model = language.train([(lang, line(lang, seed)) for seed in range(40) for lang in stems])
     rows = [(1, line("xx", 77)), (2, line("yy", 78)), (3, None), (4, "12 !!"), (5, "…"), (6, line("xx", 79) + " " + line("yy", 5)[:40]),
-            (7, line("yy", 80) * 100)]
+            (7, line("yy", 80) * 100), (8, "… … … … …"), (9, "😀 😀 — 😀 « 😀 » 12")]
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.label_languages(frame(spark, rows), model).collect()}
-    assert [found[i][0] for i in range(1, 8)] == ["xx", "yy", "und", "und", "und", "xx", "yy"]
+    assert [found[i][0] for i in range(1, 10)] == ["xx", "yy", "und", "und", "und", "xx", "yy", "und", "und"]
     assert found[1][1] > 0.95 and found[6][1] < found[1][1]
 
 
