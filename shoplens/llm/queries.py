@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, embedding_duplicates, jaccard_join, language, licenses, packing, personal_data,
-               sharding, token_counts, toxicity)
+from . import (decontamination, embedding_duplicates, jaccard_join, language, licenses, manifest, packing, personal_data,
+               sharding, spelling, token_counts, toxicity, url_rules)
 
 
 def tokenizer_path(name: str) -> str:
@@ -99,3 +99,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(F.coalesce(_remainder(4) != 2, F.lit(False))))
     found = language.label_languages(docs, model)
     return found.select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+#: Which hosts and paths to keep out of a crawl.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def document_leaves(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``leaf``, the digest of each document's fields."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    return docs.withColumn("leaf", manifest.row_digest([F.col(c) for c in fields]))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of all documents with the more frequent spelling each is a variant of."""
+    return spelling.variant_groups(spelling.count_words(docs))
