@@ -83,7 +83,7 @@ def _remainder(divisor: int) -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Learned from labelled documents, a third of which is held out."""
     learnt = labels.where(F.coalesce(_remainder(3) != 1, F.lit(False))).select("doc_id", "toxic")
-    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(learnt, "doc_id"))
+    return toxicity.learn_toxicity(docs, learnt)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -262,6 +262,11 @@ def test_revealing_terms_are_masked_far_from_the_value_too(spark):
     assert masked[0].startswith("[term], é ") and masked[0].endswith(" [term]") and masked[0].count("[term]") >= 3
 
 
+def labelled(spark, rows):
+    texts = frame(spark, [(i, text) for i, (text, _) in enumerate(rows)])
+    return texts, spark.createDataFrame([(i, label) for i, (_, label) in enumerate(rows)], "doc_id long, toxic int")
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented insults stand for toxic wording
     bad = ["blorkhead", "snuzzle", "grimptard", "wuffler"]
@@ -274,7 +279,7 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     rows = [(i, toxic(i) if i % 4 == 0 else prose(i, 80), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.train([(text, label) for i, text, label in rows if i < 300])
+    model = toxicity.learn_toxicity(*labelled(spark, [(text, label) for i, text, label in rows if i < 300]))
     docs = frame(spark, [(i, text) for i, text, _ in rows[300:]] + [(900, None), (901, ""), (902, prose(9, 20_000))])
     found = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert all(found[i].predicted == label for i, _, label in rows[300:])
@@ -282,7 +287,7 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.without_toxic(docs, model).count() == 78
 
 
-def test_toxicity_of_rarer_languages_and_endings():
+def test_toxicity_of_rarer_languages_and_endings(spark):
     # invented insults: a whole word in half of the toxic texts, a stem with changing endings in the others
     choose = random.Random(4)
 
@@ -294,8 +299,19 @@ def test_toxicity_of_rarer_languages_and_endings():
         return " ".join(words)
 
     rows = [(text(i, i % 3 == 0), int(i % 3 == 0)) for i in range(900)]
-    scores = toxicity.Scorer(toxicity.train(rows[:600]))(pa.array([t for t, _ in rows[600:]]))
-    assert [int(s >= toxicity.THRESHOLD) for s in scores] == [label for _, label in rows[600:]]
+    # thousands of copies, exact and near, of one toxic text leave the others their say
+    copies = [(rows[0][0], 1)] * 3000 + [(f"{rows[3][0]} {i}", 1) for i in range(1000)]
+    for extra in ([], copies):
+        model = toxicity.learn_toxicity(*labelled(spark, rows[:600] + extra))
+        found = toxicity.score_toxicity(frame(spark, [(i, text) for i, (text, _) in enumerate(rows[600:])]), model)
+        assert {r.doc_id: r.predicted for r in found.collect()} == {i: label for i, (_, label) in enumerate(rows[600:])}
+
+
+def test_toxicity_without_any_labels(spark):
+    docs, labels = labelled(spark, [(prose(1, 50), None), (None, 1), ("", 0)])
+    for known in (labels, labels.limit(0)):
+        found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, known)).collect()
+        assert len(found) == 3 and all(0 <= r.score <= 1 and r.predicted == 0 for r in found)
 
 
 def test_languages_of_mixed_words(spark):
