@@ -15,16 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .components import saved
 from .decontamination import row_hash
 
 BANDS = 24
 GROWTH = 1.5
 STEPS = 4
-#: Texts without any template shingle are dropped early while the templates
-#: have at most this many, and the templates are broadcast; beyond that all
-#: windows are searched, by a plain join.
+#: While the templates have at most this many shingles, they are broadcast and
+#: only windows that hold one are searched; beyond that all windows are, by a
+#: plain join.
 KNOWN_SHINGLES = 10_000
-#: Up to this many words are searched for before texts are cut into short runs.
+#: Texts without any of the templates' telling words are left out before they are
+#: cut into words, while at most this many words tell them all.
 SEARCHED_WORDS = 100
 
 #: Identifiers that follow "SPDX-License-Identifier:".
@@ -46,6 +48,8 @@ NOTICES = [
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Artistic-2.0", "The Artistic License 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
     ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
@@ -90,16 +94,32 @@ def _once(value: Column) -> Column:
 
 
 def with_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """``texts`` with the hashes of all ``size``-word sequences of ``text``, in order.
+    """``texts`` with the hashes of all ``size``-word sequences of ``words``, in order, for ``words``.
 
-    Words are runs of letters and digits in lower case.  Fewer words than
-    ``size`` make one shingle, none make none.
+    Fewer words than ``size`` make one shingle, none make none.
     """
     run = lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(size)))
     some = F.when(F.size("words") >= size, F.transform(F.sequence(F.lit(0), F.size("words") - size), run))
     short = F.when(F.size("words") > 0, F.array(F.xxhash64(F.array_join("words", " "))))
-    return (texts.withColumn("words", _once(_words(F.col("text"))))
-            .withColumn("shingles", _once(F.coalesce(some, short))).drop("words"))
+    return texts.withColumn("shingles", _once(F.coalesce(some, short))).drop("words")
+
+
+def telling_words(templates: list[list[str]], size: int, share: float) -> set[str]:
+    """Words of which a text must hold one to contain a template.
+
+    Without any of a template's chosen words, more than ``1 - share`` of its
+    ``size``-word sequences are missing.
+    """
+    chosen: set[str] = set()
+    for words in templates:
+        runs = {tuple(words[i : i + size]) for i in range(max(len(words) - size, 0) + 1)}
+        missing, rest = len(runs), set(runs)
+        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
+            rest = {run for run in rest if word not in run}
+            chosen.add(word)
+            if len(rest) < share * missing:
+                break
+    return chosen
 
 
 def _band_keys(kind: Column, shingles: Column) -> Column:
@@ -113,12 +133,20 @@ def _band_keys(kind: Column, shingles: Column) -> Column:
     return F.array(*(F.xxhash64(kind, F.lit(i), minimum(mask)) for i, mask in enumerate(masks)))
 
 
-def _windows(kind: int) -> Column:
-    """Overlapping windows of ``shingles`` in which any template of the length class fits whole."""
+def _windows(kind: int, near: Column | None) -> Column:
+    """Overlapping windows of ``shingles`` in which any template of the length class fits whole.
+
+    Given the places ``near`` which templates may stand, only windows that hold one of them.
+    """
     largest = math.ceil(GROWTH ** (kind + 1))
     step = max(1, -(-largest // STEPS))
     width = largest if step == 1 else largest + step
-    starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(step))
+    if near is None:
+        starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(step))
+    else:
+        first = lambda at: F.greatest(F.ceil((at - width + 1) / step), F.lit(0)).cast("int")
+        holding = F.transform(near, lambda at: F.sequence(first(at), F.floor(at / step).cast("int")))
+        starts = F.transform(F.array_distinct(F.flatten(holding)), lambda i: i * step)
     return F.transform(starts, lambda at: F.struct(
         F.lit(kind).alias("kind"), at.alias("position"), F.slice("shingles", at + 1, width).alias("window")))
 
@@ -126,12 +154,6 @@ def _windows(kind: int) -> Column:
 def _short_notices(texts: DataFrame, templates: DataFrame, size: int) -> DataFrame:
     """Word runs of ``texts`` that equal a template of ``size`` words."""
     known = with_shingles(templates, size).select("license", F.col("shingles")[0].alias("run")).distinct()
-    # the longest word is the rarest as a rule, and a search for it is cheap
-    longest = F.array_max(F.transform(_words(F.col("text")), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
-    rare = [r[0] for r in templates.select(longest).distinct().limit(SEARCHED_WORDS + 1).collect()]
-    if len(rare) <= SEARCHED_WORDS:
-        known = F.broadcast(known)
-        texts = texts.where(reduce(Column.__or__, (F.lower("text").contains(word) for word in rare)))
     return (with_shingles(texts, size).where("shingles is not null")
             .select("doc_id", "row", F.posexplode("shingles").alias("position", "run")).join(known, "run")
             .select("doc_id", "license", "row", F.lit(1.0).alias("containment"), "position"))
@@ -149,33 +171,39 @@ def find_licenses(docs: DataFrame, templates: DataFrame, size: int = 5, share: f
     Null, empty and wordless texts match nothing.  Repeated rows count once;
     a null ``doc_id`` or ``license`` stays null.  Other columns are ignored.
     """
-    templates = templates.select("license", "text", F.size(_words(F.col("text"))).alias("length")).where("length > 0")
-    lengths = sorted(r[0] for r in templates.where(F.col("length") < size).select("length").distinct().collect())
-    known = with_shingles(templates.where(F.col("length") >= size).drop("length"), size)
+    templates = templates.select("license", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    length = F.size("words")
+    lengths = sorted(r[0] for r in templates.where(length < size).select(length).distinct().collect())
+    known = with_shingles(templates.where(length >= size), size)
     kind = F.floor(F.log(F.size("template").cast("double")) / math.log(GROWTH) + 1e-9).cast("int")
     known = known.select("license", F.array_distinct("shingles").alias("template")).withColumn("kind", kind)
     kinds = sorted(r[0] for r in known.select("kind").distinct().collect())
     keys = known.select("license", "template", F.explode(_band_keys(F.col("kind"), F.col("template"))).alias("key"))
 
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"), "text")
-    texts = with_shingles(whole, size).where("shingles is not null").drop("text")
+    texts = docs.where("text is not null")
     few = [r[0] for r in known.select(F.explode("template")).distinct().limit(KNOWN_SHINGLES + 1).collect()]
+    near = None
     if len(few) <= KNOWN_SHINGLES:
         keys = F.broadcast(keys)
         # a window without a template shingle shares no minimum with any template
-        texts = texts.where(F.arrays_overlap("shingles", F.array(*map(F.lit, few)).cast("array<bigint>")))
-
-    windows = [_windows(k) for k in kinds]
-    if not windows:
-        windows = [F.expr("cast(array() as array<struct<kind:int,position:int,window:array<bigint>>>)")]
-    found = (texts.select("doc_id", "row", F.explode(F.concat(*windows)).alias("at")).select("doc_id", "row", "at.*")
-             .withColumn("key", F.explode(_band_keys(F.col("kind"), F.col("window")))).join(keys, "key")
-             .withColumn("containment", F.size(F.array_intersect("template", "window")) / F.size("template"))
-             .where(F.col("containment") >= share)
-             .select("doc_id", "license", "row", "containment", "position"))
-    for length in lengths:
-        short = templates.where(F.col("length") == length).drop("length")
-        found = found.unionByName(_short_notices(whole, short, length))
+        listed = F.array(*map(F.lit, few)).cast("array<bigint>")
+        near = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda at: F.array_contains(listed, F.get("shingles", at)))
+        telling = telling_words([r.words for r in templates.select("words").distinct().collect()], size, share)
+        if len(telling) <= SEARCHED_WORDS:
+            lower = F.lower("text")
+            texts = texts.where(reduce(Column.__or__, (lower.contains(word) for word in sorted(telling)), F.lit(False)))
+    # the texts are read and cut into words once for all lengths of templates
+    texts = saved(texts.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"), _words(F.col("text")).alias("words")))
+    found = _short_notices(texts, templates.limit(0), size)
+    if kinds:
+        windows = F.concat(*(_windows(k, near) for k in kinds))
+        found = (with_shingles(texts, size).where("shingles is not null").select("doc_id", "row", F.explode(windows).alias("at"))
+                 .select("doc_id", "row", "at.*").withColumn("key", F.explode(_band_keys(F.col("kind"), F.col("window")))).join(keys, "key")
+                 .withColumn("containment", F.size(F.array_intersect("template", "window")) / F.size("template"))
+                 .where(F.col("containment") >= share)
+                 .select("doc_id", "license", "row", "containment", "position"))
+    for n in lengths:
+        found = found.unionByName(_short_notices(texts, templates.where(length == n), n))
     return found.groupBy("doc_id", "license", "row").agg(
         F.max("containment").alias("containment"), F.min("position").alias("position")).select(
         "doc_id", "license", "containment", "position", "row")

@@ -192,6 +192,38 @@ def test_short_notices_and_families_of_licenses(spark):
     assert {r.position for r in found if r.doc_id in (1, 2, 4)} == {400}
 
 
+def test_license_notices_equal_a_search_through_all_windows(spark, monkeypatch):
+    choose = random.Random(8)
+    templates = [(f"L{n}", prose(700 + n, n)) for n in (1, 3, 5, 6, 9, 17, 40, 120)]
+    docs = []
+    for i in range(60):
+        words = prose(900 + i, choose.randint(0, 150)).split()
+        for _, text in choose.sample(templates, 2):
+            part = text.split()
+            if i % 3:  # a changed word may leave four fifths of the shingles
+                part[choose.randrange(len(part))] = "changed"
+            at = choose.randint(0, len(words))
+            words[at:at] = part
+        docs.append((i, " ".join(words)))
+    docs.append((99, f"{prose(5, 300_000)} {templates[6][1]} {prose(6, 100)}"))
+    runs = lambda words, k: {tuple(words[i : i + k]) for i in range(len(words) - k + 1)}
+    want = set()
+    for i, text in docs[:-1]:
+        words = text.split()
+        for name, template in templates:
+            k = min(5, len(template.split()))
+            wanted = runs(template.split(), k)
+            width = len(template.split())
+            if max((len(wanted & runs(words[at : at + width], k)) for at in range(len(words))), default=0) >= 0.8 * len(wanted):
+                want.add((i, name))
+    table = spark.createDataFrame(templates, "license string, text string")
+    for limit in (licenses.KNOWN_SHINGLES, 0):  # with and without the search for known shingles
+        monkeypatch.setattr(licenses, "KNOWN_SHINGLES", limit)
+        some = docs if limit else docs[:-1]
+        found = {(r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, some), table).collect()}
+        assert {f for f in found if f[0] != 99} == want and (not limit or (99, "L40") in found)
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
