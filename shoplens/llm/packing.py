@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .components import saved
 
@@ -27,6 +29,10 @@ from .components import saved
 #: filled, so larger groups waste less; a group needs about 100 bytes a piece.
 GROUP = 200_000
 
+#: ``tiktoken`` cannot split runs of about a million spaces; texts with runs of
+#: this many are encoded by the slower library.
+_MANY_SPACES = re.compile(r"\s{100000}")
+
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -50,16 +56,29 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text by the tokenizer file at ``path``."""
+    if _MANY_SPACES.search(text):
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype="<u4")
+    return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = 1024) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for the pieces of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer), end_id).astype("<u4")
                 start, end = 0, len(ids) % length or length
                 piece = 0
                 while start < len(ids):
@@ -124,6 +143,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = 1024, g
         part["offset"] = offset
         return part
 
-    lot = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    # at random, so that many equal rows do not meet in one group
+    lot = F.floor(F.rand(0) * groups).cast("long")
     return pieces.withColumn("lot", lot).groupBy("lot").applyInPandas(
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -113,21 +113,17 @@ def test_chunk_maps_compose_to_the_whole_count(chunk):
 def test_packing_places_every_token_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = [r for r in texts if r[0] not in (5, None, 15)] + [(1, "a<|endoftext|>\n\n  b")]
+    rows = texts + [(1, "a<|endoftext|>\n\n  b"), (2, "wide" + " " * 2_000_000 + "gap"), (4, "\n" * 1_500_000)]
     found = packing.pack(frame(spark, rows), path, group=50).collect()
-    pieces, places = defaultdict(dict), defaultdict(list)
+    places = defaultdict(list)
     for r in found:
-        pieces[r.doc_id][r.piece] = r
         places[r.sequence_id].append((r.offset, r.length))
+    want = []
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
-        start = 0
-        for nth in range(len(pieces[i])):
-            r = pieces[i][nth]
-            assert r.start == start and (nth == 0 or r.length == 1024)
-            assert r.ids_crc32 == zlib.crc32(ids[start : start + r.length].tobytes())
-            start += r.length
-        assert start == len(ids)
+        cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
+        want += [(i or -1, nth, a, b - a, zlib.crc32(ids[a:b].tobytes())) for nth, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    assert sorted((r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32) for r in found) == sorted(want)
     for parts in places.values():
         end = 0
         for offset, length in sorted(parts):
