@@ -1,8 +1,8 @@
 """Change capture: order inserts from the database change log become
-order messages.
+order messages, and all its changes keep a copy of the order table.
 
-Only INSERT row entries of the order table are kept; updates and deletes
-are ignored on purpose, so amounts stay gross at creation.
+Order messages come from INSERT row entries only; updates and deletes are
+ignored there on purpose, so amounts stay gross at creation.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.functions import text as ftx
 
 
@@ -54,3 +55,26 @@ def order_documents(entries: DataFrame, database: str = "shop", table: str = "or
     """Entries -> (entry_id, row_pos, value): the whole capture step."""
     kept = insert_entries(entries, database, table).select("entry_id", "rows").distinct()
     return cdc_documents(cdc_rows(kept))
+
+
+def order_changes(entries: DataFrame, columns: list[str] | None = None, database: str = "shop",
+                  table: str = "order_info") -> DataFrame:
+    """One row per changed order row: entry_id, row_pos, event_type and the
+    named ``columns`` (all by default) as text; null where the image has none.
+    Re-read entries give equal rows."""
+    kept = entries.where(
+        (F.col("entry_type") == F.lit("ROWDATA")) & (F.col("database_name") == F.lit(database))
+        & (F.col("table_name") == F.lit(table)) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    images = kept.select("entry_id", "event_type", F.posexplode("rows").alias("row_pos", "image"))
+    value = lambda name: F.get(F.filter("image", lambda c: c["name"] == name), F.lit(0))["value"]
+    return images.select("entry_id", "row_pos", "event_type",
+                         *(value(c).alias(c) for c in columns or schemas.ORDER_ROW_COLUMNS))
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last change of every id: largest entry_id, then row_pos.  Partial
+    maximums run before the shuffle, so an order changed very often sends one
+    row per task."""
+    rest = [c for c in changes.columns if c not in ("entry_id", "row_pos", "id")]
+    last = changes.groupBy("id").agg(F.max(F.struct("entry_id", "row_pos", *rest)).alias("last"))
+    return last.select("id", "last.*")

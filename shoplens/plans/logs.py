@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators import logs
 from shoplens.sources import sinks, tables
-from shoplens.workspace import new_run_dir
+from shoplens.workspace import input_batch, new_run_dir
 
 
 # The archive is written clustered by folder and then request, so a busy day
@@ -58,48 +58,65 @@ def log_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_reject_report(rejected)
 
 
-def write_ingest_outputs(spark: SparkSession, result_path: str, out_dir: str) -> None:
+def write_ingest_outputs(spark: SparkSession, result_path: str, out_dir: str, batch: str) -> None:
     """From a written ingest result, write the archive, the topics and the
     quarantine.  Reading the written result (not recomputing the parse)
     keeps the three writes consistent and cuts the lineage."""
     result = sinks.read_served(spark, result_path, schemas.STORED_REQUESTS)
     valid = result.where(F.col("reject_reason").isNull())
-    sinks.write_archive(valid, f"{out_dir}/archive", cluster_by=ARCHIVE_CLUSTER)
-    sinks.write_topic_files(valid, f"{out_dir}/topics", cluster_by=TOPIC_CLUSTER)
-    sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
+    sinks.write_archive(valid, f"{out_dir}/archive", batch, cluster_by=ARCHIVE_CLUSTER)
+    sinks.write_topic_files(valid, f"{out_dir}/topics", batch, cluster_by=TOPIC_CLUSTER)
+    sinks.write_quarantine(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch)
 
 
-def log_ingest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_ingest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     batch: str | None = None) -> DataFrame:
     """Ingest captured requests in one batch.
 
     Writes ``out_dir/result`` (every request with its outcome),
     ``out_dir/archive`` (one JSON line per valid log, by log_date and
     log_type), ``out_dir/topics`` (valid logs per topic, unkeyed) and
-    ``out_dir/quarantine`` (rejected requests with bodies and reasons).  Returns the
-    result read back.
+    ``out_dir/quarantine`` (rejected requests with bodies and reasons).
+    Returns this batch's result read back.
+
+    ``batch`` names the input, by default after ``data_dir``.  Ingesting a
+    batch again replaces its own output only, so several batches of a day can
+    share ``out_dir``, whatever is retried.
     """
-    out_dir = out_dir or new_run_dir(spark, "log-ingest")
+    out_dir, batch = out_dir or new_run_dir(spark, "log-ingest"), batch or input_batch(data_dir)
     result = ingested(spark, data_dir).select(*logs.STORED_COLUMNS)
-    result.write.mode("overwrite").parquet(f"{out_dir}/result")
-    write_ingest_outputs(spark, f"{out_dir}/result", out_dir)
-    return sinks.read_served(spark, f"{out_dir}/result", schemas.INGESTED_REQUESTS)
+    path = f"{out_dir}/result/batch={batch}"
+    result.write.mode("overwrite").parquet(path)
+    write_ingest_outputs(spark, path, out_dir, batch)
+    return sinks.read_served(spark, path, schemas.INGESTED_REQUESTS)
+
+
+def _stamped_once(spark: SparkSession, data_dir: str, out_dir: str, batch: str) -> DataFrame:
+    """Valid logs, written before they are sorted into folders: the sort samples
+    its input first, which would stamp every log twice."""
+    path = f"{out_dir}/stamped/batch={batch}"
+    ingested(spark, data_dir).where(F.col("reject_reason").isNull()).select(*logs.STORED_COLUMNS) \
+        .write.mode("overwrite").parquet(path)
+    return sinks.read_served(spark, path, schemas.STORED_REQUESTS)
 
 
-def raw_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    batch: str | None = None) -> DataFrame:
     """Archive every stamped log as a JSON line by receive date and type;
-    returns the archive read back."""
-    out_dir = out_dir or new_run_dir(spark, "log-archive")
-    valid = ingested(spark, data_dir).where(F.col("reject_reason").isNull())
-    sinks.write_archive(valid, f"{out_dir}/archive", cluster_by=ARCHIVE_CLUSTER)
+    returns the archive read back.  ``batch`` as in ``log_ingest_batch``."""
+    out_dir, batch = out_dir or new_run_dir(spark, "log-archive"), batch or input_batch(data_dir)
+    valid = _stamped_once(spark, data_dir, out_dir, batch)
+    sinks.write_archive(valid, f"{out_dir}/archive", batch, cluster_by=ARCHIVE_CLUSTER)
     return sinks.read_archive(spark, f"{out_dir}/archive")
 
 
-def topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               batch: str | None = None) -> DataFrame:
     """Publish routed logs to their topics as text files; returns both
-    topics read back."""
-    out_dir = out_dir or new_run_dir(spark, "log-topics")
-    valid = ingested(spark, data_dir).where(F.col("reject_reason").isNull())
-    sinks.write_topic_files(valid, f"{out_dir}/topics", cluster_by=TOPIC_CLUSTER)
+    topics read back.  ``batch`` as in ``log_ingest_batch``."""
+    out_dir, batch = out_dir or new_run_dir(spark, "log-topics"), batch or input_batch(data_dir)
+    valid = _stamped_once(spark, data_dir, out_dir, batch)
+    sinks.write_topic_files(valid, f"{out_dir}/topics", batch, cluster_by=TOPIC_CLUSTER)
     return sinks.read_topic_files(spark, f"{out_dir}/topics")
 
 

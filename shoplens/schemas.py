@@ -118,6 +118,12 @@ ORDER_TABLE = _struct(
     ]
 )
 
+# Columns of the shop's order table, all text.
+ORDER_ROW_COLUMNS = [*(c for _, c in ORDER_KEYS), "activity_reduce_amount"]
+# The last change of every order, as the mirrored table keeps it.
+ORDER_MIRROR = _struct(("id", _S), ("entry_id", _L), ("row_pos", _I), ("event_type", _S),
+                       *((c, _S) for c in ORDER_ROW_COLUMNS if c != "id"), ("part", _I))
+
 # Result of the collector ingest, one row per request.
 INGESTED_REQUESTS = _struct(
     ("request_id", _L), ("received_at", _TS), ("value", _S), ("topic", _S),

@@ -80,30 +80,31 @@ def read_served_if_present(spark: SparkSession, path: str, schema: T.StructType,
         raise
 
 
-def write_archive(logs: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
-    """Raw log archive: one JSON log per line, folders by log_date and log_type.
+def write_archive(logs: DataFrame, path: str, batch: str, cluster_by: list[str] | None = None) -> None:
+    """Raw log archive: one JSON log per line, folders by log_date, log_type
+    and the input batch the logs came in.
 
     Every row is a line, so two requests with the same text give two lines.
-    The (log_date, log_type) folders present in ``logs`` are replaced and
-    others kept, so a retried or repeated run leaves the same archive.
+    A repeated run replaces only what its own batch wrote, so it leaves the
+    same archive, and other batches of the same day stay.
     ``cluster_by`` (columns of ``logs``, starting with log_date and
     log_type) range-partitions the rows first, so each task writes into one
     or two folders instead of all of them.
     """
-    overwrite_partitions(clustered(logs, cluster_by).select("value", "log_date", "log_type"),
-                         path, ["log_date", "log_type"], fmt="text")
+    of_batch = clustered(logs, cluster_by).select("value", "log_date", "log_type", F.lit(batch).alias("batch"))
+    overwrite_partitions(of_batch, path, ["log_date", "log_type", "batch"], fmt="text")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).text(path).select("log_date", "log_type", "value")
 
 
-def write_topic_files(messages: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
-    """Publish logs, unkeyed, as text files in a folder per topic and log_date.
-    The folders present in ``messages`` are replaced and others kept, so a
-    repeated run publishes no log twice."""
-    overwrite_partitions(clustered(messages, cluster_by).select("value", "topic", "log_date"),
-                         path, ["topic", "log_date"], fmt="text")
+def write_topic_files(messages: DataFrame, path: str, batch: str, cluster_by: list[str] | None = None) -> None:
+    """Publish logs, unkeyed, as text files in a folder per topic, log_date and
+    input batch.  A repeated run replaces only its own batch's folders, so it
+    publishes no log twice and other batches of the same day stay."""
+    of_batch = clustered(messages, cluster_by).select("value", "topic", "log_date", F.lit(batch).alias("batch"))
+    overwrite_partitions(of_batch, path, ["topic", "log_date", "batch"], fmt="text")
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
@@ -116,11 +117,11 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
         .option("kafka.bootstrap.servers", bootstrap_servers).save()
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
+def write_quarantine(rejected: DataFrame, path: str, batch: str) -> None:
     """Rejected input of a batch run kept whole, with its reason, for
-    inspection or replay.  A rerun replaces it, as it replaces the result
-    the rejects come from."""
-    rejected.write.mode("overwrite").parquet(path)
+    inspection or replay.  A rerun replaces the rejects of its own input batch
+    and keeps others."""
+    rejected.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def write_message_quarantine(rejected: DataFrame, path: str) -> None:

@@ -368,15 +368,16 @@ def start_log_ingest(requests: DataFrame, out_dir: str, checkpoint_dir: str,
 def start_ingest_outputs(spark: SparkSession, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str = "5 seconds") -> list[StreamingQuery]:
     """Stage two: from the result table, the archive (text by log_date and
-    log_type), the topics (text by topic) and the quarantine."""
+    log_type), the topics (text by topic and log_date) and the quarantine."""
     result = spark.readStream.schema(schemas.STORED_REQUESTS).parquet(f"{out_dir}/result")
-    valid = result.where(F.col("reject_reason").isNull())
+    # the same folders as the batch ingest writes, so both can share them
+    valid = result.where(F.col("reject_reason").isNull()).withColumn("batch", F.lit("stream"))
     opts = dict(available_now=available_now, processing_time=processing_time)
     return [
-        sinks.stream_files(valid.select("value", "log_date", "log_type"), f"{out_dir}/archive",
-                           _ckpt(checkpoint_dir, "archive"), ["log_date", "log_type"], fmt="text", **opts),
-        sinks.stream_files(valid.select("value", "topic"), f"{out_dir}/topics",
-                           _ckpt(checkpoint_dir, "topics"), ["topic"], fmt="text", **opts),
+        sinks.stream_files(valid.select("value", "log_date", "log_type", "batch"), f"{out_dir}/archive",
+                           _ckpt(checkpoint_dir, "archive"), ["log_date", "log_type", "batch"], fmt="text", **opts),
+        sinks.stream_files(valid.select("value", "topic", "log_date", "batch"), f"{out_dir}/topics",
+                           _ckpt(checkpoint_dir, "topics"), ["topic", "log_date", "batch"], fmt="text", **opts),
         sinks.stream_files(result.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine",
                            _ckpt(checkpoint_dir, "quarantine"), **opts),
     ]

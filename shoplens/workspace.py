@@ -8,6 +8,7 @@ registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +34,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def input_batch(data_dir: str) -> str:
+    """A name for the input in ``data_dir``: the same for every run over it."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 @contextmanager
 def reused(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on executor disks while several writes read it, so its

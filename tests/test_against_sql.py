@@ -43,6 +43,8 @@ CASES = {
     "tag_log_type": (logs.tag_log_type, logs.LOG_LINE_TYPES_SQL),
     "log_reject_report": (logs.log_reject_report, logs.REJECTED_REQUESTS_PER_DAY_SQL),
     "cdc_inserts": (cdc.cdc_inserts, cdc.ORDER_INSERT_ENTRIES_SQL),
+    "order_table_mirror": (cdc.order_table_mirror, cdc.CURRENT_ORDERS_SQL),
+    "order_status_breakdown": (cdc.order_status_breakdown, cdc.ORDERS_PER_DAY_AND_STATUS_SQL),
     "warehouse_day_scan": (warehouse.warehouse_day_scan, warehouse.SALE_DETAIL_ON_DAY_SQL),
     "sale_detail_projection": (warehouse.sale_detail_projection, warehouse.TYPED_SALE_DETAIL_SQL),
     "sale_detail_export": (warehouse.sale_detail_export, warehouse.TYPED_SALE_DETAIL_ON_DAY_SQL),
