@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 OPEN_OBJECT = T.MapType(T.StringType(), T.VariantType())
 
 
@@ -58,6 +60,13 @@ def parse_open_object(text: Column) -> Column:
     return _only_object(text, OPEN_OBJECT)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Accept objects that name a key twice, as JSON allows; the last value
+    counts.  Left alone where the session sets the option itself."""
+    if not spark.conf.get(REPEATED_KEYS, None):
+        spark.conf.set(REPEATED_KEYS, "true")
+
+
 def string_member(obj: Column, key: str) -> Column:
     """Member ``key`` of an open object when it is a JSON string, else null."""
     v = F.element_at(obj, F.lit(key))

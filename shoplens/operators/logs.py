@@ -49,6 +49,7 @@ def ingest(requests: DataFrame) -> DataFrame:
     ('no_log' or 'invalid_json'), plus ``log`` (the decoded text),
     ``is_object`` and the ``body`` of rejected requests.
     """
+    fj.allow_repeated_keys(requests.sparkSession)
     logs = requests.select("request_id", "received_at", "body", _log_text().alias("log"))
     with_obj = fj.with_parsed(logs, "_obj", fj.parse_open_object(F.col("log")))
     is_object = F.col("_obj").isNotNull()

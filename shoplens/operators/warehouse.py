@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import text as ftx
+from shoplens.operators import orders
 
 # Stored text columns and the type each is cast to for export.
 SALE_DETAIL_CASTS = {
@@ -32,3 +33,27 @@ def sale_detail_projection(sales: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return sales.select(*cols)
+
+
+def category_sales_daily(sales: DataFrame) -> DataFrame:
+    """Units, amount and buyers per day at four levels: the whole day (0) and
+    one row per category of each of the three levels.
+
+    Ids are null below a row's level.  A null id in the data is a category of
+    its own at its level; ``level`` tells it from a subtotal.  Rows equal in
+    day, SKU and user are one sale.  Sales are added up per buyer first, so the
+    four levels are computed from one row per day, category and buyer.
+    """
+    amount = ftx.numeral_value(F.col("order_amount"), ftx.DECIMAL_NUMERAL, ftx.AMOUNT_DECIMAL, trim=True)
+    ids = [f"category{i}_id" for i in (1, 2, 3)]
+    once = sales.select("dt", "sku_id", "user_id", *(F.col(f"sku_{c}").alias(c) for c in ids), "sku_num",
+                        amount.alias("amount")).distinct()
+    bought = once.groupBy("dt", *ids, "user_id").agg(F.sum("sku_num").alias("units"), F.sum("amount").alias("amount"))
+    levels = F.array(*(F.struct(F.lit(n).alias("level"), *(F.when(F.lit(i < n), F.col(c)).alias(c) for i, c in enumerate(ids)))
+                       for n in range(4)))
+    # one row per buyer again, so that counting rows counts buyers
+    buyers = (bought.select("dt", "user_id", "units", "amount", F.inline(levels)).groupBy("dt", "level", *ids, "user_id")
+              .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount")))
+    return buyers.groupBy("dt", "level", *ids).agg(
+        F.sum("units").alias("units"), F.coalesce(orders.cents(F.sum("amount")), F.lit(0.0)).alias("amount"),
+        F.count(F.lit(1)).alias("buyers"))

@@ -45,9 +45,14 @@ def launches(spark: SparkSession, data_dir: str, tz: str = "UTC", distinct: bool
     return activity.valid_launches(parsed_startups(spark, data_dir, distinct), tz)
 
 
-def startup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed startup messages with reject reasons, one row per message."""
-    return activity.startup_records(tables.distinct_messages(startup_messages(spark, data_dir)))
+def startup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed startup messages with reject reasons, one row per message.
+
+    Written to ``out_dir/records`` and read back; ``out_dir/quarantine`` keeps
+    the rejected messages with their text."""
+    out_dir = out_dir or new_run_dir(spark, "startup-records")
+    parsed = parsed_startups(spark, data_dir, distinct=True)
+    return sinks.write_records(parsed, out_dir).select(*activity.STARTUP_RECORD_COLUMNS)
 
 
 def startup_time_buckets(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -151,6 +156,19 @@ def daily_active_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select(*schemas.FIRST_STARTUP_COLUMNS)
 
 
+def write_new_devices(spark: SparkSession, daily_active_dir: str, target: str) -> None:
+    """From the daily-active table, write every device under the date of its
+    first launch ever, so that a day's new devices are one partition.
+
+    The whole table is replaced: a launch that arrives late can move a device
+    to an earlier date, also out of a date without other new devices.
+    """
+    served = sinks.read_served(spark, daily_active_dir, schemas.FIRST_STARTUP)
+    first = served.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    sinks.clustered(first, ["first_date", "mid"]).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("first_date").parquet(target)
+
+
 def daily_active_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         tz: str = "UTC") -> DataFrame:
     """Resume daily-active recording after a stop.

@@ -32,9 +32,15 @@ def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.valid_orders(typed_orders(spark, data_dir))
 
 
-def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order messages with reject reasons, one row per message."""
-    return orders.order_records(tables.distinct_messages(order_messages(spark, data_dir)))
+def order_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed order messages with reject reasons, one row per message.
+
+    Written to ``out_dir/records`` and read back; ``out_dir/quarantine`` keeps
+    the rejected messages with their text."""
+    out_dir = out_dir or new_run_dir(spark, "order-records")
+    typed = typed_orders(spark, data_dir, distinct=True)
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    return sinks.write_records(typed.withColumn("value", text), out_dir).select(*orders.ORDER_RECORD_COLUMNS)
 
 
 def order_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

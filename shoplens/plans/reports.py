@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import time as ft
@@ -11,6 +12,7 @@ from shoplens.plans import DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from shoplens.plans import activity as activity_jobs
 from shoplens.plans import orders as order_jobs
 from shoplens.sources import sinks, tables
+from shoplens.workspace import new_run_dir
 
 
 def daily_totals(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -66,13 +68,30 @@ def daily_reports_backfill(spark: SparkSession, data_dir: str, first_day: str =
 # one-day figure then reads one or two date partitions and parses no JSON.
 
 def served_daily_totals(spark: SparkSession, daily_active_dir: str, order_table_dir: str,
-                        day: str = DEFAULT_DAY) -> DataFrame:
-    """The day's three tiles from the served tables.  The order amount reads
-    one create_date partition; active and new devices read the daily-active
-    table, one row per device and day."""
-    first = sinks.read_served(spark, daily_active_dir, schemas.FIRST_STARTUP)
+                        new_devices_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The day's three tiles, each from one partition of a served table: the
+    daily-active table, the new devices by date (``activity.write_new_devices``)
+    and the order table."""
+    ft.check_day(day)
+    active = sinks.read_served(spark, daily_active_dir, schemas.FIRST_STARTUP).where(F.col("log_date") == F.lit(day))
+    new = sinks.read_served(spark, new_devices_dir, schemas.NEW_DEVICES).where(F.col("first_date") == F.lit(day))
     placed = sinks.read_served(spark, order_table_dir, schemas.ORDER_TABLE)
-    return reports.daily_totals(first, placed, day)
+    values = [active.agg(F.count(F.lit(1)).cast("double").alias("value")), new.agg(F.count(F.lit(1)).cast("double").alias("value")),
+              orders.order_amount_total(placed, day).select(F.col("amount").alias("value"))]
+    tiles = [value.select(F.lit(key).alias("id"), F.lit(name).alias("name"), "value")
+             for (key, name), value in zip(reports.TILES, values)]
+    return tiles[0].unionByName(tiles[1]).unionByName(tiles[2])
+
+
+def refreshed_daily_totals(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
+                           out_dir: str | None = None) -> DataFrame:
+    """Build the served tables from the whole topic history, then read the
+    day's tiles from them as a dashboard refresh does."""
+    out_dir = out_dir or new_run_dir(spark, "served")
+    activity_jobs.daily_active_batch(spark, data_dir, out_dir=f"{out_dir}/daily_active")
+    order_jobs.orders_batch_rebuild(spark, data_dir, out_dir=f"{out_dir}/orders")
+    activity_jobs.write_new_devices(spark, f"{out_dir}/daily_active/table", f"{out_dir}/new_devices")
+    return served_daily_totals(spark, f"{out_dir}/daily_active/table", f"{out_dir}/orders/table", f"{out_dir}/new_devices", day)
 
 
 def served_dau_hours_vs_yesterday(spark: SparkSession, daily_active_dir: str,

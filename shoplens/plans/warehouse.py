@@ -44,6 +44,11 @@ def sale_detail_export(spark: SparkSession, data_dir: str, day: str = DEFAULT_DA
     return back.where(F.col("dt") == F.lit(day)).select(*schemas.SALE_DETAIL_COLUMNS)
 
 
+def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and buyers per day for each category, with subtotals."""
+    return warehouse.category_sales_daily(sale_detail(spark, data_dir))
+
+
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their names.  Used to check the jobs.
 
@@ -69,3 +74,15 @@ FROM sale_detail_daycount
 TYPED_SALE_DETAIL_SQL = _TYPED_SALE_DETAIL
 
 TYPED_SALE_DETAIL_ON_DAY_SQL = _TYPED_SALE_DETAIL + " WHERE dt = '2024-03-01'"
+
+SALES_PER_CATEGORY_LEVEL_SQL = "WITH sales AS (SELECT DISTINCT * FROM (" + _TYPED_SALE_DETAIL + r""")), priced AS (
+    SELECT *, order_amount::DECIMAL(30, 8) AS amount FROM sales
+)
+SELECT dt, CASE grouping(sku_category1_id, sku_category2_id, sku_category3_id)
+               WHEN 7 THEN 0 WHEN 3 THEN 1 WHEN 1 THEN 2 ELSE 3 END AS level,
+       sku_category1_id AS category1_id, sku_category2_id AS category2_id, sku_category3_id AS category3_id,
+       sum(sku_num)::BIGINT AS units, coalesce(round(sum(amount), 2), 0)::DOUBLE AS amount, count(DISTINCT user_id) AS buyers
+FROM priced
+GROUP BY GROUPING SETS ((dt), (dt, sku_category1_id), (dt, sku_category1_id, sku_category2_id),
+                        (dt, sku_category1_id, sku_category2_id, sku_category3_id))
+"""

@@ -83,6 +83,24 @@ STARTUP_WIRE = _struct(
 # Keys that the event counts read from an event log.
 EVENT_WIRE = _struct(("evid", _S), ("ts", T.VariantType()))
 
+# Keys of an event log that the action table keeps.
+ACTION_WIRE = _struct(
+    ("type", _S), ("mid", _S), ("uid", _S), ("os", _S), ("appid", _S), ("area", _S), ("evid", _S),
+    ("pgid", T.VariantType()), ("npgid", T.VariantType()), ("itemid", T.VariantType()), ("ts", T.VariantType()),
+)
+ACTION_COLUMNS = ["kafka_partition", "kafka_offset", "log_date", "log_type", "mid", "uid", "os", "appid", "area",
+                  "evid", "pgid", "npgid", "itemid", "ts", "launch_ts", "ch", "vs"]
+ACTION_TABLE = _struct(*[
+    (c, {"kafka_partition": _I, **dict.fromkeys(["kafka_offset", "pgid", "npgid", "itemid", "ts", "launch_ts"], _L)}.get(c, _S))
+    for c in ACTION_COLUMNS])
+
+# Stored topic messages, partitioned by topic and publish_date.
+TOPIC_HISTORY = _struct(("topic", _S), ("kafka_partition", _I), ("kafka_offset", _L), ("value", _S),
+                        ("published_at", _TS), ("publish_date", _S))
+
+# Every device on the date of its first launch ever, partitioned by that date.
+NEW_DEVICES = _struct(("mid", _S), ("first_date", _S))
+
 # Order message keys (camelCase, all text) and the snake_case column each fills.
 ORDER_KEYS = [
     ("id", "id"), ("userId", "user_id"), ("provinceId", "province_id"),

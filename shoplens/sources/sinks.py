@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import time as ft
+from shoplens.sources.tables import MESSAGE_COLUMNS
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -131,6 +132,16 @@ def write_message_quarantine(rejected: DataFrame, path: str) -> None:
     overwrite_partitions(dated, path, ["publish_date"])
 
 
+def write_records(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write typed topic messages to ``out_dir/records`` and, from there, the
+    rejected ones to ``out_dir/quarantine``; returns the records read back."""
+    records.write.mode("overwrite").parquet(f"{out_dir}/records")
+    written = records.sparkSession.read.schema(records.schema).parquet(f"{out_dir}/records")
+    rejected = written.where(F.col("reject_reason").isNotNull())
+    write_message_quarantine(rejected.select(*MESSAGE_COLUMNS, "reject_reason"), f"{out_dir}/quarantine")
+    return written
+
+
 def stream_files(stream: DataFrame, path: str, checkpoint: str,
                  partition_by: list[str] | None = None, fmt: str = "parquet",
                  options: dict | None = None, available_now: bool = True,

@@ -108,59 +108,63 @@ def start_daily_active(messages: DataFrame, table_dir: str, quarantine_dir: str,
     ]
 
 
-RECENT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
+FILTER_COUNTS = T.StructType([T.StructField(c, T.LongType()) for c in ("batch_id", "rows_in", "rows_out", "rows_late")])
 
 
-def filter_counts(query: StreamingQuery) -> dict[str, int]:
-    """Rows in, out and dropped as late by the seen-device filter, summed
-    over the micro-batches of this run of ``query``.
+def filter_counts(query: StreamingQuery, every_seconds: float = 1) -> list[tuple[int, int, int, int]]:
+    """Wait for ``query`` to end; return (batch_id, rows_in, rows_out,
+    rows_late) of its seen-device filter for every micro-batch of this run.
 
-    A query keeps only its most recent progress reports (100 by default).
-    When that buffer is full, earlier batches may be gone, so this raises
-    instead of returning a partial sum; a long-running query should pass
-    each batch's observed counts to monitoring as they are reported.
+    ``rows_in`` counts all valid launches, those dropped as late included.  A
+    query keeps only its last progress reports (100 by default), so they are
+    gathered while it runs, more often than that many batches can pass.
     """
-    progress = query.recentProgress
-    spark = SparkSession.getActiveSession()
-    retained = int(spark.conf.get(RECENT_PROGRESS, "100")) if spark else 100
-    if len(progress) >= retained:
-        raise RuntimeError(f"{len(progress)} progress reports retained ({RECENT_PROGRESS}); "
-                           "earlier micro-batches may be missing from the counts")
-    totals = {"rows_in": 0, "rows_out": 0, "rows_late": 0}
-    for p in progress:
-        observed = p.observedMetrics or {}
-        if "filter_in" in observed:
-            totals["rows_in"] += int(observed["filter_in"]["rows_in"] or 0)
-        if "filter_out" in observed:
-            totals["rows_out"] += int(observed["filter_out"]["rows_out"] or 0)
-        totals["rows_late"] += sum(int(s.numRowsDroppedByWatermark or 0) for s in p.stateOperators)
-    return totals
+    found: dict[int, tuple[int, int, int, int]] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(every_seconds)
+        for p in query.recentProgress:
+            observed = p.observedMetrics or {}
+            count = lambda name, column: int(observed[name][column] or 0) if name in observed else 0
+            late = sum(int(s.numRowsDroppedByWatermark or 0) for s in p.stateOperators)
+            row = (p.batchId, count("filter_in", "rows_in") + late, count("filter_out", "rows_out"), late)
+            # a trigger without data reports its batch again, with nothing in it
+            found[p.batchId] = max(found.get(p.batchId, row), row)
+    return [found[i] for i in sorted(found)]
 
 
 def startup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.topic_messages(tables.stream_table(spark, data_dir, "app_log_messages"), "app_startup")
 
 
+def run_daily_active(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Run the daily-active stream over the startup topic until caught up, and
+    add its filter's counts per micro-batch to ``out_dir/filter_counts``."""
+    table, quarantine = start_daily_active(startup_stream(spark, data_dir), f"{out_dir}/table",
+                                           f"{out_dir}/quarantine", f"{out_dir}/_checkpoints")
+    counts = spark.createDataFrame(filter_counts(table), FILTER_COUNTS)
+    counts.coalesce(1).write.mode("append").parquet(f"{out_dir}/filter_counts")
+    _run([quarantine])
+
+
 def daily_active_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily-active stream over the startup topic until caught up;
-    return the serving table read back."""
+    return the serving table read back.  ``out_dir/filter_counts`` tells how
+    many launches were dropped as late."""
     out_dir = out_dir or new_run_dir(spark, "daily-active-stream")
-    _run(start_daily_active(startup_stream(spark, data_dir), f"{out_dir}/table",
-                            f"{out_dir}/quarantine", f"{out_dir}/_checkpoints"))
+    run_daily_active(spark, data_dir, out_dir)
     return sinks.read_served(spark, f"{out_dir}/table", schemas.FIRST_STARTUP) \
         .select(*schemas.FIRST_STARTUP_COLUMNS)
 
 
 def startup_filter_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily-active stream and report (rows_in, rows_out, rows_late)
-    of its seen-device filter, summed over micro-batches."""
+    of its seen-device filter, summed over the micro-batches of all runs into
+    ``out_dir``."""
     out_dir = out_dir or new_run_dir(spark, "startup-filter-counts")
-    queries = start_daily_active(startup_stream(spark, data_dir), f"{out_dir}/table",
-                                 f"{out_dir}/quarantine", f"{out_dir}/_checkpoints")
-    _run(queries)
-    c = filter_counts(queries[0])
-    return spark.createDataFrame([(c["rows_in"], c["rows_out"], c["rows_late"])],
-                                 "rows_in bigint, rows_out bigint, rows_late bigint")
+    run_daily_active(spark, data_dir, out_dir)
+    counts = spark.read.schema(FILTER_COUNTS).parquet(f"{out_dir}/filter_counts")
+    return counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows_in", "rows_out", "rows_late")))
 
 
 # -- running counts -------------------------------------------------------------

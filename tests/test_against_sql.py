@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import activity, cdc, logs, orders, reports, warehouse
+from shoplens.plans import activity, cdc, logs, orders, reports, users, warehouse
+from shoplens.streaming import history
 from shoplens.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -45,6 +46,12 @@ CASES = {
     "cdc_inserts": (cdc.cdc_inserts, cdc.ORDER_INSERT_ENTRIES_SQL),
     "order_table_mirror": (cdc.order_table_mirror, cdc.CURRENT_ORDERS_SQL),
     "order_status_breakdown": (cdc.order_status_breakdown, cdc.ORDERS_PER_DAY_AND_STATUS_SQL),
+    "topic_history_stream": (history.topic_history_stream, history.TOPIC_HISTORY_SQL),
+    "action_table_rebuild": (users.action_table_rebuild, users.ACTIONS_WITH_LAUNCH_SQL),
+    "device_retention": (users.device_retention, users.RETURNING_DEVICES_SQL),
+    "daily_user_conversion": (users.daily_user_conversion, users.CONVERTED_USERS_PER_DAY_SQL),
+    "category_sales_daily": (warehouse.category_sales_daily, warehouse.SALES_PER_CATEGORY_LEVEL_SQL),
+    "served_daily_totals": (reports.refreshed_daily_totals, reports.DAY_TILES_SQL),
     "warehouse_day_scan": (warehouse.warehouse_day_scan, warehouse.SALE_DETAIL_ON_DAY_SQL),
     "sale_detail_projection": (warehouse.sale_detail_projection, warehouse.TYPED_SALE_DETAIL_SQL),
     "sale_detail_export": (warehouse.sale_detail_export, warehouse.TYPED_SALE_DETAIL_ON_DAY_SQL),

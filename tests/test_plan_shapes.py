@@ -9,14 +9,14 @@ import re
 
 import pytest
 
-from shoplens.plans import activity, cdc, logs, orders, reports, warehouse
+from shoplens.plans import activity, cdc, logs, orders, reports, users, warehouse
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
 
 
 def _jobs():
-    for module in (activity, cdc, logs, orders, reports, warehouse):
+    for module in (activity, cdc, logs, orders, reports, users, warehouse):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from shoplens import schemas
 from shoplens.operators import orders as order_ops
 from shoplens.plans import activity, orders, reports
 from shoplens.streaming import jobs
@@ -30,12 +33,13 @@ def _served_tables(spark, data_dir, tmp_path):
     placed = str(tmp_path / "orders")
     activity.daily_active_batch(spark, data_dir, out_dir=daily)
     orders.orders_batch_rebuild(spark, data_dir, out_dir=placed)
+    activity.write_new_devices(spark, f"{daily}/table", str(tmp_path / "new"))
     return f"{daily}/table", f"{placed}/table"
 
 
 def test_served_reports_equal_raw_reports(spark, sf001, tmp_path):
     daily, placed = _served_tables(spark, sf001, tmp_path)
-    assert _rows(reports.served_daily_totals(spark, daily, placed, DAY)) == \
+    assert _rows(reports.served_daily_totals(spark, daily, placed, str(tmp_path / "new"), DAY)) == \
         _rows(reports.daily_totals(spark, sf001, DAY))
     assert _rows(reports.served_dau_hours_vs_yesterday(spark, daily, DAY)) == \
         _rows(reports.dau_hours_vs_yesterday(spark, sf001, DAY))
@@ -45,7 +49,7 @@ def test_served_reports_equal_raw_reports(spark, sf001, tmp_path):
 
 def test_served_reports_on_odd_rows(spark, odd, tmp_path):
     daily, placed = _served_tables(spark, odd, tmp_path)
-    assert _rows(reports.served_daily_totals(spark, daily, placed, DAY)) == \
+    assert _rows(reports.served_daily_totals(spark, daily, placed, str(tmp_path / "new"), DAY)) == \
         _rows(reports.daily_totals(spark, odd, DAY))
     assert _rows(reports.served_amount_hours_vs_yesterday(spark, placed, DAY)) == \
         _rows(orders.amount_hours_vs_yesterday(spark, odd, DAY))
@@ -70,3 +74,19 @@ def test_serving_table_format_and_options_are_parameters(spark, sf001, tmp_path)
     assert as_orc == as_parquet
     assert as_json == as_parquet
     assert list((tmp_path / "json" / "table").glob("log_date=*/*.json.gz"))
+
+
+def test_tiles_read_one_partition_of_each_table_and_follow_late_launches(spark, sf001, tmp_path):
+    daily, placed = _served_tables(spark, sf001, tmp_path)
+    new = str(tmp_path / "new")
+    for day in ("2024-02-19", "2024-02-29", "2024-03-19", "2030-01-01"):
+        tiles = reports.served_daily_totals(spark, daily, placed, new, day)
+        assert _rows(tiles) == _rows(reports.daily_totals(spark, sf001, day))
+        filters = _partition_filters(tiles)
+        assert len(filters) >= 3 and all(day in f for f in filters)
+    # a device of a later date turns out to have launched before all others
+    first = spark.read.schema(schemas.FIRST_STARTUP).parquet(daily).where("log_date = '2024-03-19'").limit(1)
+    mid = first.first()["mid"]
+    first.withColumn("log_date", F.lit("2024-01-01")).write.mode("append").partitionBy("log_date").parquet(daily)
+    activity.write_new_devices(spark, daily, new)
+    assert [r["first_date"] for r in spark.read.schema(schemas.NEW_DEVICES).parquet(new).where(F.col("mid") == mid).collect()] == ["2024-01-01"]

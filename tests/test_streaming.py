@@ -58,15 +58,16 @@ def test_daily_active_stream_across_restarts(spark, tmp_path):
         queries = jobs.start_daily_active(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt")
         for q in queries:
             q.awaitTermination()
-        for k, v in jobs.filter_counts(queries[0]).items():
-            counts[k] += v
+        for _, *batch_counts in jobs.filter_counts(queries[0]):
+            for k, v in zip(counts, batch_counts):
+                counts[k] += v
     table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).collect()
     pairs = sorted((r["log_date"], r["mid"]) for r in table)
     assert pairs == [("2024-01-01", "m1"), ("2024-01-01", "m2"), ("2024-01-01", "m3"),
                      ("2024-01-02", "m1"), ("2024-01-02", "m4")]
     assert counts["rows_out"] == 5
     assert counts["rows_late"] == 1
-    assert counts["rows_in"] == 8
+    assert counts["rows_in"] == 9
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r["kafka_offset"], r["reject_reason"]) for r in quarantine] == [(10, "invalid_json")]
 
@@ -163,8 +164,9 @@ def test_daily_active_stream_hot_device(spark, tmp_path):
         queries = jobs.start_daily_active(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt")
         for q in queries:
             q.awaitTermination()
-        for k, v in jobs.filter_counts(queries[0]).items():
-            counts[k] += v
+        for _, *batch_counts in jobs.filter_counts(queries[0]):
+            for k, v in zip(counts, batch_counts):
+                counts[k] += v
     table = sinks.read_served(spark, f"{out}/table", schemas.FIRST_STARTUP).collect()
     assert sorted((r["log_date"], r["mid"]) for r in table) == [("2024-01-01", "cold"),
                                                                 ("2024-01-01", "hot")]
@@ -195,11 +197,25 @@ def test_daily_active_state_is_released_as_the_watermark_moves(spark, tmp_path):
     assert table == 7
 
 
-def test_filter_counts_refuse_a_truncated_progress_buffer():
-    class FullBuffer:
-        recentProgress = [object()] * 100
-    with pytest.raises(RuntimeError):
-        jobs.filter_counts(FullBuffer())
+def test_filter_counts_cover_more_batches_than_are_reported_at_once():
+    class Progress:
+        def __init__(self, batch):
+            self.batchId, self.stateOperators = batch, []
+            self.observedMetrics = {"filter_in": {"rows_in": 3}, "filter_out": {"rows_out": 1}}
+
+    class Query:
+        """Runs 40 batches at a time and keeps the last 100 reports."""
+        done = 0
+
+        def awaitTermination(self, seconds):
+            self.done += 40
+            return self.done >= 240
+
+        @property
+        def recentProgress(self):
+            return [Progress(i) for i in range(max(self.done - 100, 0), self.done)]
+
+    assert jobs.filter_counts(Query()) == [(i, 3, 1, 0) for i in range(240)]
 
 
 def test_change_log_stream_one_row_per_entry(spark, tmp_path):
