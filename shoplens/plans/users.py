@@ -17,7 +17,7 @@ from shoplens.workspace import new_run_dir, reused
 def parsed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed event messages, copies included."""
     messages = tables.topic_messages(tables.read_table(spark, data_dir, "app_log_messages"), activity_jobs.EVENT_TOPIC)
-    return actions.parse_actions(messages)
+    return actions.parse_actions(messages.select(*tables.MESSAGE_COLUMNS))
 
 
 def action_table_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
