@@ -7,7 +7,7 @@ ignored there on purpose, so amounts stay gross at creation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -58,16 +58,17 @@ def order_documents(entries: DataFrame, database: str = "shop", table: str = "or
 
 
 def order_changes(entries: DataFrame, columns: list[str] | None = None, database: str = "shop",
-                  table: str = "order_info") -> DataFrame:
-    """One row per changed order row: entry_id, row_pos, event_type and the
-    named ``columns`` (all by default) as text; null where the image has none.
-    Re-read entries give equal rows."""
+                  table: str = "order_info", of_entry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per changed order row: entry_id, row_pos, event_type, the
+    entry's own columns ``of_entry``, and the named ``columns`` (all by
+    default) as text; null where the image has none.  Re-read entries give
+    equal rows."""
     kept = entries.where(
         (F.col("entry_type") == F.lit("ROWDATA")) & (F.col("database_name") == F.lit(database))
         & (F.col("table_name") == F.lit(table)) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
-    images = kept.select("entry_id", "event_type", F.posexplode("rows").alias("row_pos", "image"))
+    images = kept.select("entry_id", "event_type", *of_entry, F.posexplode("rows").alias("row_pos", "image"))
     value = lambda name: F.get(F.filter("image", lambda c: c["name"] == name), F.lit(0))["value"]
-    return images.select("entry_id", "row_pos", "event_type",
+    return images.select("entry_id", "row_pos", "event_type", *of_entry,
                          *(value(c).alias(c) for c in columns or schemas.ORDER_ROW_COLUMNS))
 
 
@@ -78,3 +79,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     rest = [c for c in changes.columns if c not in ("entry_id", "row_pos", "id")]
     last = changes.groupBy("id").agg(F.max(F.struct("entry_id", "row_pos", *rest)).alias("last"))
     return last.select("id", "last.*")
+
+
+def with_valid_to(states: DataFrame) -> DataFrame:
+    """Each state of an order ends when the next change of the same id, a
+    delete included, begins; the last one has no end."""
+    following = Window.partitionBy("id").orderBy("entry_id", "row_pos")
+    return states.withColumn("valid_to", F.lead("valid_from").over(following))

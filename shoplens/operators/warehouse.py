@@ -57,3 +57,30 @@ def category_sales_daily(sales: DataFrame) -> DataFrame:
     return buyers.groupBy("dt", "level", *ids).agg(
         F.sum("units").alias("units"), F.coalesce(orders.cents(F.sum("amount")), F.lit(0.0)).alias("amount"),
         F.count(F.lit(1)).alias("buyers"))
+
+
+def sale_detail(lines: DataFrame, orders_: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales per day, user and product from order lines.
+
+    Lines without an order, a day, a user or a product id are left out; an
+    unknown product or user only leaves its own columns null.  Lines are added
+    up per order first, where the join already brought them together, so that
+    counting these rows counts orders and less is shuffled.  Values that are no
+    finite number add nothing.
+    """
+    number = lambda name: F.col(name).try_cast(ftx.AMOUNT_DECIMAL)
+    dated = orders_.select("o_orderkey", F.col("o_orderdate").cast("date").cast("string").alias("dt"), "o_custkey") \
+        .where("dt is not null and o_custkey is not null")
+    per_order = (lines.where("l_partkey is not null").join(dated, F.col("l_orderkey") == F.col("o_orderkey"))
+                 .groupBy("l_orderkey", "dt", "o_custkey", "l_partkey")
+                 .agg(F.sum(number("l_quantity")).alias("units"), F.sum(number("l_extendedprice")).alias("amount")))
+    sums = per_order.groupBy("dt", "o_custkey", "l_partkey").agg(
+        F.coalesce(F.sum("units").cast("long"), F.lit(0)).alias("sku_num"), F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(orders.cents(F.sum("amount")), F.lit(0.0)).alias("order_amount"))
+    named = sums.join(products, F.col("l_partkey") == F.col("p_partkey"), "left") \
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
+    return named.select(
+        "dt", F.col("o_custkey").cast("string").alias("user_id"), F.col("l_partkey").cast("string").alias("sku_id"),
+        F.col("c_mktsegment").alias("user_level"), F.col("p_retailprice").alias("sku_price"),
+        F.col("p_name").alias("sku_name"), F.col("p_brand").alias("sku_tm_id"),
+        F.col("p_type").alias("sku_category1_name"), "sku_num", "order_count", "order_amount")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions import time as ft
 from shoplens.operators import cdc, orders
 from shoplens.sources import sinks, tables
 from shoplens.workspace import input_batch, new_run_dir
@@ -121,6 +122,49 @@ def current_orders(spark: SparkSession, mirror_path: str) -> DataFrame:
     return table.where("event_type <> 'DELETE'").select(*schemas.ORDER_ROW_COLUMNS, "entry_id")
 
 
+def order_history_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        batch: str | None = None) -> DataFrame:
+    """Keep every state of every order with the time it held.
+
+    ``out_dir/table`` holds all changes by the UTC date they happened, deletes
+    included.  A run adds the entries of ``data_dir`` that are not there yet,
+    in any order, and rewrites only the dates where a state is new or ends at
+    another time than before.  Changes without an id go to
+    ``out_dir/quarantine``.  Returns the states.
+    """
+    out_dir, batch = out_dir or new_run_dir(spark, "order-history"), batch or input_batch(data_dir)
+    changes = cdc.order_changes(change_entries(spark, data_dir), ["id", *schemas.ORDER_STATE_FIELDS],
+                                of_entry=("executed_at",)).withColumnRenamed("executed_at", "valid_from")
+    lost = F.coalesce(F.col("id"), F.lit("")) == ""
+    sinks.write_quarantine(changes.where(lost).distinct(), f"{out_dir}/quarantine", batch)
+
+    path, staged = f"{out_dir}/table", new_run_dir(spark, "order-history-merge")
+    key = ["id", "entry_id", "row_pos"]
+    new = changes.where(~lost).dropDuplicates(key).withColumn("change_date", ft.utc_day_of(F.col("valid_from")))
+    saved = sinks.read_served_if_present(spark, path, schemas.ORDER_HISTORY)
+    if saved is None:
+        table = cdc.with_valid_to(new)
+    else:
+        new.write.parquet(f"{staged}/new")
+        new = spark.read.parquet(f"{staged}/new")
+        ids = new.select("id").distinct()
+        known = saved.join(ids, "id", "left_semi")
+        ends = known.select(*key, F.col("valid_to").alias("ended"), F.lit(True).alias("known"))
+        states = cdc.with_valid_to(known.drop("valid_to").unionByName(new.join(known, key, "left_anti")))
+        states.join(ends, key, "left").write.parquet(f"{staged}/states")
+        states = spark.read.parquet(f"{staged}/states")
+        differs = F.col("known").isNull() | ~F.col("valid_to").eqNullSafe(F.col("ended"))
+        dates = [r.change_date for r in states.where(differs).select("change_date").distinct().collect()]
+        of_dates = F.col("change_date").isin(dates)
+        table = states.where(of_dates).drop("ended", "known").unionByName(
+            saved.where(of_dates).join(ids, "id", "left_anti"))
+    table.write.parquet(f"{staged}/table")  # a table cannot be replaced while it is read
+    sinks.overwrite_partitions(spark.read.schema(schemas.ORDER_HISTORY).parquet(f"{staged}/table"), path,
+                               ["change_date"], cluster_by=["change_date", "id"])
+    return sinks.read_served(spark, path, schemas.ORDER_HISTORY).where("event_type <> 'DELETE'") \
+        .select(*key, "valid_from", "valid_to", *schemas.ORDER_STATE_FIELDS)
+
+
 def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their gross amount per creation day and latest status, which
     shows how much of a day's amount was cancelled later.
@@ -167,6 +211,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY v['id'] ORDER BY entry_id DESC,
 WHERE nth = 1 AND event_type <> 'DELETE' AND coalesce(v['id'], '') <> ''
 """
 
+ORDER_STATES_SQL = """
+WITH entries AS (
+    SELECT DISTINCT entry_id, event_type, executed_at, rows FROM change_entries
+    WHERE entry_type = 'ROWDATA' AND database_name = 'shop' AND table_name = 'order_info'
+      AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+), images AS (
+    SELECT entry_id, event_type, executed_at, unnest(rows) AS cols,
+        (generate_subscripts(rows, 1) - 1)::INTEGER AS row_pos FROM entries
+), changes AS (
+    SELECT *, map_from_entries([(c.name, c.value) FOR c IN cols]) AS v FROM images
+), states AS (
+    SELECT *, lead(executed_at) OVER (PARTITION BY v['id'] ORDER BY entry_id, row_pos) AS valid_to FROM changes
+)
+SELECT v['id'] AS id, entry_id, row_pos, executed_at AS valid_from, valid_to,
+    """ + ", ".join(f"v['{c}'] AS {c}" for c in schemas.ORDER_STATE_FIELDS) + """
+FROM states WHERE event_type <> 'DELETE' AND coalesce(v['id'], '') <> ''
+"""
+
 ORDERS_PER_DAY_AND_STATUS_SQL = ORDER_CHANGES_CTE + r""", latest AS (
     SELECT v['id'] AS id, v['order_status'] AS order_status
     FROM (SELECT *, row_number() OVER (PARTITION BY v['id'] ORDER BY entry_id DESC, row_pos DESC) AS nth

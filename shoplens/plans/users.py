@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import time as ft
-from shoplens.operators import actions, activity
+from shoplens.operators import actions, activity, groups, orders, visits
 from shoplens.plans import activity as activity_jobs
 from shoplens.plans import orders as order_jobs
 from shoplens.sources import sinks, tables
@@ -77,6 +77,44 @@ def daily_user_conversion(spark: SparkSession, data_dir: str, tz: str = "Asia/Sh
     return users.groupBy("local_date").agg(*(F.sum(name).alias(name) for name in names))
 
 
+def visit_table_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        gap_minutes: int = 30) -> DataFrame:
+    """Rebuild the table of visits, the launches and actions of a device with no
+    longer pause than ``gap_minutes``: ``out_dir/table``, partitioned by the
+    date a visit began.  A rerun replaces the dates it covers."""
+    out_dir = out_dir or new_run_dir(spark, "visits")
+    acted = parsed_actions(spark, data_dir).where("reject_reason is null and mid <> ''")
+    found = visits.visits(activity_jobs.launches(spark, data_dir), acted, gap_minutes)
+    sinks.overwrite_partitions(found, f"{out_dir}/table", ["log_date"], cluster_by=["log_date", "mid"])
+    return sinks.read_served(spark, f"{out_dir}/table", schemas.VISITS).select(*schemas.VISITS.names)
+
+
+def device_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that belong together because chains of shared user accounts
+    connect them, so that people can be counted instead of devices."""
+    used = activity_jobs.launches(spark, data_dir).select("mid", F.when(F.col("uid") != "", F.col("uid")).alias("uid"))
+    return groups.grouped_by_shared(used, "mid", "uid") \
+        .withColumnsRenamed({"members": "devices", "values": "accounts"})
+
+
+def channel_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that each app channel brought, and what they ordered.
+
+    A user's channel is that of the first launch with the user's id.  Launches
+    and orders are reduced to one row per user before they meet.
+    """
+    first = F.min(F.struct("ts", "kafka_partition", "kafka_offset", "ch")).alias("first")
+    users = activity_jobs.launches(spark, data_dir).where("uid <> ''").groupBy("uid").agg(first) \
+        .select("uid", "first.ch")
+    user = F.when(F.col("user_id") != "", F.col("user_id"))
+    bought = orders.distinct_order_messages(order_jobs.valid_orders(spark, data_dir), "user_id") \
+        .groupBy(user.alias("uid")).agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+    return users.join(bought, "uid", "full").groupBy("ch").agg(
+        F.count("uid").alias("users"), F.count(F.when(F.col("orders") > 0, F.col("uid"))).alias("buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(orders.cents(F.sum("amount")), F.lit(0.0)).alias("amount"))
+
+
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their names.  Used to check the jobs.
 
@@ -133,3 +171,35 @@ SELECT local_date, count(DISTINCT uid) AS launched, count(DISTINCT CASE WHEN act
        count(DISTINCT CASE WHEN act = 'addCart' THEN uid END) AS carted, count(DISTINCT CASE WHEN act = 'order' THEN uid END) AS ordered
 FROM users LEFT JOIN acts USING (local_date, uid) GROUP BY local_date
 """
+
+VISITS_SQL = "WITH " + activity_jobs.STARTUP_LAUNCHES_VIEWS + ", " + ACTIONS_VIEWS + r""", steps AS (
+    SELECT mid, ts, kafka_partition, kafka_offset, 1 AS launch, NULL::BIGINT AS pgid, ch, vs FROM launches
+    UNION ALL
+    SELECT mid, ts, kafka_partition, kafka_offset, 0, pgid, NULL, NULL FROM actions WHERE mid <> ''
+), gaps AS (
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) > 1800000, true)::INTEGER AS starts FROM steps
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY mid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM gaps
+), found AS (
+    SELECT mid, min(ts) AS visit_start, max(ts) AS visit_end, sum(launch)::BIGINT AS launches,
+        sum(1 - launch)::BIGINT AS actions, count(DISTINCT pgid) AS pages,
+        min({'ts': ts, 'p': kafka_partition, 'o': kafka_offset, 'ch': ch, 'vs': vs}) FILTER (launch = 1) AS first
+    FROM numbered GROUP BY mid, visit
+)
+SELECT mid, visit_start, visit_end, strftime(epoch_ms(visit_start), '%Y-%m-%d') AS log_date, launches, actions, pages,
+       first.ch AS ch, first.vs AS vs
+FROM found
+"""
+
+USERS_AND_ORDERS_PER_CHANNEL_SQL = "WITH " + activity_jobs.STARTUP_LAUNCHES_VIEWS + ", " + order_jobs.ORDER_RECORDS_VIEWS + r""", brought AS (
+    SELECT uid, ch FROM (
+        SELECT uid, ch, row_number() OVER (PARTITION BY uid ORDER BY ts, kafka_partition, kafka_offset) AS nth
+        FROM launches WHERE uid <> '')
+    WHERE nth = 1
+), bought AS (
+    SELECT nullif(user_id, '') AS uid, count(*) AS orders, sum(amount) AS amount FROM valid_orders GROUP BY 1
+)
+SELECT ch, count(coalesce(b.uid, o.uid)) AS users, count(o.uid) AS buyers, coalesce(sum(orders), 0)::BIGINT AS orders,
+       coalesce(round(sum(amount), 2), 0)::DOUBLE AS amount
+FROM brought b FULL JOIN bought o ON b.uid = o.uid GROUP BY ch
+"""

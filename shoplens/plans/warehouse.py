@@ -49,6 +49,18 @@ def category_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.category_sales_daily(sale_detail(spark, data_dir))
 
 
+def sale_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the daily sale-detail table from order lines, orders, products and
+    customers: ``out_dir/sale_detail``, partitioned by dt.  A rerun replaces
+    the days it covers.  Returns the table read back."""
+    out_dir = out_dir or new_run_dir(spark, "sale-detail-build")
+    built = warehouse.sale_detail(*(tables.read_table(spark, data_dir, name)
+                                    for name in ("lineitem", "orders", "part", "customer")))
+    sinks.overwrite_partitions(built, f"{out_dir}/sale_detail", ["dt"], cluster_by=["dt", "user_id"])
+    return sinks.read_served(spark, f"{out_dir}/sale_detail", schemas.BUILT_SALE_DETAIL) \
+        .select(*schemas.BUILT_SALE_DETAIL.names)
+
+
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their names.  Used to check the jobs.
 
@@ -86,3 +98,16 @@ FROM priced
 GROUP BY GROUPING SETS ((dt), (dt, sku_category1_id), (dt, sku_category1_id, sku_category2_id),
                         (dt, sku_category1_id, sku_category2_id, sku_category3_id))
 """
+
+BUILT_SALE_DETAIL_SQL = """
+SELECT strftime(o_orderdate, '%Y-%m-%d') AS dt, o_custkey::VARCHAR AS user_id, l_partkey::VARCHAR AS sku_id,
+    any_value(c_mktsegment) AS user_level, any_value(p_retailprice) AS sku_price, any_value(p_name) AS sku_name,
+    any_value(p_brand) AS sku_tm_id, any_value(p_type) AS sku_category1_name,
+    trunc(coalesce(sum(l_quantity) FILTER (isfinite(l_quantity)), 0))::BIGINT AS sku_num,
+    count(DISTINCT o_orderkey) AS order_count,
+    coalesce(round(sum(CASE WHEN isfinite(l_extendedprice) THEN l_extendedprice::DECIMAL(30, 8) END), 2), 0)::DOUBLE AS order_amount
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+LEFT JOIN part ON l_partkey = p_partkey LEFT JOIN customer ON o_custkey = c_custkey
+WHERE o_orderdate IS NOT NULL AND o_custkey IS NOT NULL AND l_partkey IS NOT NULL
+GROUP BY dt, o_custkey, l_partkey
+"""

@@ -64,6 +64,13 @@ SALE_DETAIL_TYPED = _struct(
 # Saved per-day sets of devices already counted as active.
 DEVICE_DAY_SEEN = _struct(("log_date", _S), ("mid", _S))
 
+# Shop master data and orders of the warehouse; columns the jobs use.
+_NTZ = T.TimestampNTZType()
+LINEITEM = _struct(("l_orderkey", _L), ("l_partkey", _L), ("l_quantity", _D), ("l_extendedprice", _D))
+ORDERS = _struct(("o_orderkey", _L), ("o_custkey", _L), ("o_orderdate", _NTZ))
+PART = _struct(("p_partkey", _L), ("p_name", _S), ("p_brand", _S), ("p_type", _S), ("p_retailprice", _D))
+CUSTOMER = _struct(("c_custkey", _L), ("c_mktsegment", _S))
+
 INPUT_TABLES: dict[str, T.StructType] = {
     "app_log_messages": TOPIC_MESSAGES,
     "order_messages": TOPIC_MESSAGES,
@@ -71,6 +78,10 @@ INPUT_TABLES: dict[str, T.StructType] = {
     "change_entries": CHANGE_ENTRIES,
     "sale_detail_daycount": SALE_DETAIL_DAYCOUNT,
     "device_day_seen": DEVICE_DAY_SEEN,
+    "lineitem": LINEITEM,
+    "orders": ORDERS,
+    "part": PART,
+    "customer": CUSTOMER,
 }
 
 # Keys of a startup log as the app sends it.  ts is read as a variant so
@@ -142,6 +153,21 @@ ORDER_ROW_COLUMNS = [*(c for _, c in ORDER_KEYS), "activity_reduce_amount"]
 ORDER_MIRROR = _struct(("id", _S), ("entry_id", _L), ("row_pos", _I), ("event_type", _S),
                        *((c, _S) for c in ORDER_ROW_COLUMNS if c != "id"), ("part", _I))
 
+# Every state an order had, and DELETE rows that end the state before them.
+ORDER_STATE_FIELDS = ["user_id", "province_id", "total_amount", "order_status", "payment_way", "create_time",
+                      "operate_time", "tracking_no"]
+ORDER_HISTORY = _struct(("id", _S), ("entry_id", _L), ("row_pos", _I), ("event_type", _S), ("valid_from", _TS),
+                        ("valid_to", _TS), *((c, _S) for c in ORDER_STATE_FIELDS), ("change_date", _S))
+
+# Launches and actions grouped into visits, partitioned by log_date.
+VISITS = _struct(("mid", _S), ("visit_start", _L), ("visit_end", _L), ("log_date", _S), ("launches", _L),
+                 ("actions", _L), ("pages", _L), ("ch", _S), ("vs", _S))
+
+# Sales per day, user and product, built from order lines; partitioned by dt.
+BUILT_SALE_DETAIL = _struct(
+    ("dt", _S), ("user_id", _S), ("sku_id", _S), ("user_level", _S), ("sku_price", _D), ("sku_name", _S),
+    ("sku_tm_id", _S), ("sku_category1_name", _S), ("sku_num", _L), ("order_count", _L), ("order_amount", _D))
+
 # Result of the collector ingest, one row per request.
 INGESTED_REQUESTS = _struct(
     ("request_id", _L), ("received_at", _TS), ("value", _S), ("topic", _S),

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = ["app_log_messages", "order_messages", "log_requests", "change_entries",
-          "sale_detail_daycount", "device_day_seen"]
+          "sale_detail_daycount", "device_day_seen", "lineitem", "orders", "part", "customer"]
 
 
 def data_root() -> str:

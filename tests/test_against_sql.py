@@ -51,6 +51,10 @@ CASES = {
     "device_retention": (users.device_retention, users.RETURNING_DEVICES_SQL),
     "daily_user_conversion": (users.daily_user_conversion, users.CONVERTED_USERS_PER_DAY_SQL),
     "category_sales_daily": (warehouse.category_sales_daily, warehouse.SALES_PER_CATEGORY_LEVEL_SQL),
+    "sale_detail_build": (warehouse.sale_detail_build, warehouse.BUILT_SALE_DETAIL_SQL),
+    "order_history_table": (cdc.order_history_table, cdc.ORDER_STATES_SQL),
+    "visit_table_rebuild": (users.visit_table_rebuild, users.VISITS_SQL),
+    "channel_order_value": (users.channel_order_value, users.USERS_AND_ORDERS_PER_CHANNEL_SQL),
     "served_daily_totals": (reports.refreshed_daily_totals, reports.DAY_TILES_SQL),
     "warehouse_day_scan": (warehouse.warehouse_day_scan, warehouse.SALE_DETAIL_ON_DAY_SQL),
     "sale_detail_projection": (warehouse.sale_detail_projection, warehouse.TYPED_SALE_DETAIL_SQL),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from shoplens import schemas
 from shoplens.plans import cdc
@@ -62,3 +62,26 @@ def test_statuses_add_up_to_the_valid_orders(spark, sf001):
     for r in cdc.order_status_breakdown(spark, sf001).collect():
         found[r["create_date"]] = found.get(r["create_date"], 0) + r["orders"]
     assert found == valid
+
+
+def test_order_states_after_any_number_of_runs(spark, tmp_path):
+    entries = [(*e[:3], AT + timedelta(hours=e[0]), *e[4:]) for e in _changes(200)[0]]
+    changes = [(image["id"], e[0], i, e[3], e[7]) for e in entries for i, image in enumerate(map(dict, e[8])) if "id" in image]
+    want = {}
+    for n, (order, entry_id, i, at, event) in enumerate(changes):
+        following = next((c[3] for c in changes[n + 1:] if c[0] == order), None)
+        if event != "DELETE":
+            want[order, entry_id, i] = (at, following)
+    utc = lambda t: t and t.astimezone(timezone.utc)
+    got = lambda df: {(r["id"], r["entry_id"], r["row_pos"]): (utc(r["valid_from"]), utc(r["valid_to"])) for r in df.collect()}
+    # later entries first, then missing older ones, then all again
+    for name, part in (("b", entries[60:150]), ("a", entries[:70]), ("c", entries[140:]), ("d", entries)):
+        table = cdc.order_history_table(spark, _tables(spark, tmp_path, name, part), f"{tmp_path}/history")
+    assert got(table) == want and table.count() == len(want)
+
+
+def test_states_that_still_hold_are_the_mirrored_orders(spark, sf001):
+    fields = ["id", "entry_id", *schemas.ORDER_STATE_FIELDS]
+    open_states = cdc.order_history_table(spark, sf001).where("valid_to is null").select(*fields)
+    current = cdc.order_table_mirror(spark, sf001).select(*fields)
+    assert open_states.exceptAll(current).count() == current.exceptAll(open_states).count() == 0 < current.count()
