@@ -8,6 +8,7 @@ whole text gives the probability of each language at each word.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ KNOWN_WORDS = 1 << 19
 
 #: Letters of a word; longer runs, as in scripts without spaces, make several words.
 LONGEST = 64
+#: A word once every other sign is a space.
+_WORD = re.compile("[^ ]{1,%d}" % LONGEST)
 #: Runs of letters, once signs beyond ASCII are gone; the bytes left there are letters.
 _LETTERS = words.alphabet(bytes(i for i in range(128) if not chr(i).isalpha()), fold_case=False)
 
@@ -83,20 +86,31 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
 
 
 def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e-3) -> Model:
-    """Fit the CRF to ``(language, passage)`` pairs by gradient ascent on their likelihood."""
+    """Fit the CRF to ``(language, passage)`` pairs by gradient ascent on their likelihood.
+
+    A fourth of the passages trade their ends in pairs first, so that the
+    transitions also learn what a change of language inside a text looks like.
+    """
     languages = sorted({lang for lang, _ in passages})
     split = [(languages.index(lang), text.lower().encode().split()) for lang, text in passages]
-    split = [(lang, line) for lang, line in split if line]
+    split = [([lang] * len(line), line) for lang, line in split if line]
     if not split:
         return Model([], np.zeros((FEATURES, 0)), np.zeros((0, 0)), frozenset())
     seen = [Counter() for _ in languages]
-    for lang, line in split:
-        seen[lang].update(line)
+    for langs, line in split:
+        seen[langs[0]].update(line)
     lexicon = frozenset(w for c in seen for w, n in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:LEXICON] if n > 1)
     size, states = len(split), len(languages)
+    traders = np.random.default_rng(0).permutation(size)[: size // 8 * 2].reshape(-1, 2).tolist()
+    for i, j in traders:
+        (a, one), (b, other) = split[i], split[j]
+        m, n = len(one) // 2, len(other) // 2
+        split[i], split[j] = (a[:m] + b[n:], one[:m] + other[n:]), (b[:n] + a[m:], other[:n] + one[m:])
     lengths = np.array([len(line) for _, line in split])
     steps = int(lengths.max(initial=1))
-    labels = np.array([lang for lang, _ in split])
+    labels = np.full((size, steps), -1)
+    for i, (langs, _) in enumerate(split):
+        labels[i, : len(langs)] = langs
     place, slot = [], []
     for i, (_, line) in enumerate(split):
         for t, word in enumerate(line):
@@ -106,8 +120,8 @@ def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e
     place, slot = np.array(place, dtype=np.int64), np.array(slot, dtype=np.int64)
     weights, transitions = np.zeros((FEATURES, states)), np.zeros((states, states))
     inside = np.arange(steps) < lengths[:, None]
-    truth = (np.arange(states) == labels[:, None])[:, None, :] & inside[:, :, None]
-    moves = np.diag(np.bincount(labels, lengths - 1, states))
+    truth = np.arange(states) == labels[:, :, None]
+    moves = np.einsum("itk,itl->kl", truth[:, :-1].astype(float), truth[:, 1:].astype(float))
     squares = [np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)]
     for _ in range(rounds):
         scores = np.stack([np.bincount(place, weights[slot, k], size * steps) for k in range(states)], 1)
@@ -165,11 +179,20 @@ class Labeller:
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean probability of each language over a text's words, and its number of words."""
+        likely, n = self.by_word(column)
+        mean = np.zeros((len(column), likely.shape[1]))
+        if len(likely):
+            some, first = n > 0, np.cumsum(n) - n
+            mean[some] = np.add.reduceat(likely, first[some]) / n[some][:, None]
+        return mean, n
+
+    def by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each language at each word, text after text, and each text's number of words."""
         data, found = _words(column)
         n = np.bincount(found.text, minlength=len(column))
         scores = self.word_scores(data, found) if len(found.hash) else self.scores[:0]
         first = np.cumsum(n) - n
-        mean = np.zeros((len(column), self.scores.shape[1]))
+        by_word = np.zeros_like(scores)
         order = np.argsort(-n, kind="stable")
         order = order[n[order] > 0]
         at = 0
@@ -180,11 +203,12 @@ class Labeller:
             some = some[n[some] * 2 > steps]
             at += len(some)
             inside = np.arange(steps) < n[some][:, None]
+            place = (first[some][:, None] + np.arange(steps))[inside]
             block = np.zeros((*inside.shape, scores.shape[1]))
-            block[inside] = scores[(first[some][:, None] + np.arange(steps))[inside]]
+            block[inside] = scores[place]
             likely, _ = forward_backward(block, self.model.transitions, n[some])
-            mean[some] = (likely * inside[:, :, None]).sum(1) / n[some][:, None]
-        return mean, n
+            by_word[place] = likely[inside]
+        return by_word, n
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,3 +271,39 @@ def label_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     ids = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(ids, "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+
+
+def label_words(docs: DataFrame, model: Model) -> DataFrame:
+    """Stretches of one language within each text of ``docs``: ``doc_id, start,
+    end, lang, score``.
+
+    A stretch is a longest run of words whose likeliest language is the same.
+    ``start`` and ``end`` (exclusive) count code points from the first letter of
+    its first word to the last of its last one; ``score`` is the mean
+    probability of ``lang`` over its words.  Texts that are null or hold no
+    letter give no row, nor does any text if the model knows no language.
+    Repeated rows give repeated results, other columns are ignored.
+    """
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = Labeller(model)
+        for batch in batches:
+            for a, b in words.pieces(batch.column(1), 2 << 20) if model.languages else []:
+                texts = batch.column(1).slice(a, b - a)
+                likely, n = labeller.by_word(texts)
+                # one sign for another, so that places in the text stay
+                letters = pc.replace_substring_regex(texts, r"\P{L}", " ").to_pylist()
+                places = np.array([run.span() for text in letters if text for run in _WORD.finditer(text)]).reshape(-1, 2)
+                if not len(places):
+                    continue
+                text, best = np.repeat(np.arange(b - a), n), likely.argmax(1)
+                first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (best[1:] != best[:-1])])
+                last = np.r_[first[1:], len(best)] - 1
+                score = np.add.reduceat(likely[np.arange(len(best)), best], first) / (last - first + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text[first] + a)), pa.array(places[first, 0]), pa.array(places[last, 1]),
+                     pa.array(np.array(model.languages, dtype=object)[best[first]], pa.string()), pa.array(np.clip(score, 0, 1))],
+                    ["doc_id", "start", "end", "lang", "score"])
+
+    ids = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(ids, "text").mapInArrow(label, "doc_id long, start long, end long, lang string, score double")

@@ -353,6 +353,28 @@ def test_languages_of_mixed_words(spark):
     assert found[1][1] > 0.95 and found[6][1] < found[1][1]
 
 
+def test_stretches_of_languages_within_texts(spark):
+    # made-up words of two languages; texts switch between them
+    stems = {"xx": ["ka", "lo", "mi"], "yy": ["zu", "wöb", "tzi"]}
+    def line(lang, seed, n=40):
+        return " ".join("".join(random.Random(seed * 99 + i).choices(stems[lang], k=3)) for i in range(n))
+    model = language.train([(lang, line(lang, seed)) for seed in range(40) for lang in stems])
+    # changing is rarer than staying, but was seen
+    assert all(model.transitions[i, i] > model.transitions[i, 1 - i] > -10 for i in (0, 1))
+    parts = [("xx", line("xx", 90, 12)), ("yy", line("yy", 91, 9)), ("xx", line("xx", 92, 2000)), ("yy", line("yy", 93, 5))]
+    text, want = "😀 1. ", []
+    for lang, part in parts:
+        want.append((1, len(text), len(text) + len(part), lang))
+        text += part + " — 7! "
+    long = "ka" * 200
+    rows = [(1, text), (2, None), (3, ""), (4, "… 12"), (5, line("yy", 94)), (5, line("yy", 94)), (6, long)]
+    found = language.label_words(frame(spark, rows), model).collect()
+    got = sorted((r.doc_id, r.start, r.end, r.lang) for r in found)
+    assert got == want + [(5, 0, len(rows[4][1]), "yy")] * 2 + [(6, 0, 400, "xx")]
+    assert all(0.5 <= r.score <= 1 for r in found)
+    assert language.label_words(frame(spark, rows), language.train([])).count() == 0
+
+
 def test_languages_without_spaces_count_the_whole_text(spark):
     # made-up lines in two scripts
     line = lambda signs, seed, n: "".join(random.Random(seed).choices(signs, k=n))
@@ -384,6 +406,7 @@ def test_empty_tables(spark):
     assert licenses.find_licenses(none, licenses.notices(spark)).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert language.label_languages(none, language.learn_languages(none)).count() == 0
+    assert language.label_words(none, language.learn_languages(none)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_duplicates.near_duplicates(vectors).count() == 0
     model = toxicity.learn_toxicity(none.withColumnRenamed("n", "toxic"))
