@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from .components import saved
+from ..workspace import saved
 from .hash_filter import hash_filter, may_hold
 
 HASHES = 24

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components, saved
+from ..operators.groups import components
+from ..workspace import saved
 from .words import lists, mix
 
 TABLES = 4

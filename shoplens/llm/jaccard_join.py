@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from .components import components, saved
+from ..operators.groups import components
+from ..workspace import saved
 from .hash_filter import hash_filter, may_hold
 
 #: Counters of the frequency sketch that orders the shingles: a fixed size,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
-from .components import saved
+from ..workspace import saved
 
 #: Bounds of the training sample: passages a language, passages a text, words a passage.
 PASSAGES, PER_TEXT, LENGTH = 800, 4, 32

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import saved
+from ..workspace import saved
 from .decontamination import row_hash
 
 BANDS = 24

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import saved
+from ..workspace import saved
 
 #: Tree levels inside a block and in one exchange.
 BLOCK_LEVELS, ROUND_LEVELS = 12, 4

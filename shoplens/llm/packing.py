@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .components import saved
+from ..workspace import saved
 
 #: Pieces that one task packs.  Each task leaves a few sequences partly
 #: filled, so larger groups waste less; a group needs about 100 bytes a piece.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import saved
+from ..workspace import saved
 
 #: Letters of words: Latin ones up to U+00FF.
 LETTERS = r"A-Za-zÀ-ÿ"

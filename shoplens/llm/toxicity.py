@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
-from .components import saved
+from ..workspace import saved
 
 #: Bound of the training sample: different labelled texts of each class.
 TEXTS = 3000

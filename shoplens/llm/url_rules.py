@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import saved
+from ..workspace import saved
 
 #: Most rules; their filters then take a few megabytes in each task.
 RULES = 1_000_000

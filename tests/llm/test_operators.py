@@ -14,8 +14,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm import (components, decontamination, embedding_duplicates, jaccard_join, language, licenses,
+from shoplens.llm import (decontamination, embedding_duplicates, jaccard_join, language, licenses,
                           packing, personal_data, sharding, token_counts, toxicity)
+from shoplens.operators import groups
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sta") for b in ("den", "fo", "gar", "hil", "jo", "pek", "vu")]
 
@@ -61,10 +62,10 @@ def smallest_reachable(ids, links):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3), (200, 199)]
-    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = groups.components(spark.createDataFrame(links, "a long, b long")).collect()
     want = smallest_reachable({x for a, b in links for x in (a, b) if x and a != b} | {0}, [(a, b) for a, b in links if a is not None])
     assert dict(found) == {k: v for k, v in want.items()}
-    assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert groups.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_similar_texts_equal_all_pairs(spark, texts):
