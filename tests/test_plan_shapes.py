@@ -49,7 +49,11 @@ PASS_THROUGH = {"activity.startup_messages", "activity.parsed_startups", "activi
                 "cdc.change_entries", "warehouse.sale_detail"}
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - PASS_THROUGH))
+# Jobs in rounds: their last plan reads rows saved by earlier steps, no table.
+IN_ROUNDS = {"users.device_account_groups"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - PASS_THROUGH - IN_ROUNDS))
 def test_scans_prune_unused_columns(spark, sf001, name):
     plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     # long schemas are cut short in plan text, so read to the end of the line
