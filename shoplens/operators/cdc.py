@@ -38,17 +38,18 @@ def cdc_inserts(entries: DataFrame, database: str = "shop", table: str = "order_
     ).distinct()
 
 
-def cdc_rows(kept_entries: DataFrame) -> DataFrame:
-    """One row per inserted after-image: (entry_id, row_pos, columns)."""
+def cdc_rows(kept_entries: DataFrame, *of_entry: str) -> DataFrame:
+    """One row per inserted after-image: (entry_id, row_pos, columns), and the
+    entry's own columns ``of_entry``."""
     return kept_entries.select(
-        "entry_id", F.posexplode("rows").alias("row_pos", "columns")
+        "entry_id", *of_entry, F.posexplode("rows").alias("row_pos", "columns")
     )
 
 
-def cdc_documents(rows: DataFrame) -> DataFrame:
+def cdc_documents(rows: DataFrame, *of_entry: str) -> DataFrame:
     """Each after-image as a JSON object with camelCase keys and text values."""
     doc = ftx.json_object_text(F.col("columns"), key=ftx.snake_to_camel)
-    return rows.select("entry_id", "row_pos", doc.alias("value"))
+    return rows.select("entry_id", "row_pos", doc.alias("value"), *of_entry)
 
 
 def order_documents(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:

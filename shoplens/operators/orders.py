@@ -16,6 +16,7 @@ from shoplens import schemas
 from shoplens.functions import json as fj
 from shoplens.functions import text as ftx
 from shoplens.functions import time as ft
+from shoplens.sources.tables import MESSAGE_COLUMNS
 
 ORDER_RECORD_COLUMNS = (
     ["kafka_partition", "kafka_offset"]
@@ -60,6 +61,17 @@ def type_orders(df: DataFrame, json_col: str = "value") -> DataFrame:
     return typed.withColumn("reject_reason", reason).drop("_bad_json")
 
 
+def served_fields(typed: DataFrame) -> DataFrame:
+    """What the order table and the quarantine need of ``type_orders``' rows;
+    only rejected messages keep their text."""
+    return typed.select(
+        *[c for c in MESSAGE_COLUMNS if c != "value"],
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        *[c for c in schemas.ORDER_TABLE_COLUMNS if c in dict(schemas.ORDER_KEYS).values()],
+        "reject_reason",
+    )
+
+
 def order_records(messages: DataFrame) -> DataFrame:
     """Typed order messages, one row per input row, in output column order."""
     return type_orders(messages).select(*ORDER_RECORD_COLUMNS)

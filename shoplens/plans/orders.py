@@ -89,13 +89,7 @@ def orders_batch_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_run_dir(spark, "orders")
     rejected = F.col("reject_reason").isNotNull()
-    narrow = typed_orders(spark, data_dir).select(
-        *[c for c in tables.MESSAGE_COLUMNS if c != "value"],
-        F.when(rejected, F.col("value")).alias("value"),
-        *[c for c in schemas.ORDER_TABLE_COLUMNS if c in dict(schemas.ORDER_KEYS).values()],
-        "reject_reason",
-    )
-    with reused(narrow) as typed:
+    with reused(orders.served_fields(typed_orders(spark, data_dir))) as typed:
         sinks.overwrite_partitions(orders.order_time_buckets(typed).distinct(), f"{out_dir}/table",
                                    ["create_date"],
                                    cluster_by=["create_date", "kafka_partition", "kafka_offset"])

@@ -109,6 +109,9 @@ ACTION_TABLE = _struct(*[
 TOPIC_HISTORY = _struct(("topic", _S), ("kafka_partition", _I), ("kafka_offset", _L), ("value", _S),
                         ("published_at", _TS), ("publish_date", _S))
 
+# Rejected topic messages, partitioned by publish_date.
+REJECTED_MESSAGES = T.StructType([*TOPIC_HISTORY.fields, T.StructField("reject_reason", _S)])
+
 # Every device on the date of its first launch ever, partitioned by that date.
 NEW_DEVICES = _struct(("mid", _S), ("first_date", _S))
 
@@ -168,6 +171,9 @@ BUILT_SALE_DETAIL = _struct(
     ("dt", _S), ("user_id", _S), ("sku_id", _S), ("user_level", _S), ("sku_price", _D), ("sku_name", _S),
     ("sku_tm_id", _S), ("sku_category1_name", _S), ("sku_num", _L), ("order_count", _L), ("order_amount", _D))
 
+# Orders published by the capture job, partitioned by topic and entry_date.
+CAPTURED_ORDERS = _struct(("entry_id", _L), ("row_pos", _I), ("value", _S), ("topic", _S), ("entry_date", _S))
+
 # Result of the collector ingest, one row per request.
 INGESTED_REQUESTS = _struct(
     ("request_id", _L), ("received_at", _TS), ("value", _S), ("topic", _S),

@@ -5,18 +5,24 @@ Batch writers that rebuild a table overwrite only the partitions present
 in their input (dynamic partition overwrite), so re-running a job on the
 same input leaves the same table.  Streaming writers use Spark's file sink,
 whose commit log makes each micro-batch land exactly once across restarts.
+Where copies of a row may come at any later time, ``append_once`` uses the
+written table itself as the memory of what is there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens import schemas
 from shoplens.functions import time as ft
-from shoplens.sources.tables import MESSAGE_COLUMNS
+from shoplens.sources.tables import MESSAGE_COLUMNS, MESSAGE_KEY
+from shoplens.workspace import reused
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -64,6 +70,29 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
+def append_once(rows: DataFrame, path: str, schema: T.StructType, key: list[str], partition_by: list[str]) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet.
+
+    ``partition_by`` must follow from the row, so that copies share their
+    partition: only the partitions that ``rows`` touch are read, and nothing
+    has to be remembered elsewhere, however late a copy or an original comes.
+    A batch that is replayed after a failure, even one whose files were partly
+    committed, adds only what is missing.  The table exists afterwards, even
+    without rows.
+    """
+    value = lambda c: F.coalesce(F.col(c), F.lit(""))
+    with reused(rows.dropDuplicates(key)) as new:
+        stored = read_served_if_present(rows.sparkSession, path, schema)
+        if stored is not None:
+            touched = new.select(*partition_by).distinct().collect()
+            if not touched:
+                return
+            for c in partition_by:
+                stored = stored.where(value(c).isin(*{r[c] or "" for r in touched}))
+            new = new.join(stored.select(*key), key, "left_anti")
+        append_table(new, path, partition_by, cluster_by=[*partition_by, key[-1]])
+
+
 def read_served(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a served table back with its declared schema, so partition values
     stay text ('09', not 9)."""
@@ -132,6 +161,13 @@ def write_message_quarantine(rejected: DataFrame, path: str) -> None:
     overwrite_partitions(dated, path, ["publish_date"])
 
 
+def append_rejected_messages(rejected: DataFrame, path: str) -> None:
+    """Add rejected topic messages, each once, to a quarantine laid out as
+    ``write_message_quarantine`` does."""
+    dated = rejected.select(*MESSAGE_COLUMNS, "reject_reason", ft.utc_day_of(F.col("published_at")).alias("publish_date"))
+    append_once(dated, path, schemas.REJECTED_MESSAGES, MESSAGE_KEY, ["publish_date"])
+
+
 def write_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Write typed topic messages to ``out_dir/records`` and, from there, the
     rejected ones to ``out_dir/quarantine``; returns the records read back."""
@@ -166,3 +202,16 @@ def stream_files(stream: DataFrame, path: str, checkpoint: str,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(path)
+
+
+def stream_batches(stream: DataFrame, write: Callable[[DataFrame], None], checkpoint: str, mode: str = "append",
+                   available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
+    """Start a query that hands each micro-batch of ``stream`` to ``write``.
+
+    A batch comes again when the query stopped before it was finished, so
+    ``write`` must leave the same table however often it gets the same rows.
+    """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch)) \
+        .option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()

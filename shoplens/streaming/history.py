@@ -16,38 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens import schemas
 from shoplens.functions import time as ft
 from shoplens.sources import sinks, tables
-from shoplens.workspace import new_run_dir, reused
-
-MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
-
+from shoplens.workspace import new_run_dir
 
 def append_new_messages(messages: DataFrame, path: str) -> None:
-    """Append the messages that the history at ``path`` does not hold yet.
-
-    A batch that is replayed after a failure, even one whose files were partly
-    committed, adds only what is missing.
-    """
-    dated = messages.select(*tables.MESSAGE_COLUMNS).dropDuplicates(MESSAGE_KEY) \
-        .withColumn("publish_date", ft.utc_day_of(F.col("published_at")))
-    with reused(dated) as new:
-        touched = new.select("topic", "publish_date").distinct().collect()
-        if not touched:
-            return
-        stored = sinks.read_served_if_present(messages.sparkSession, path, schemas.TOPIC_HISTORY)
-        if stored is not None:
-            held = stored.where(F.col("topic").isin(*{r.topic for r in touched})
-                                & F.col("publish_date").isin(*{r.publish_date for r in touched}))
-            new = new.join(held.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-        sinks.append_table(new, path, ["topic", "publish_date"], cluster_by=["topic", "publish_date", "kafka_offset"])
+    """Append the messages that the history at ``path`` does not hold yet."""
+    dated = messages.select(*tables.MESSAGE_COLUMNS, ft.utc_day_of(F.col("published_at")).alias("publish_date"))
+    sinks.append_once(dated, path, schemas.TOPIC_HISTORY, tables.MESSAGE_KEY, ["topic", "publish_date"])
 
 
 def start_topic_history(messages: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
                         processing_time: str = "1 minute") -> StreamingQuery:
     """Store a stream of topic messages in a table partitioned by topic and publish date."""
-    writer = messages.writeStream.foreachBatch(lambda batch, _: append_new_messages(batch, table_dir)) \
-        .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return sinks.stream_batches(messages, lambda batch: append_new_messages(batch, table_dir), checkpoint_dir,
+                                available_now=available_now, processing_time=processing_time)
 
 
 def topic_subscription(spark: SparkSession, folder: str, topic: str, state_dir: str,

@@ -9,18 +9,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
+from shoplens.functions import time as ft
 from shoplens.operators import activity, cdc, logs, orders
 from shoplens.sources import sinks, tables
-from shoplens.workspace import new_run_dir
+from shoplens.workspace import new_run_dir, reused
 
 # Per-day state is released once event time is over 26 hours past it: longer
 # than the longest local day (25 hours), so a device is never emitted twice
 # for one day while its day can still receive launches.
 DAILY_STATE_DELAY = "26 hours 1 millisecond"
-# Redelivered copies share their publish time, so state for a message is kept
-# this long.  It equals the time for which topics and logs keep messages: one
-# that is further behind can no longer be read at all, so no original is lost.
-REDELIVERY_DELAY = "7 days"
+# The change-log stream keeps an entry's id for this long to drop re-read copies.
+REREAD_DELAY = "7 days"
 # Launches of one device-day are first spread over this many state keys, so a
 # device sending a large share of all launches is not handled by one task.
 HOT_PAIR_SPREAD = 16
@@ -47,18 +46,6 @@ def _ckpt(checkpoint_dir: str, name: str) -> str:
     return f"{checkpoint_dir.rstrip('/')}/{name}"
 
 
-# A topic message's identity; redelivered copies share it.
-MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
-
-
-def _one_per_message(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies of topic messages.  Copies share their publish
-    time, so state for a message is released REDELIVERY_DELAY after the
-    newest publish time seen."""
-    return messages.withWatermark("published_at", REDELIVERY_DELAY) \
-        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 # -- daily active devices -----------------------------------------------------
 
 def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
@@ -70,7 +57,7 @@ def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame,
     than 26 hours behind the newest event time are dropped as late.
     ``filter_in`` and ``filter_out`` observations count rows entering and
     leaving the seen-device filter in each micro-batch.  Rejected messages
-    go to the quarantine once each.
+    still hold redelivered copies.
 
     The seen-device filter runs in two stages.  The first keys on the pair
     plus a salt taken from the message position, so one very active
@@ -79,8 +66,7 @@ def daily_active_flow(messages: DataFrame, tz: str = "UTC") -> tuple[DataFrame,
     receives at most HOT_PAIR_SPREAD rows per pair in total.
     """
     parsed = activity.parse_startups(messages)
-    rejected = _one_per_message(
-        parsed.where(F.col("reject_reason").isNotNull()).select(*tables.MESSAGE_COLUMNS, "reject_reason"))
+    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(*tables.MESSAGE_COLUMNS, "reject_reason")
     valid = activity.valid_launches(parsed, tz).withWatermark("event_time", DAILY_STATE_DELAY)
     one_per_message = valid.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     entering = one_per_message.observe("filter_in", F.count(F.lit(1)).alias("rows_in"))
@@ -96,15 +82,15 @@ def start_daily_active(messages: DataFrame, table_dir: str, quarantine_dir: str,
                        checkpoint_dir: str, tz: str = "UTC", available_now: bool = True,
                        processing_time: str = "5 seconds") -> list[StreamingQuery]:
     """Append first launches to a log_date-partitioned serving table and
-    rejected messages to a quarantine."""
+    rejected messages, once each, to a quarantine."""
     use_rocksdb_state(messages.sparkSession)
     first, rejected = daily_active_flow(messages, tz)
     return [
         sinks.stream_files(first, table_dir, _ckpt(checkpoint_dir, "table"), ["log_date"],
                            available_now=available_now, processing_time=processing_time),
-        sinks.stream_files(rejected, quarantine_dir, _ckpt(checkpoint_dir, "quarantine"),
-                           ["reject_reason"], available_now=available_now,
-                           processing_time=processing_time),
+        sinks.stream_batches(rejected, lambda batch: sinks.append_rejected_messages(batch, quarantine_dir),
+                             _ckpt(checkpoint_dir, "quarantine"), available_now=available_now,
+                             processing_time=processing_time),
     ]
 
 
@@ -170,14 +156,14 @@ def startup_filter_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
 # -- running counts -------------------------------------------------------------
 
 def _replace_touched_keys(path: str, keys: list[str]):
-    """foreachBatch writer for running counts partitioned by ``keys``.
+    """Micro-batch writer for running counts partitioned by ``keys``.
 
     A micro-batch emits the full current value of every key it changed, one
     row per key, and those rows replace their keys' partitions.  The table
     keeps one row per key however many batches run, and a batch replayed
     after a restart writes the same rows again.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame) -> None:
         sinks.overwrite_partitions(batch, path, keys)
     return write
 
@@ -216,11 +202,8 @@ def start_dau_counts(served_first_launches: DataFrame, counts_dir: str, checkpoi
         .agg(F.count(F.lit(1)).alias("dau"))
         .select("log_date", "dau")
     )
-    writer = counted.writeStream.outputMode("update") \
-        .foreachBatch(_replace_touched_keys(counts_dir, ["log_date"])) \
-        .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return sinks.stream_batches(counted, _replace_touched_keys(counts_dir, ["log_date"]), checkpoint_dir,
+                                "update", available_now, processing_time)
 
 
 def stream_dau_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -235,38 +218,26 @@ def stream_dau_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # -- orders ---------------------------------------------------------------------
 
-def new_orders_flow(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid bucketed orders, rejected messages) of an order-message stream.
-    Redelivered copies (same topic, partition, offset) are dropped; an order
-    sent in two messages stays two rows.
+def append_new_orders(messages: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Add the valid orders among ``messages`` to the order table and the
+    rejected messages to the quarantine, each message once.
 
-    Copies are exact, so they are dropped after the parse: each output keeps
-    de-duplication state only for its own rows, and the table's shuffle
-    carries the typed columns instead of the raw JSON.
+    An order sent in two messages gives two rows.  The messages are parsed
+    once for both.
     """
-    typed = orders.type_orders(messages)
-    served = [c for c in schemas.ORDER_TABLE_COLUMNS if c not in MESSAGE_KEY]
-    valid = _one_per_message(
-        orders.valid_orders(typed).select(*MESSAGE_KEY, "published_at", *served)
-    ).select(*schemas.ORDER_TABLE_COLUMNS)
-    rejected = _one_per_message(
-        typed.where(F.col("reject_reason").isNotNull()).select(*tables.MESSAGE_COLUMNS, "reject_reason"))
-    return valid, rejected
+    with reused(orders.served_fields(orders.type_orders(messages))) as typed:
+        sinks.append_once(orders.order_time_buckets(typed), table_dir, schemas.ORDER_TABLE,
+                          ["kafka_partition", "kafka_offset"], ["create_date"])
+        sinks.append_rejected_messages(typed.where(F.col("reject_reason").isNotNull()), quarantine_dir)
 
 
 def start_new_orders(messages: DataFrame, table_dir: str, quarantine_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
-                     processing_time: str = "5 seconds") -> list[StreamingQuery]:
-    """Append valid orders to a create_date-partitioned table; quarantine the rest."""
-    use_rocksdb_state(messages.sparkSession)
-    valid, rejected = new_orders_flow(messages)
-    return [
-        sinks.stream_files(valid, table_dir, _ckpt(checkpoint_dir, "table"), ["create_date"],
-                           available_now=available_now, processing_time=processing_time),
-        sinks.stream_files(rejected, quarantine_dir, _ckpt(checkpoint_dir, "quarantine"),
-                           ["reject_reason"], available_now=available_now,
-                           processing_time=processing_time),
-    ]
+                     processing_time: str = "5 seconds") -> StreamingQuery:
+    """Append valid orders to a create_date-partitioned table; quarantine the
+    rest.  No message is too late, and no copy is added, however late it comes."""
+    return sinks.stream_batches(messages, lambda batch: append_new_orders(batch, table_dir, quarantine_dir),
+                                checkpoint_dir, available_now=available_now, processing_time=processing_time)
 
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,8 +247,8 @@ def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the new-order stream until caught up; return the order table."""
     out_dir = out_dir or new_run_dir(spark, "new-orders-stream")
-    _run(start_new_orders(order_stream(spark, data_dir), f"{out_dir}/table",
-                          f"{out_dir}/quarantine", f"{out_dir}/_checkpoints"))
+    _run([start_new_orders(order_stream(spark, data_dir), f"{out_dir}/table",
+                           f"{out_dir}/quarantine", f"{out_dir}/_checkpoints")])
     return sinks.read_served(spark, f"{out_dir}/table", schemas.ORDER_TABLE) \
         .select(*schemas.ORDER_TABLE_COLUMNS)
 
@@ -292,18 +263,15 @@ def start_order_amounts(served_orders: DataFrame, counts_dir: str, checkpoint_di
     amount = F.col("total_amount").cast("decimal(30,8)")
     counted = served_orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), orders.cents(F.sum(amount)).alias("amount"))
-    writer = counted.writeStream.outputMode("update") \
-        .foreachBatch(_replace_touched_keys(counts_dir, ["create_date", "create_hour"])) \
-        .option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return sinks.stream_batches(counted, _replace_touched_keys(counts_dir, ["create_date", "create_hour"]), checkpoint_dir,
+                                "update", available_now, processing_time)
 
 
 def stream_order_amount_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """New-order stream, then running hourly amounts over its table."""
     out_dir = out_dir or new_run_dir(spark, "order-amounts")
-    _run(start_new_orders(order_stream(spark, data_dir), f"{out_dir}/table",
-                          f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/orders"))
+    _run([start_new_orders(order_stream(spark, data_dir), f"{out_dir}/table",
+                           f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/orders")])
     served = spark.readStream.schema(schemas.ORDER_TABLE).parquet(f"{out_dir}/table")
     _run([start_order_amounts(served, f"{out_dir}/counts", f"{out_dir}/_checkpoints/amounts")])
     return running_counts(spark, f"{out_dir}/counts", ORDER_AMOUNTS,
@@ -315,33 +283,32 @@ def change_log_stream(entries: DataFrame, database: str = "shop", table: str = "
     database table, one row per entry_id.
 
     Re-read entries are exact copies and entries arrive in execution order,
-    so copies are dropped with state kept REDELIVERY_DELAY of execution
-    time instead of for every entry ever seen.
+    so copies are dropped with state kept REREAD_DELAY of execution time
+    instead of for every entry ever seen.
     """
     kept = entries.where(
         (F.col("database_name") == F.lit(database)) & (F.col("table_name") == F.lit(table)))
-    deduped = kept.withWatermark("executed_at", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
+    deduped = kept.withWatermark("executed_at", REREAD_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
     return deduped.select("entry_id", "log_file", "log_position", "executed_at",
                           "entry_type", "event_type", "rows")
 
 
-def order_capture_flow(entries: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
-    """Order documents from a stream of change entries, one message per
-    inserted row; re-read entries (same entry_id) are dropped."""
-    kept = cdc.insert_entries(entries, database, table).select("entry_id", "executed_at", "rows")
-    deduped = kept.withWatermark("executed_at", REDELIVERY_DELAY) \
-        .dropDuplicatesWithinWatermark(["entry_id"])
-    docs = cdc.cdc_documents(cdc.cdc_rows(deduped))
-    return docs.withColumn("topic", F.lit("order_new"))
+def publish_new_orders(entries: DataFrame, topic_dir: str, database: str = "shop", table: str = "order_info") -> None:
+    """Publish one order document per row that ``entries`` insert, unless the
+    order topic holds it already; re-read entries keep their execution date."""
+    kept = cdc.insert_entries(entries, database, table) \
+        .select("entry_id", "rows", ft.utc_day_of(F.col("executed_at")).alias("entry_date"))
+    docs = cdc.cdc_documents(cdc.cdc_rows(kept, "entry_date"), "entry_date").withColumn("topic", F.lit("order_new"))
+    sinks.append_once(docs, topic_dir, schemas.CAPTURED_ORDERS, ["entry_id", "row_pos"], ["topic", "entry_date"])
 
 
 def start_order_capture(entries: DataFrame, topic_dir: str, checkpoint_dir: str,
                         available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
     """Publish each inserted order, unkeyed, to the order topic (files
-    partitioned by topic, keeping the entry position with each message)."""
-    use_rocksdb_state(entries.sparkSession)
-    return sinks.stream_files(order_capture_flow(entries), topic_dir, checkpoint_dir, ["topic"],
-                              available_now=available_now, processing_time=processing_time)
+    partitioned by topic and entry date, keeping the entry position with each
+    message)."""
+    return sinks.stream_batches(entries, lambda batch: publish_new_orders(batch, topic_dir), checkpoint_dir,
+                                available_now=available_now, processing_time=processing_time)
 
 
 def order_capture_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -349,24 +316,22 @@ def order_capture_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "order-capture")
     entries = tables.stream_table(spark, data_dir, "change_entries")
     _run([start_order_capture(entries, f"{out_dir}/topics", f"{out_dir}/_checkpoints/capture")])
-    published = spark.read.schema(
-        "entry_id bigint, row_pos int, value string, topic string").parquet(f"{out_dir}/topics")
-    return published.select("entry_id", "row_pos", "value")
+    return sinks.read_served(spark, f"{out_dir}/topics", schemas.CAPTURED_ORDERS).select("entry_id", "row_pos", "value")
 
 
 # -- collector ingest -------------------------------------------------------------
 
 def start_log_ingest(requests: DataFrame, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
-    """Stage one of the streaming ingest: de-duplicate requests (a replayed
-    request shares request_id and receive time) and write each request's
-    outcome to ``out_dir/result``."""
-    use_rocksdb_state(requests.sparkSession)
-    deduped = requests.withWatermark("received_at", REDELIVERY_DELAY) \
-        .dropDuplicatesWithinWatermark(["request_id"])
-    result = logs.ingest(deduped).select(*logs.STORED_COLUMNS)
-    return sinks.stream_files(result, f"{out_dir}/result", _ckpt(checkpoint_dir, "result"),
-                              available_now=available_now, processing_time=processing_time)
+    """Stage one of the streaming ingest: write each request's outcome to
+    ``out_dir/result``, partitioned by log_date.  A replayed request shares
+    request_id and receive time, so it is found there and adds nothing."""
+    def write(batch: DataFrame) -> None:
+        sinks.append_once(logs.ingest(batch).select(*logs.STORED_COLUMNS), f"{out_dir}/result",
+                          schemas.STORED_REQUESTS, ["request_id"], ["log_date"])
+
+    return sinks.stream_batches(requests, write, _ckpt(checkpoint_dir, "result"),
+                                available_now=available_now, processing_time=processing_time)
 
 
 def start_ingest_outputs(spark: SparkSession, out_dir: str, checkpoint_dir: str,
@@ -393,7 +358,7 @@ def log_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     requests = tables.stream_table(spark, data_dir, "log_requests")
     _run([start_log_ingest(requests, out_dir, f"{out_dir}/_checkpoints")])
     _run(start_ingest_outputs(spark, out_dir, f"{out_dir}/_checkpoints"))
-    return sinks.read_served(spark, f"{out_dir}/result", schemas.INGESTED_REQUESTS)
+    return sinks.read_served(spark, f"{out_dir}/result", schemas.INGESTED_REQUESTS).select(*logs.INGEST_COLUMNS)
 
 
 # -- serving table ----------------------------------------------------------------

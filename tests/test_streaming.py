@@ -91,22 +91,26 @@ def test_new_orders_and_running_amounts(spark, tmp_path):
          _order(1, "o1", "10.10", "2024-01-02 09:05:07", "2024-01-02T01:05:08")],  # redelivered copy
         [_order(4, "o3", "0.20", "2024-01-01 23:59:59.9", "2024-01-02T02:00:00"),
          _order(2, "o2", "abc", "2024-01-02 09:06:00", "2024-01-02T01:06:01")],  # copy of a reject
+        [_order(5, "o4", "1.00", "2024-02-20 10:00:00", "2024-02-20T02:00:00"),
+         _order(1, "o1", "10.10", "2024-01-02 09:05:07", "2024-01-02T01:05:08")],  # copy seven weeks later
+        [_order(6, "o5", "0.05", "2024-01-02 09:59:59", "2024-01-02T01:59:59"),  # original held up for seven weeks
+         _order(7, "o6", "", "2024-01-02 09:59:59", "2024-01-02T01:59:59")],
     ]
     for batch in batches:
         _land(spark, src, batch, schemas.TOPIC_MESSAGES)
-        for q in jobs.start_new_orders(tables.stream_folder(spark, src, "order_messages"),
-                                       f"{out}/table", f"{out}/quarantine", f"{out}/ckpt"):
-            q.awaitTermination()
+        jobs.start_new_orders(tables.stream_folder(spark, src, "order_messages"),
+                              f"{out}/table", f"{out}/quarantine", f"{out}/ckpt").awaitTermination()
         served = spark.readStream.schema(schemas.ORDER_TABLE).parquet(f"{out}/table")
         jobs.start_order_amounts(served, f"{out}/counts", f"{out}/ckpt-amounts").awaitTermination()
     table = sinks.read_served(spark, f"{out}/table", schemas.ORDER_TABLE).collect()
-    assert sorted(r["kafka_offset"] for r in table) == [1, 3, 4]
+    assert sorted(r["kafka_offset"] for r in table) == [1, 3, 4, 5, 6]
     assert {r["kafka_offset"]: r["create_hour_minute"] for r in table}[4] == "23:59"
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
-    assert [(r["kafka_offset"], r["reject_reason"]) for r in quarantine] == [(2, "bad_amount")]
+    assert sorted((r["kafka_offset"], r["reject_reason"]) for r in quarantine) == [(2, "bad_amount"), (7, "bad_amount")]
     amounts = jobs.running_counts(spark, f"{out}/counts", jobs.ORDER_AMOUNTS,
                                   ["create_date", "create_hour", "orders", "amount"]).collect()
-    assert sorted(tuple(r) for r in amounts) == [("2024-01-01", "23", 1, 0.2), ("2024-01-02", "09", 2, 20.2)]
+    assert sorted(tuple(r) for r in amounts) == [
+        ("2024-01-01", "23", 1, 0.2), ("2024-01-02", "09", 3, 20.25), ("2024-02-20", "10", 1, 1.0)]
 
 
 def test_log_ingest_stream_repeat_in_later_batch(spark, tmp_path):
@@ -118,6 +122,9 @@ def test_log_ingest_stream_repeat_in_later_batch(spark, tmp_path):
          req(2, "2024-01-02T00:00:01", "{bad")],
         [req(1, "2024-01-02T00:00:00", '{"type":"startup","mid":"m1"}'),
          req(3, "2024-01-02T00:00:02", '{"type":"event","mid":"m1"}')],
+        [req(4, "2024-03-01T00:00:00", '{"type":"event","mid":"m2"}'),
+         req(2, "2024-01-02T00:00:01", "{bad")],  # replayed two months later
+        [req(5, "2024-01-02T00:00:03", '{"type":"startup","mid":"m3"}')],  # held up for two months
     ]
     for batch in batches:
         _land(spark, src, batch, schemas.LOG_REQUESTS)
@@ -127,25 +134,31 @@ def test_log_ingest_stream_repeat_in_later_batch(spark, tmp_path):
             q.awaitTermination()
     result = sinks.read_served(spark, f"{out}/result", schemas.INGESTED_REQUESTS).collect()
     assert sorted((r["request_id"], r["topic"], r["reject_reason"]) for r in result) == [
-        (1, "app_startup", None), (2, None, "invalid_json"), (3, "app_event", None)]
+        (1, "app_startup", None), (2, None, "invalid_json"), (3, "app_event", None),
+        (4, "app_event", None), (5, "app_startup", None)]
     archive = sinks.read_archive(spark, f"{out}/archive").collect()
     assert sorted((r["log_date"], r["log_type"]) for r in archive) == [
-        ("2024-01-02", "event"), ("2024-01-02", "startup")]
+        ("2024-01-02", "event"), ("2024-01-02", "startup"), ("2024-01-02", "startup"), ("2024-03-01", "event")]
     topics = sinks.read_topic_files(spark, f"{out}/topics").collect()
-    assert sorted(r["topic"] for r in topics) == ["app_event", "app_startup"]
+    assert sorted(r["topic"] for r in topics) == ["app_event", "app_event", "app_startup", "app_startup"]
 
 
 def test_order_capture_stream_repeat_entry(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     row = [{"name": "id", "value": "1"}, {"name": "total_amount", "value": "2.50"}]
     entry = lambda eid, t: (eid, "binlog.1", eid, _t(t), "ROWDATA", "shop", "order_info", "INSERT", [row])
-    for batch in ([entry(1, "2024-01-02T00:00:00")], [entry(1, "2024-01-02T00:00:00"), entry(2, "2024-01-02T00:01:00")]):
+    batches = [
+        [entry(1, "2024-01-02T00:00:00")],
+        [entry(1, "2024-01-02T00:00:00"), entry(2, "2024-01-02T00:01:00"), entry(9, "2024-03-01T00:00:00")],
+        [entry(1, "2024-01-02T00:00:00"), entry(3, "2024-01-02T00:02:00")],  # both two months behind
+    ]
+    for batch in batches:
         _land(spark, src, batch, schemas.CHANGE_ENTRIES)
         stream = tables.stream_folder(spark, src, "change_entries")
         jobs.start_order_capture(stream, f"{out}/topics", f"{out}/ckpt").awaitTermination()
     msgs = spark.read.parquet(f"{out}/topics").collect()
     assert sorted((r["entry_id"], r["row_pos"], r["topic"]) for r in msgs) == [
-        (1, 0, "order_new"), (2, 0, "order_new")]
+        (1, 0, "order_new"), (2, 0, "order_new"), (3, 0, "order_new"), (9, 0, "order_new")]
     assert json.loads(msgs[0]["value"]) == {"id": "1", "totalAmount": "2.50"}
 
 
