@@ -6,9 +6,10 @@ each transition carries the number of tokens that the tokenizer emits for its
 symbol.  Transitions are compiled from the tokenizer when a symbol is first
 seen.
 
-A chunk may start and end inside a symbol.  Its state map says, for any symbol
-part left open before it, how many tokens it emits and which part it leaves
-open.  Such maps compose associatively, so all chunks of a batch are combined
+A chunk counts the symbols that lie wholly inside it.  It may start and end
+inside a symbol, so its state map also says which symbol part it completes and
+which it leaves open; the tokens of a symbol cut in two are added where two maps
+meet.  Such maps compose associatively, so all chunks of a batch are combined
 in a parallel prefix scan with a logarithmic number of steps, and a very long
 text costs no more memory than a short one.
 """
@@ -58,7 +59,7 @@ class Transducer:
 
 class ChunkMap(NamedTuple):
     """What chunks do to the transducer: where their first and last space lie
-    and what they emit for the symbols that end and start between the two.
+    and what they emit for the symbols between the two.
 
     ``first`` and ``last`` are byte positions, ``first`` = -1 without a space.
     """
@@ -79,7 +80,8 @@ def _transducer(path: str) -> Transducer:
 
 def compose(before: ChunkMap, after: ChunkMap, symbol) -> ChunkMap:
     """One map for chunks that follow each other.  ``symbol(a, b)`` gives the
-    tokens of the symbols between the spaces at ``a`` and ``b``."""
+    tokens of the one symbol, if any, that fills the place between the last
+    space ``a`` of the first chunk and the first space ``b`` of the second."""
     both = (before.first >= 0) & (after.first >= 0)
     joined = np.zeros(len(both), dtype=np.int64)
     joined[both] = symbol(before.last[both], after.first[both])
@@ -94,14 +96,16 @@ def count_tokens(column: pa.Array, machine: Transducer, chunk: int = CHUNK) -> n
     found = words.words(data, offsets, words.EXACT)
     spelled = lambda i: data[found.start[i] : found.end[i]].tobytes().decode("utf-8", "replace")
     sizes = np.diff(offsets)
+    emitted = machine.emit(found.hash, spelled)
     if not len(sizes) or sizes.max() <= chunk:
         # every text is one chunk that starts and ends between symbols
-        return np.bincount(found.text, machine.emit(found.hash, spelled), len(sizes)).astype(np.int64)
+        return np.bincount(found.text, emitted, len(sizes)).astype(np.int64)
 
-    emitted = np.concatenate([[0], np.cumsum(machine.emit(found.hash, spelled))])
-
-    def between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return emitted[np.searchsorted(found.start, b)] - emitted[np.searchsorted(found.start, a)]
+    def cut_symbol(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(found.start, a)
+        there = at < len(emitted)
+        there[there] = found.start[at[there]] < b[there]
+        return np.where(there, np.append(emitted, 0)[at], 0)
 
     parts = np.maximum(-(-sizes // chunk), 1)
     text = np.repeat(np.arange(len(sizes)), parts)
@@ -117,11 +121,14 @@ def count_tokens(column: pa.Array, machine: Transducer, chunk: int = CHUNK) -> n
     opens, closes = nth == 0, nth == parts[text] - 1
     last = np.where(closes, end, np.where(opens & ~inner, start, last))
     first = np.where(opens, start, np.where(closes & ~inner, end, first))
-    maps = ChunkMap(first, last, np.where(first >= 0, between(first, last), 0))
+    # every chunk counts the symbols between its own first and last space
+    home = np.searchsorted(start, found.start, "right") - 1
+    own = (first[home] >= 0) & (found.start >= first[home]) & (found.end <= last[home])
+    maps = ChunkMap(first, last, np.bincount(home[own], emitted[own], len(text)).astype(np.int64))
     step = 1
     while step < parts.max():
         late = np.flatnonzero(nth >= step)
-        joined = compose(ChunkMap(*(x[late - step] for x in maps)), ChunkMap(*(x[late] for x in maps)), between)
+        joined = compose(ChunkMap(*(x[late - step] for x in maps)), ChunkMap(*(x[late] for x in maps)), cut_symbol)
         maps = ChunkMap(*(x.copy() for x in maps))
         for whole, part in zip(maps, joined):
             whole[late] = part
