@@ -232,9 +232,12 @@ def learn_languages(labelled: DataFrame) -> Model:
     whole text; which texts are taken depends on their hashes alone.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    marks = rows.select("lang", F.xxhash64("text").alias("mark")).distinct()
-    chosen = saved(marks.withColumn("rank", rank).where(F.col("rank") <= PASSAGES // PER_TEXT).drop("rank"))
+    chosen = rows.select("lang", F.xxhash64("text").alias("mark")).distinct()
+    # the first of each part hold the first of all, so no task ranks a whole language
+    for within in (["lang", F.pmod("mark", F.lit(16))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy("mark"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= PASSAGES // PER_TEXT).drop("rank")
+    chosen = saved(chosen)
     few = chosen.count() <= BROADCAST_ROWS
     texts = rows.withColumn("mark", F.xxhash64("text")).join(
         F.broadcast(chosen) if few else chosen, ["lang", "mark"], "left_semi")

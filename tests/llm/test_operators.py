@@ -106,7 +106,8 @@ def test_token_counts_equal_the_tokenizer(spark, texts):
 @pytest.mark.parametrize("chunk", [1, 7, 64, 1000])
 def test_chunk_maps_compose_to_the_whole_count(chunk):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    column = pa.array(["", None, "  lead", prose(4, 300), "y" * 500, "trail  ", "a b"])
+    mixed = "".join(random.Random(chunk).choices("ab é\n", k=900))
+    column = pa.array(["", None, "  lead", prose(4, 300), "y" * 500, "", "trail  ", mixed, "a b", " ", ""])
     whole = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in column.to_pylist()]
     assert token_counts.count_tokens(column, token_counts.Transducer(tokenizer), chunk).tolist() == whole
 
