@@ -70,19 +70,21 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
     outside every sum.  Each step is rescaled, so texts can be of any length.
     """
     n, steps, states = scores.shape
-    emission = np.exp(scores - scores.max(axis=2, keepdims=True))
-    move = np.exp(transitions)
-    ahead, back, scale = np.empty_like(emission), np.ones_like(emission), np.ones((n, steps, 1))
+    # word by word, so that each step works on one block of memory
+    emission = np.exp(scores - scores.max(axis=2, keepdims=True)).transpose(1, 0, 2).copy()
+    move, ones = np.exp(transitions), np.ones(states)
+    ahead, back, scale = np.empty_like(emission), np.ones_like(emission), np.ones((steps, n, 1))
     for t in range(steps):
-        now = emission[:, t] * (ahead[:, t - 1] @ move) if t else emission[:, 0]
-        scale[:, t] = now.sum(1, keepdims=True)
-        ahead[:, t] = now / scale[:, t]
+        now = emission[t] * (ahead[t - 1] @ move) if t else emission[0]
+        scale[t, :, 0] = now @ ones
+        np.divide(now, scale[t], out=ahead[t])
+    emission /= scale
+    inside = np.arange(1, steps)[:, None] < lengths
     for t in range(steps - 2, -1, -1):
-        step = (emission[:, t + 1] * back[:, t + 1] / scale[:, t + 1]) @ move.T
-        back[:, t] = np.where((t + 1 < lengths)[:, None], step, 1)
-    there = (np.arange(1, steps) < lengths[:, None])[:, :, None]
-    after = (emission[:, 1:] * back[:, 1:] / scale[:, 1:] * there).reshape(-1, states)
-    return ahead * back, move * (ahead[:, :-1].reshape(-1, states).T @ after)
+        step = (emission[t + 1] * back[t + 1]) @ move.T
+        back[t] = step if inside[t].all() else np.where(inside[t][:, None], step, 1)
+    after = (emission[1:] * back[1:] * inside[:, :, None]).reshape(-1, states)
+    return (ahead * back).transpose(1, 0, 2), move * (ahead[:-1].reshape(-1, states).T @ after)
 
 
 def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e-3) -> Model:
