@@ -153,8 +153,11 @@ def distinct(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndar
     return text[new], shingle[new]
 
 
-def pieces(column: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of a column with about ``limit`` bytes of text each."""
+def pieces(column: pa.Array, limit: int = SEGMENT) -> Iterator[tuple[int, int]]:
+    """Row ranges of a column with about ``limit`` bytes of text each.
+
+    Arrays over a piece's words take some 20 times its bytes, in every worker.
+    """
     _, offsets = text_bytes(column)
     at = 0
     while at < len(column):

@@ -6,16 +6,18 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import (decontamination, embedding_duplicates, jaccard_join, language, licenses,
-                          packing, personal_data, sharding, token_counts, toxicity)
+                          packing, personal_data, sharding, token_counts, toxicity, words)
 from shoplens.operators import groups
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sta") for b in ("den", "fo", "gar", "hil", "jo", "pek", "vu")]
@@ -398,6 +400,18 @@ def test_forward_backward_equals_all_paths():
     assert np.allclose(found[0], weight / weight.sum(1, keepdims=True))
 
 
+def test_words_of_a_large_batch_take_little_memory():
+    batch = pa.array([prose(seed, 1000) for seed in range(50)] * 40)
+    assert batch.nbytes > 8_000_000
+    words.words(*words.text_bytes(batch[:1]), words.SPACED)  # fills the tables that all batches share
+    tracemalloc.start()
+    for a, b in words.pieces(batch):
+        words.distinct(*words.shingles(words.words(*words.text_bytes(batch[a:b]), words.SPACED), 3, b - a))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 60_000_000
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     path = os.environ["TOKENIZER_DIR"]
@@ -411,5 +425,5 @@ def test_empty_tables(spark):
     assert language.label_words(none, language.learn_languages(none)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_duplicates.near_duplicates(vectors).count() == 0
-    model = toxicity.learn_toxicity(none.withColumnRenamed("n", "toxic"))
+    model = toxicity.learn_toxicity(none, none.select("doc_id", F.col("n").alias("toxic")))
     assert toxicity.score_toxicity(none, model).count() == 0
