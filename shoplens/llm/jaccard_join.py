@@ -31,7 +31,7 @@ SLOTS = 1 << 18
 MOST_MATCHES = 4
 #: Estimated cost of comparing two texts, in shingle look-ups.
 COMPARE = 8.0
-#: 64-bit words of a set's bitmap.
+#: 64-bit words of a small set's bitmap; larger sets have at least a bit per shingle.
 BITMAP = 16
 
 
@@ -47,17 +47,36 @@ def _slot(shingle: np.ndarray) -> np.ndarray:
 
 
 def _bitmaps(text: np.ndarray, found: np.ndarray, texts: int) -> pa.Array:
-    """For each text, which of 64 * BITMAP slots hold an odd number of its shingles.
+    """For each text, which slots hold an odd number of its shingles.
 
     A shingle that is in only one of two sets flips one slot, so the sets differ
-    in at least as many shingles as their bitmaps do in slots.
+    in at least as many shingles as their bitmaps do in slots.  There are 64 *
+    BITMAP slots, doubled until they are no fewer than the text's shingles: in
+    fewer slots, large sets that share nothing would look alike.
     """
-    place = text * BITMAP + (found >> np.uint64(65 - BITMAP.bit_length())).astype(np.int64)
-    held = np.zeros(texts * BITMAP, dtype=np.uint64)
+    n = np.bincount(text, minlength=texts)
+    bits = BITMAP.bit_length() - 1 + np.ceil(np.log2(np.maximum(n / (64 * BITMAP), 1))).astype(np.int64)
+    size = 1 << bits
+    place = (np.cumsum(size) - size)[text] + (found >> (64 - bits).astype(np.uint64)[text]).astype(np.int64)
+    held = np.zeros(size.sum(), dtype=np.uint64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
     if len(first):
         held[place[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), first)
-    return words.lists(np.repeat(np.arange(texts), BITMAP), held, texts)
+    return words.lists(np.repeat(np.arange(texts), size), held, texts)
+
+
+def _slots_apart(a: str, b: str) -> Column:
+    """In how many slots two bitmaps differ; the longer one is folded to the other's length."""
+    size = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(bitmap: str) -> Column:
+        each = (F.size(bitmap) / size).cast("int")
+        return F.when(each == 1, F.col(bitmap)).otherwise(F.transform(
+            F.sequence(F.lit(0), size - 1),
+            lambda i: F.aggregate(F.slice(bitmap, i * each + 1, each), F.lit(0).cast("long"), xor)))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
 
 
 def shingle_frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
@@ -138,6 +157,11 @@ def _may_reach(percent: int) -> Column:
     return _within(percent, *(F.col(f"{c}_{side}") for side in "ab" for c in ("n", "at")))
 
 
+def _size_and_position(place: str) -> tuple[Column, Column]:
+    """Size of a set and position in its prefix, which entries hold in one number."""
+    return F.shiftright(place, 32), F.col(place).bitwiseAND(F.lit((1 << 32) - 1))
+
+
 def _within(percent: int, n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
     rest = n_a - at_a, n_b - at_b
     return F.least(*rest) * 100 >= percent * (at_a + at_b + F.greatest(*rest))
@@ -150,7 +174,7 @@ def _promising(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     sized = (pairs.join(left, "a").join(right, "b")
              .where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")).distinct())
     left, right = (marked.select(F.col("id").alias(side), F.col("bitmap").alias(f"bitmap_{side}")) for side in "ab")
-    apart = sum((F.bit_count(F.col("bitmap_a")[i].bitwiseXOR(F.col("bitmap_b")[i])) for i in range(BITMAP)), F.lit(0))
+    apart = _slots_apart("bitmap_a", "bitmap_b")
     both = F.col("n_a") + F.col("n_b")
     sized = (sized.join(left, "a").join(right, "b")
              .where((both - apart) * 100 >= percent * (both + apart)).select("a", "b", "n_a", "n_b").distinct())
@@ -207,17 +231,16 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     usable = saved(usable.join(copies.select("n", "h1", "h2", F.col("b").alias("id")),
                                ["n", "h1", "h2", "id"], "left_semi").drop("h1", "h2"))
 
-    entries = usable.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    # size and position in one number, so that the aggregation can hash
-    place = F.shiftleft("n", 32) + F.col("at")
+    # size and position in one number, so that the aggregation can hash and less is shuffled
+    entries = usable.select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select(
+        "shingle", "id", (F.shiftleft("n", 32) + F.col("at")).alias("place"))
     ends = entries.groupBy("shingle").agg(
-        F.min("id").alias("low"), F.min_by(place, "id").alias("low_place"),
-        F.max("id").alias("high"), F.max_by(place, "id").alias("high_place")).where("low < high")
-    near = (F.when(_within(percent, F.col("n"), F.col("at"), F.shiftright(f"{end}_place", 32),
-                           F.col(f"{end}_place").bitwiseAND(F.lit((1 << 32) - 1))), F.col(end))
+        F.min("id").alias("low"), F.min_by("place", "id").alias("low_place"),
+        F.max("id").alias("high"), F.max_by("place", "id").alias("high_place")).where("low < high")
+    near = (F.when(_within(percent, *_size_and_position("place"), *_size_and_position(f"{end}_place")), F.col(end))
             for end in ("low", "high"))
     shared = saved(entries.join(ends, "shingle").select(
-        "shingle", "id", "n", "at", F.array_compact(F.array(*near)).alias("ends")))
+        "shingle", "id", "place", F.array_compact(F.array(*near)).alias("ends")))
     stars = (shared.select("id", F.explode("ends").alias("end")).where("id <> end")
              .select(F.greatest("id", "end").alias("a"), F.least("id", "end").alias("b")).distinct())
     stars = saved(_promising(stars, usable, percent))
@@ -230,8 +253,9 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
              .where("low < high").select("shingle"))
     entries = entries.join(mixed, "shingle")
     left, right = (entries.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in
-                                               ("id", "n", "at", "component_id"))) for side in "ab")
-    apart = left.join(right, (left.shingle == right.shingle) & _may_reach(percent)
+                                               ("id", "place", "component_id"))) for side in "ab")
+    apart = left.join(right, (left.shingle == right.shingle)
+                      & _within(percent, *_size_and_position("place_a"), *_size_and_position("place_b"))
                       & F.expr("id_a > id_b and component_id_a <> component_id_b"))
     apart = apart.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     apart = saved(_promising(apart, usable, percent))

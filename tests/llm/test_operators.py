@@ -412,6 +412,21 @@ def test_words_of_a_large_batch_take_little_memory():
     assert most < 60_000_000
 
 
+def test_large_sets_that_share_little_are_not_compared_whole(spark):
+    # made-up shingle numbers: two sets with ten in common, two that differ in ten
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 20_000, dtype=np.uint64) << np.uint64(1)
+    other = np.concatenate([base[:10], rng.integers(0, 1 << 63, 18_000, dtype=np.uint64) << np.uint64(1)])
+    near = np.concatenate([base[10:], other[-10:]])
+    sets = [np.unique(x) for x in (base, other, near, base[:900])]
+    bitmaps = jaccard_join._bitmaps(np.repeat(np.arange(4), [len(x) for x in sets]), np.concatenate(sets), 4).to_pylist()
+    pairs = [(bitmaps[0], bitmaps[b]) for b in (1, 2, 3)]
+    found = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(jaccard_join._slots_apart("a", "b")).collect()
+    assert found[0][0] > 38_000 * 0.2  # too far apart for a similarity of 80 %
+    assert found[1][0] <= 20
+    assert found[2][0] <= 19_100
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     path = os.environ["TOKENIZER_DIR"]
