@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -63,20 +63,23 @@ def sale_detail(lines: DataFrame, orders_: DataFrame, products: DataFrame, custo
     """Sales per day, user and product from order lines.
 
     Lines without an order, a day, a user or a product id are left out; an
-    unknown product or user only leaves its own columns null.  Lines are added
-    up per order first, where the join already brought them together, so that
-    counting these rows counts orders and less is shuffled.  Values that are no
+    unknown product or user only leaves its own columns null.  The first line
+    of each order and product is marked where the join already brought the
+    order together, so that counting marks counts orders.  That sorts, which
+    takes less memory than adding up per order: few orders have a product
+    twice, so hash tables would hold nearly every line.  Values that are no
     finite number add nothing.
     """
     number = lambda name: F.col(name).try_cast(ftx.AMOUNT_DECIMAL)
     dated = orders_.select("o_orderkey", F.col("o_orderdate").cast("date").cast("string").alias("dt"), "o_custkey") \
         .where("dt is not null and o_custkey is not null")
-    per_order = (lines.where("l_partkey is not null").join(dated, F.col("l_orderkey") == F.col("o_orderkey"))
-                 .groupBy("l_orderkey", "dt", "o_custkey", "l_partkey")
-                 .agg(F.sum(number("l_quantity")).alias("units"), F.sum(number("l_extendedprice")).alias("amount")))
-    sums = per_order.groupBy("dt", "o_custkey", "l_partkey").agg(
-        F.coalesce(F.sum("units").cast("long"), F.lit(0)).alias("sku_num"), F.count(F.lit(1)).alias("order_count"),
-        F.coalesce(orders.cents(F.sum("amount")), F.lit(0.0)).alias("order_amount"))
+    repeats = Window.partitionBy("l_orderkey", "dt", "o_custkey", "l_partkey").orderBy("l_partkey")
+    sold = (lines.where("l_partkey is not null").join(dated, F.col("l_orderkey") == F.col("o_orderkey"))
+            .select("dt", "o_custkey", "l_partkey", "l_quantity", "l_extendedprice",
+                    (F.row_number().over(repeats) == 1).alias("first")))
+    sums = sold.groupBy("dt", "o_custkey", "l_partkey").agg(
+        F.coalesce(F.sum(number("l_quantity")).cast("long"), F.lit(0)).alias("sku_num"), F.count_if("first").alias("order_count"),
+        F.coalesce(orders.cents(F.sum(number("l_extendedprice"))), F.lit(0.0)).alias("order_amount"))
     named = sums.join(products, F.col("l_partkey") == F.col("p_partkey"), "left") \
         .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
     return named.select(

@@ -1,4 +1,4 @@
-"""Hand-made sale-detail rows: casts, name binding and idempotent export."""
+"""Hand-made sale-detail rows: casts, name binding, idempotent export and building from order lines."""
 
 from __future__ import annotations
 
@@ -44,3 +44,19 @@ def test_export_replaces_only_its_day(spark, tmp_path):
     second = sorted(map(repr, sinks.read_served(spark, target, schemas.SALE_DETAIL_TYPED).collect()))
     assert first == second
     assert len(second) == 5
+
+
+def test_build_counts_orders_without_a_hash_table_of_lines(spark):
+    # made-up orders: product 5 stands twice in order 1, and order 2 is stored under two days
+    lines = spark.createDataFrame([(1, 5, 2.0, 10.0), (1, 5, 1.0, 5.0), (2, 5, 4.0, 20.0), (3, 5, 1.0, None), (9, 5, 1.0, 1.0)],
+                                  "l_orderkey long, l_partkey long, l_quantity double, l_extendedprice double")
+    orders = spark.createDataFrame([(1, 7, "2024-03-01"), (2, 7, "2024-03-01"), (2, 7, "2024-03-02"), (3, 7, "2024-03-01")],
+                                   "o_orderkey long, o_custkey long, o_orderdate string")
+    parts = spark.createDataFrame([(5, "pen", "b", "t", 1.5)], "p_partkey long, p_name string, p_brand string, p_type string, p_retailprice double")
+    customers = spark.createDataFrame([(7, "m")], "c_custkey long, c_mktsegment string")
+    built = warehouse.sale_detail(lines, orders, parts, customers)
+    found = built.select("dt", "sku_num", "order_count", "order_amount").collect()
+    assert sorted(map(tuple, found)) == [("2024-03-01", 8, 3, 35.0), ("2024-03-02", 4, 1, 20.0)]
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    assert keys and not any("l_orderkey" in k for k in keys)
