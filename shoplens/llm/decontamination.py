@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 from .hash_filter import hash_filter, may_hold
 
 HASHES = 24
@@ -75,7 +75,7 @@ def item_keys(benchmark: DataFrame, shingle: int) -> DataFrame:
                     ["item_id", "kind", "shingles", "keys"])
 
     ids = F.col("item_id").cast("long").alias("item_id")
-    return benchmark.select(ids, "text").mapInArrow(
+    return benchmark.select(ids, "text").transform(in_small_batches).mapInArrow(
         sign, "item_id long, kind long, shingles array<long>, keys array<long>")
 
 
@@ -143,7 +143,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, share: f
     keys = items.select("item_id", "shingles", F.explode("keys").alias("key"))
     held = hash_filter(keys, F.col("key"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_hash().alias("row"))
-    windows = rows.mapInArrow(_windows(kinds, held, shingle),
+    windows = rows.transform(in_small_batches).mapInArrow(_windows(kinds, held, shingle),
                               "doc_id long, row long, passage array<long>, keys array<long>")
     shared = F.size(F.array_intersect("shingles", "passage")) / F.size("shingles")
     return (windows.withColumn("key", F.explode("keys")).join(keys, "key")

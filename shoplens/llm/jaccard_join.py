@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from . import words
 from ..operators.groups import components
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 from .hash_filter import hash_filter, may_hold
 
 #: Counters of the frequency sketch that orders the shingles: a fixed size,
@@ -90,7 +90,7 @@ def shingle_frequencies(docs: DataFrame, shingle: int) -> np.ndarray:
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").transform(in_small_batches).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     table = rows.toPandas()
     counts = np.zeros(SLOTS, dtype=np.int64)
     counts[table["slot"].to_numpy(dtype=np.int64)] = table["n"].to_numpy(dtype=np.int64)
@@ -146,7 +146,7 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), words.lists(text, found, b - a)], ["id", "shingles"])
 
-    return docs.where("id is not null").select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(
+    return docs.where("id is not null").select("id", "text", F.xxhash64("id").alias("hash")).transform(in_small_batches).mapInArrow(
         sets, "id long, shingles array<long>")
 
 
@@ -220,7 +220,7 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     frequency = shingle_frequencies(docs, shingle)
-    marked = saved(docs.mapInArrow(
+    marked = saved(docs.transform(in_small_batches).mapInArrow(
         _prefixes(frequency, shingle, percent),
         "id long, n long, h1 long, h2 long, matches long, prefix array<long>, bitmap array<long>"))
     usable = marked.where("id is not null and n > 0")

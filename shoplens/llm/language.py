@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 
 #: Bounds of the training sample: passages a language, passages a text, words a passage.
 PASSAGES, PER_TEXT, LENGTH = 800, 4, 32
@@ -243,7 +243,7 @@ def learn_languages(labelled: DataFrame) -> Model:
     few = chosen.count() <= BROADCAST_ROWS
     texts = rows.withColumn("mark", F.xxhash64("text")).join(
         F.broadcast(chosen) if few else chosen, ["lang", "mark"], "left_semi")
-    sample = texts.dropDuplicates(["lang", "mark"]).select("lang", "text").mapInArrow(
+    sample = texts.dropDuplicates(["lang", "mark"]).select("lang", "text").transform(in_small_batches).mapInArrow(
         _passages, "lang string, nth long, passage string")
     return train(sorted((r.lang, r.passage) for r in sample.collect()))
 
@@ -275,7 +275,7 @@ def label_languages(docs: DataFrame, model: Model) -> DataFrame:
                     ["doc_id", "lang_pred", "score"])
 
     ids = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(ids, "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+    return docs.select(ids, "text").transform(in_small_batches).mapInArrow(label, "doc_id long, lang_pred string, score double")
 
 
 def label_words(docs: DataFrame, model: Model) -> DataFrame:
@@ -311,4 +311,4 @@ def label_words(docs: DataFrame, model: Model) -> DataFrame:
                     ["doc_id", "start", "end", "lang", "score"])
 
     ids = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(ids, "text").mapInArrow(label, "doc_id long, start long, end long, lang string, score double")
+    return docs.select(ids, "text").transform(in_small_batches).mapInArrow(label, "doc_id long, start long, end long, lang string, score double")

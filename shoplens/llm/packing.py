@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 
 #: Pieces that one task packs.  Each task leaves a few sequences partly
 #: filled, so larger groups waste less; a group needs about 100 bytes a piece.
@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int =
                  *(pa.array(table[:, i]) for i in (2, 3, 4))],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(in_small_batches).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 from .decontamination import row_hash
 from .hash_filter import hash_filter, may_hold
 
@@ -125,7 +125,7 @@ def _document_counts(texts: DataFrame, held: np.ndarray) -> DataFrame:
                 term, n = np.unique(term, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "texts"])
 
-    return texts.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(
+    return texts.select("text").transform(in_small_batches).mapInArrow(count, "term long, texts long").groupBy("term").agg(
         F.sum("texts").alias("texts"))
 
 
@@ -147,7 +147,7 @@ def _occurrences(texts: DataFrame, held: np.ndarray) -> DataFrame:
                      pa.array(point[found.end[kept]] - first, pa.int64())],
                     ["row", "term", "start", "end"])
 
-    return texts.select("row", "text").mapInArrow(find, "row long, term long, start long, end long")
+    return texts.select("row", "text").transform(in_small_batches).mapInArrow(find, "row long, term long, start long, end long")
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -164,7 +164,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"),
                        F.xxhash64("text").alias("copy"), "text")
-    found = saved(rows.mapInArrow(
+    found = saved(rows.transform(in_small_batches).mapInArrow(
         _detect, "doc_id long, row long, copy long, spans array<struct<start:long,kind:int,end:long>>, "
         "near array<struct<value:long,term:long,start:long,end:long>>"))
     near = found.select("row", "copy", F.explode("near").alias("at")).select("row", "copy", "at.*")
@@ -218,4 +218,4 @@ def masked(docs: DataFrame) -> DataFrame:
     names = docs.columns
     at = names.index("text")
     joined = docs.withColumn("_row", row_hash()).join(found, "_row", "left").select(*names, "_spans")
-    return joined.mapInArrow(mask, docs.schema)
+    return joined.transform(in_small_batches).mapInArrow(mask, docs.schema)

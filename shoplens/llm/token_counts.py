@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from . import words
+from ..workspace import in_small_batches
 
 #: Bytes of a text that one chunk map covers.
 CHUNK = 1 << 16
@@ -157,5 +158,5 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
                     ["doc_id", "n_bytes", "n_tokens"])
 
     ids = F.col("doc_id").cast("long").alias("doc_id")
-    return (docs.select(ids, "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return (docs.select(ids, "text").transform(in_small_batches).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import words
-from ..workspace import saved
+from ..workspace import in_small_batches, saved
 
 #: Bound of the training sample: different labelled texts of each class.
 TEXTS = 3000
@@ -141,7 +141,8 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 np.minimum.at(least, text, shingle)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(least.view(np.int64))], ["toxic", "doc_id", "shingle"])
 
-    different = texts.mapInArrow(smallest, "toxic int, doc_id long, shingle long").groupBy("toxic", "shingle").agg(F.min("doc_id").alias("doc_id"))
+    least = texts.transform(in_small_batches).mapInArrow(smallest, "toxic int, doc_id long, shingle long")
+    different = least.groupBy("toxic", "shingle").agg(F.min("doc_id").alias("doc_id"))
     return texts.join(F.broadcast(different.select("toxic", "doc_id")), ["toxic", "doc_id"]).select("text", "toxic")
 
 
@@ -162,7 +163,7 @@ def _uses(texts: DataFrame) -> DataFrame:
                      part.column(1).take(pa.array(found.text[at])), pa.array(previous.view(np.int64))],
                     ["word", "toxic", "previous"])
 
-    return texts.mapInArrow(first_uses, "word string, toxic int, previous long")
+    return texts.transform(in_small_batches).mapInArrow(first_uses, "word string, toxic int, previous long")
 
 
 def _parts(word: Column) -> Column:
@@ -271,7 +272,8 @@ def _histograms(texts: DataFrame, dictionaries: list[tuple[bytes, bytes]]) -> np
                     [pa.array(np.full(len(cell), i)), pa.array(cell.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "cell", "n"])
 
     found = np.zeros((len(dictionaries), 2 * (MOST + 1)), dtype=np.int64)
-    for pair, cell, n in texts.mapInArrow(count, "pair long, cell long, n long").groupBy("pair", "cell").agg(F.sum("n")).collect():
+    counts = texts.transform(in_small_batches).mapInArrow(count, "pair long, cell long, n long")
+    for pair, cell, n in counts.groupBy("pair", "cell").agg(F.sum("n")).collect():
         found[pair, cell] = n
     return found.reshape(len(dictionaries), MOST + 1, 2)
 
@@ -320,7 +322,7 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch.column(1)))], ["doc_id", "score"])
 
     ids = F.col("doc_id").cast("long").alias("doc_id")
-    return (docs.select(ids, "text").mapInArrow(score, "doc_id long, score double")
+    return (docs.select(ids, "text").transform(in_small_batches).mapInArrow(score, "doc_id long, score double")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
@@ -335,4 +337,4 @@ def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -
         for batch in batches:
             yield batch.filter(pa.array(_scores(model, batch.column(at)) < threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.transform(in_small_batches).mapInArrow(keep, docs.schema)
