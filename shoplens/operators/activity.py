@@ -38,10 +38,10 @@ def parse_startups(messages: DataFrame) -> DataFrame:
     j = fj.parse_record(F.col("value"), schemas.STARTUP_WIRE)
     parsed = fj.with_parsed(messages, "_j", j)
     bad_json = fj.not_an_object(F.col("_j"))
-    ts = fj.json_integer(F.col("_j.ts"))
+    # its own generator, so that the checks and time labels below share one conversion
+    timed = fj.with_parsed(parsed, "_ts", F.when(~bad_json, fj.json_integer(F.col("_j.ts"))))
     fields = [F.when(~bad_json, F.col(f"_j.{k}")).alias(c) for k, c in _TEXT_FIELDS]
-    typed = parsed.select("*", *fields, F.when(~bad_json, ts).alias("ts"),
-                          bad_json.alias("_bad_json")).drop("_j")
+    typed = timed.select("*", *fields, F.col("_ts").alias("ts"), bad_json.alias("_bad_json")).drop("_j", "_ts")
     mid = F.col("mid")
     reason = (
         F.when(F.col("_bad_json"), F.lit("invalid_json"))

@@ -86,3 +86,15 @@ def test_day_filter_reaches_the_warehouse_scan(spark, sf001):
     plan = warehouse.warehouse_day_scan(spark, sf001, "2024-03-01")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "EqualTo(dt,2024-03-01)" in plan
+
+
+@pytest.mark.parametrize("name", ["activity.startup_time_buckets", "activity.events_by_type_daily",
+                                  "orders.order_time_buckets"])
+def test_messages_are_parsed_once(spark, sf001, name):
+    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_launch_time_is_converted_once(spark, sf001):
+    plan = activity.startup_time_buckets(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("variant_get(") == 1

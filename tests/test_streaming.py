@@ -186,6 +186,18 @@ def test_daily_active_stream_hot_device(spark, tmp_path):
     assert counts == {"rows_in": 301, "rows_out": 2, "rows_late": 0}
 
 
+def test_daily_active_state_of_a_busy_device(spark, tmp_path):
+    """State is kept for each message and each pair, and for nothing else."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, src, [_launch(i, "hot", f"2024-01-01T10:{i // 60:02d}:{i % 60:02d}") for i in range(200)],
+          schemas.TOPIC_MESSAGES)
+    queries = jobs.start_daily_active(tables.stream_folder(spark, src, "app_log_messages"),
+                                      f"{out}/table", f"{out}/quarantine", f"{out}/ckpt")
+    for q in queries:
+        q.awaitTermination()
+    assert sum(int(s.numRowsTotal) for s in queries[0].recentProgress[-1].stateOperators) == 201
+
+
 def test_daily_active_state_is_released_as_the_watermark_moves(spark, tmp_path):
     """Per-day keys leave the state store once the watermark (26 hours behind
     the newest launch) is 26 hours past them."""
